@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitlens.operators import cleaning, rates
+from admitlens.operators import (cleaning, distributions, evaluation, modeling, published, rates,
+                                 reshape)
 from admitlens.session import new_run_dir
 from admitlens.sources.tables import Tables
 
@@ -117,3 +118,164 @@ def filter_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.temporal_rows(clean_rows(spark, data_dir))
+
+
+# Published counts ------------------------------------------------------------
+
+def parse_grouped_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return published.parse_grouped_number(Tables(spark, data_dir).published_counts)
+
+
+def read_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type both published layouts into one table; write it with its quarantine."""
+    t = Tables(spark, data_dir)
+    good, bad = published.read_published(t.published_counts, t.institutions)
+    run = new_run_dir(spark, "published")
+    good.write.parquet(f"{run}/published_counts")
+    bad.write.parquet(f"{run}/published_quarantine")
+    return spark.read.parquet(f"{run}/published_counts")
+
+
+def validate_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return published.validate_published_counts(t.published_counts, t.institutions)
+
+
+def pooled_published_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return published.pooled_published_rate(t.published_counts, t.institutions)
+
+
+def published_priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return published.published_priors(t.published_counts, t.institutions)
+
+
+def bias_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample rate beside published rate per institution; the comparison is written."""
+    t = Tables(spark, data_dir)
+    sample = rates.rate_by_entity(clean_rows(spark, data_dir))
+    out = published.bias_comparison(sample, published.pooled_published_rate(
+        t.published_counts, t.institutions))
+    path = f"{new_run_dir(spark, 'bias')}/bias_comparison"
+    out.write.parquet(path)
+    return spark.read.parquet(path).orderBy("institution_id")
+
+
+# Reshaped tables ----------------------------------------------------------------
+
+def dense_bin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.dense_bin_grid(rates.rate_by_score_bin(clean_rows(spark, data_dir)))
+
+
+def pivot_rate_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.pivot_rate_by_flag(rates.rate_by_flag(clean_rows(spark, data_dir)))
+
+
+def most_selective_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reshape.most_selective_top_k(rates.rate_by_program(clean_rows(spark, data_dir)))
+
+
+# Distributions --------------------------------------------------------------------
+
+def label_with_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.label_with_group_stats(clean_rows(spark, data_dir))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.score_histogram(clean_rows(spark, data_dir))
+
+
+def score_kde(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.score_kde(clean_rows(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.approx_score_quantiles(clean_rows(spark, data_dir))
+
+
+def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    tagged = cleaning.tag_posts(t.raw_submissions, t.school_aliases)
+    rows = cleaning.clean_tagged(tagged, t.institutions, extra=("school", "status", "comment"))
+    return distributions.approx_distinct_posts(rows)
+
+
+# Modelling ------------------------------------------------------------------------
+
+def _model_run(spark: SparkSession, data_dir: str) -> modeling.ModelRun:
+    return modeling.ModelRun(clean_rows(spark, data_dir), Tables(spark, data_dir).institutions)
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.stratified_split(clean_rows(spark, data_dir))
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    split_rows = modeling.stratified_split(clean_rows(spark, data_dir),
+                                           carry=("gpa", "gre_reported"))
+    stats = modeling.feature_stats(split_rows)
+    return modeling.standardize(split_rows, stats).select(
+        "record_id", "institution_id", "split", "z_gpa", "z_gre")
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    split_rows = modeling.stratified_split(clean_rows(spark, data_dir))
+    return modeling.balanced_class_weights(split_rows).select(
+        "record_id", "institution_id", "status_binary", "weight")
+
+
+def fit_group_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every institution's model and write the model table."""
+    run = _model_run(spark, data_dir)
+    path = f"{new_run_dir(spark, 'models')}/models"
+    run.models.write.parquet(path)
+    return spark.read.parquet(path).orderBy("institution_id")
+
+
+def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model_run(spark, data_dir).scored()
+
+
+def _priors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return published.published_priors(t.published_counts, t.institutions)
+
+
+def prior_shift_adjust(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.prior_shift_adjust(_model_run(spark, data_dir).scored(),
+                                       _priors(spark, data_dir))
+
+
+def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.coefficient_table(_model_run(spark, data_dir).models)
+
+
+def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _model_run(spark, data_dir)
+    return modeling.score_scenarios(Tables(spark, data_dir).scenarios, run.models,
+                                    _priors(spark, data_dir))
+
+
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_curve(_model_run(spark, data_dir).test_scores())
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.roc_auc(_model_run(spark, data_dir).test_scores())
+
+
+def confusion_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion_breakdown(_model_run(spark, data_dir).test_scores())
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(_model_run(spark, data_dir).test_scores())
+
+
+def calibration_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = clean_rows(spark, data_dir)
+    run = modeling.ModelRun(clean, Tables(spark, data_dir).institutions)
+    adjusted = modeling.prior_shift_adjust(run.scored(), _priors(spark, data_dir))
+    return evaluation.calibration_by_entity(adjusted, rates.rate_by_entity(clean),
+                                            _priors(spark, data_dir))
