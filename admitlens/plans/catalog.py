@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admitlens.operators import (cleaning, distributions, evaluation, modeling, published, rates,
-                                 reshape)
+from admitlens.operators import (cleaning, distributions, evaluation, extraction, modeling, published,
+                                 rates, reshape)
 from admitlens.session import new_run_dir
 from admitlens.sources.tables import Tables
 
@@ -279,3 +279,49 @@ def calibration_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     adjusted = modeling.prior_shift_adjust(run.scored(), _priors(spark, data_dir))
     return evaluation.calibration_by_entity(adjusted, rates.rate_by_entity(clean),
                                             _priors(spark, data_dir))
+
+
+# Extraction from stored result pages ---------------------------------------------
+
+def _extraction(spark: SparkSession, data_dir: str, max_pages: int | None = None):
+    return extraction.Extraction(Tables(spark, data_dir).result_pages, max_pages)
+
+
+def latest_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.latest_page_fetch(Tables(spark, data_dir).result_pages)
+
+
+def explode_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.explode_table_rows(_extraction(spark, data_dir).structure)
+
+
+def extract_primary_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.extract_primary_fields(_extraction(spark, data_dir).structure)
+
+
+def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.keyword_filter(_extraction(spark, data_dir).structure)
+
+
+def classify_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extraction.classify_tags(_extraction(spark, data_dir).structure)
+
+
+def assemble_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extraction(spark, data_dir).records
+
+
+def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _extraction(spark, data_dir).cutoff.orderBy("crawl_id")
+
+
+def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract posts from the stored pages and write them as a table."""
+    path = f"{new_run_dir(spark, 'extract')}/extracted_posts"
+    _extraction(spark, data_dir).posts.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = Tables(spark, data_dir).result_pages
+    return extraction.crawl_summary(pages, extraction.Extraction(pages))
