@@ -152,12 +152,12 @@ def _is_clean() -> Column:
 
 
 def clean_tagged(tagged: DataFrame, institutions: DataFrame,
-                 extra: tuple[str, ...] = ()) -> DataFrame:
+                 extra: tuple[str, ...] = (), id_cols: tuple[str, ...] = ("record_id",)) -> DataFrame:
     """Keep the tagged posts that clean, in the clean table's columns (plus ``extra``)."""
     kept = tagged.where(_is_clean())
     named = with_institution_name(kept, institutions)
     return named.select(
-        "record_id", "institution_id", "institution", "program", "season",
+        *id_cols, "institution_id", "institution", "program", "season",
         F.col("date_added").alias("date"),
         F.col("decision_detail").alias("decision"),
         F.col("gpa_value").alias("gpa"),

@@ -13,9 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from admitlens.functions import text
+from pyspark import cloudpickle
+
+from admitlens.functions import html_rows, text
 from admitlens.functions.html_rows import STRUCTURE_SCHEMA, page_structure
 
+# Ship the parser to Python workers by value, so executors need no installed package.
+cloudpickle.register_pickle_by_value(html_rows)
+
 # Words of a search text that never make a keyword.
 STOP_WORDS = ["university", "of", "the", "at", "college", "institute", "state"]
 

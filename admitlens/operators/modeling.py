@@ -310,3 +310,25 @@ class ModelRun:
 
     def test_scores(self) -> DataFrame:
         return self.scored().where(F.col("split") == "test")
+
+
+# Reference SQL (DuckDB) for the split over a view ``clean`` holding the clean table.
+STRATIFIED_SPLIT_SQL = """
+SELECT r.record_id, r.institution_id, r.status_binary,
+       CASE WHEN r.rnk <= q.test_c THEN 'test' ELSE 'train' END AS split
+FROM (SELECT record_id, institution_id, status_binary,
+             row_number() OVER (PARTITION BY institution_id, status_binary
+                                ORDER BY md5('42:' || CAST(record_id AS VARCHAR)), record_id) AS rnk
+      FROM clean) r
+JOIN (SELECT institution_id, status_binary,
+             n_c - (base + CASE WHEN ord <= leftover THEN 1 ELSE 0 END) AS test_c
+      FROM (SELECT *, n_train - sum(base) OVER (PARTITION BY institution_id) AS leftover,
+                   row_number() OVER (PARTITION BY institution_id
+                                      ORDER BY rem DESC, status_binary DESC) AS ord
+            FROM (SELECT *, (n_c * n_train) // n AS base, (n_c * n_train) % n AS rem
+                  FROM (SELECT *, n - (n + 4) // 5 AS n_train
+                        FROM (SELECT *, sum(n_c) OVER (PARTITION BY institution_id) AS n
+                              FROM (SELECT institution_id, status_binary, count(*) AS n_c
+                                    FROM clean GROUP BY ALL) c) a) b) d) e) q
+USING (institution_id, status_binary)
+"""

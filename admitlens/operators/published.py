@@ -104,9 +104,10 @@ _NUM = r"""CASE WHEN regexp_matches(trim(replace({c}, ',', '')), '^[+-]?([0-9]+(
     THEN TRY_CAST(trim(replace({c}, ',', '')) AS DOUBLE) END"""
 
 PARSED_PUBLISHED_SQL = f"""
-SELECT institution_id, program, period, applied AS applied_text, admitted AS admitted_text,
-       {_NUM.format(c='applied')} AS applied, {_NUM.format(c='admitted')} AS admitted
-FROM published_counts
+SELECT *, applied IS NOT NULL AND admitted IS NOT NULL AS parsed
+FROM (SELECT institution_id, program, period, applied AS applied_text, admitted AS admitted_text,
+             {_NUM.format(c='applied')} AS applied, {_NUM.format(c='admitted')} AS admitted
+      FROM published_counts) p
 """
 
 POOLED_PUBLISHED_RATE_SQL = f"""

@@ -121,6 +121,14 @@ def rate_by_year_and_score_bin(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) ->
             .orderBy("institution_id", "year", "bin_index"))
 
 
+def weekly_counts(clean_with_time: DataFrame) -> DataFrame:
+    """Posts and acceptances per institution and UTC week (from Monday) of ``scraped_at``."""
+    from admitlens.streaming.incremental import week_start
+    return (grouped_rate(clean_with_time.withColumn("week_start", week_start("scraped_at")),
+                         ["institution_id", "week_start"], "posts")
+            .orderBy("institution_id", "week_start"))
+
+
 def joined_view(clean: DataFrame) -> DataFrame:
     return (clean.select("record_id", "institution", "program", "season",
                          F.col("status_binary").alias("accepted"), "gpa",
@@ -202,15 +210,16 @@ WHERE year IS NOT NULL GROUP BY institution, year HAVING count(*) >= 15
 """
 
 RATE_BY_YEAR_AND_SCORE_BIN_SQL = f"""
-WITH y AS (SELECT *, {_YEAR_EXPR} AS year, {_BIN_CASE} AS bin_index
-           FROM clean WHERE season IS NOT NULL),
-     ok AS (SELECT institution_id, year FROM y WHERE year IS NOT NULL
-            GROUP BY ALL HAVING count(*) >= 15)
-SELECT institution_id, year, bin_index, {_BIN_LABEL} AS gpa_range, count(*) AS n,
+SELECT y.institution_id, y.year, y.bin_index, {_BIN_LABEL} AS gpa_range, count(*) AS n,
        CAST(sum(status_binary) AS BIGINT) AS accepted,
        round_even(100.0::DOUBLE * sum(status_binary) / count(*) * 10, 0) / 10 AS acceptance_rate_pct
-FROM y JOIN ok USING (institution_id, year)
-WHERE bin_index IS NOT NULL GROUP BY institution_id, year, bin_index
+FROM (SELECT *, {_YEAR_EXPR} AS year, {_BIN_CASE} AS bin_index
+      FROM clean WHERE season IS NOT NULL) y
+JOIN (SELECT institution_id, {_YEAR_EXPR} AS year FROM clean
+      WHERE season IS NOT NULL AND {_YEAR_EXPR} IS NOT NULL
+      GROUP BY ALL HAVING count(*) >= 15) ok
+  ON ok.institution_id = y.institution_id AND ok.year = y.year
+WHERE y.bin_index IS NOT NULL GROUP BY y.institution_id, y.year, y.bin_index
 """
 
 JOINED_VIEW_SQL = """

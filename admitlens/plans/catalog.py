@@ -8,11 +8,13 @@ table read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from admitlens.operators import (cleaning, distributions, evaluation, extraction, modeling, published,
                                  rates, reshape)
+from admitlens.plans import reports
 from admitlens.session import new_run_dir
+from admitlens.sources import csv_files, warehouse
 from admitlens.sources.tables import Tables
 
 
@@ -325,3 +327,53 @@ def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = Tables(spark, data_dir).result_pages
     return extraction.crawl_summary(pages, extraction.Extraction(pages))
+
+
+# Files and the star schema ----------------------------------------------------------
+
+def write_submissions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract posts from the stored pages and write one CSV file set per search."""
+    posts = _extraction(spark, data_dir).posts
+    return csv_files.write_submissions_csv(posts, f"{new_run_dir(spark, 'csv')}/exports")
+
+
+def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dimension and fact tables from the clean posts; return the fact table."""
+    t = Tables(spark, data_dir)
+    return warehouse.load_star_schema(clean_rows(spark, data_dir), t.institutions,
+                                      f"{new_run_dir(spark, 'warehouse')}")
+
+
+def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean posts and acceptances per institution and week of saving (batch form)."""
+    t = Tables(spark, data_dir)
+    tagged = cleaning.tag_posts(t.raw_submissions, t.school_aliases)
+    rows = cleaning.clean_tagged(tagged, t.institutions, extra=("scraped_at",))
+    return rates.weekly_counts(rows)
+
+
+# Whole jobs -------------------------------------------------------------------------
+
+def pages_to_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored pages to extracted posts, clean posts and rates; all three are written."""
+    t = Tables(spark, data_dir)
+    run = new_run_dir(spark, "pages")
+    _extraction(spark, data_dir).posts.write.parquet(f"{run}/extracted_posts")
+    posts = spark.read.parquet(f"{run}/extracted_posts")
+    tagged = cleaning.tag_posts(posts, t.school_aliases)
+    clean = cleaning.clean_tagged(tagged, t.institutions, id_cols=("crawl_id", "page", "row_idx"))
+    clean.write.parquet(f"{run}/clean_posts")
+    out = rates.rate_by_entity(spark.read.parquet(f"{run}/clean_posts"))
+    out.write.parquet(f"{run}/rates")
+    return spark.read.parquet(f"{run}/rates").orderBy(F.desc("acceptance_rate_pct"),
+                                                      "institution_id")
+
+
+def fit_and_report_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit every institution's model; write models, coefficients, scores, metrics, scenarios."""
+    return reports.model_report(spark, data_dir, new_run_dir(spark, "models"))
+
+
+def admissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate table, comparison and model summary of the study, written as one report."""
+    return reports.admissions_report(spark, data_dir, new_run_dir(spark, "report"))
