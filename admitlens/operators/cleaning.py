@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from admitlens.functions import text
 from admitlens.schemas import CLEAN_COLUMNS
-from admitlens.session import checkpointed, sized_broadcast
+from admitlens.session import sized_broadcast
 
 _NAME = "_name_key"
 _RULES = "_alias_rules"
@@ -80,8 +80,14 @@ def school_matches(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def school_lookup(raw: DataFrame, aliases: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """The school mapping, materialized once and broadcast when its counted size allows."""
-    return sized_broadcast(checkpointed(school_matches(raw, aliases)), max_broadcast_rows)
+    """The school mapping, cached and broadcast when its counted size allows.
+
+    The mapping is small (one row per distinct school text) and its lineage
+    short, so it is persisted rather than written: later plans over the same
+    posts reuse it through Spark's cache, and a lost executor just recomputes
+    its part.  Beyond ``max_broadcast_rows`` the join is left to the planner.
+    """
+    return sized_broadcast(school_matches(raw, aliases).persist(), max_broadcast_rows)
 
 
 def attach_institution(raw: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ HASH_PREFIX_CHARS = 3          # 16**3 = 4096 ranking buckets per (institution,
 PI_TRAIN = 0.5                 # training prior implied by balanced class weights
 FEATURES = ["gpa", "gre_reported"]
 MAX_NEWTON_STEPS = 50
-NEWTON_TOLERANCE = 1e-11
+# Newton converges quadratically: once the largest step is below this, the
+# remaining error is about its square (~1e-14).
+NEWTON_TOLERANCE = 1e-7
 
 
 # Split -----------------------------------------------------------------------
@@ -298,6 +300,8 @@ class ModelRun:
     """Split, scaling, fit and scoring of one clean table, each materialized once."""
 
     def __init__(self, clean: DataFrame, institutions: DataFrame, seed: int = SPLIT_SEED):
+        clean = checkpointed(clean.select("record_id", "institution_id", "status_binary", "gpa",
+                                          "gre_reported"))
         self.split_rows = checkpointed(stratified_split(
             clean, seed, carry=("gpa", "gre_reported")))
         self.stats = checkpointed(feature_stats(self.split_rows))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from admitlens.functions import text
+from admitlens.functions.dates import week_start
 
 # GPA bins, closed on the left: edges and their display labels (en dashes).
 SCORE_BIN_EDGES = [0.0, 3.0, 3.25, 3.5, 3.75, 4.01]
@@ -123,7 +124,6 @@ def rate_by_year_and_score_bin(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) ->
 
 def weekly_counts(clean_with_time: DataFrame) -> DataFrame:
     """Posts and acceptances per institution and UTC week (from Monday) of ``scraped_at``."""
-    from admitlens.streaming.incremental import week_start
     return (grouped_rate(clean_with_time.withColumn("week_start", week_start("scraped_at")),
                          ["institution_id", "week_start"], "posts")
             .orderBy("institution_id", "week_start"))

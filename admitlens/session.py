@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "admitlens",
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -63,9 +64,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` to the reliable checkpoint folder and cut its lineage."""
-    ensure_work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as Parquet in the shared work folder and read it back.
+
+    One job writes it (``DataFrame.checkpoint`` on an unpersisted plan runs the
+    plan twice), lineage is cut, and the read-back carries file statistics the
+    planner uses for join choices.  The folder is new and used only here.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_work_root(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

@@ -13,22 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from admitlens.functions.dates import week_start
 from admitlens.operators import cleaning, extraction
 from admitlens.schemas import CLEAN_COLUMNS, RAW_SUBMISSIONS, RESULT_PAGES
 
-SECONDS_PER_WEEK = 7 * 86400
-# 1970-01-05 was a Monday; weeks start there, every 7 days, in UTC.
-MONDAY_OFFSET_SECONDS = 4 * 86400
-
-
-def week_start(ts) -> F.Column:
-    """Monday 00:00 UTC of the week holding ``ts``, independent of the session time zone."""
-    s = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
-    start = (F.floor((s - F.lit(MONDAY_OFFSET_SECONDS)) / F.lit(SECONDS_PER_WEEK))
-             * F.lit(SECONDS_PER_WEEK) + F.lit(MONDAY_OFFSET_SECONDS))
-    return F.timestamp_seconds(start)
-
-
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="5 seconds")
