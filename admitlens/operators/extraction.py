@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 
 from admitlens.functions import html_rows, text
 from admitlens.functions.html_rows import STRUCTURE_SCHEMA, page_structure
+from admitlens.session import checkpointed
 
 # Ship the parser to Python workers by value, so executors need no installed package.
 cloudpickle.register_pickle_by_value(html_rows)
@@ -32,15 +33,29 @@ SOURCE_FILE_SUFFIX = "_all_masters_decisions.csv"
 ROW_KINDS = ["primary", "tags", "comment"]
 
 
+FETCH_COLUMNS = ["crawl_id", "page", "page_id", "query", "fetched_at", "status_code", "html",
+                 "fetches"]
+
+
 def latest_page_fetch(pages: DataFrame) -> DataFrame:
-    """The fetch that counts for each (crawl_id, page): latest fetched_at, then larger page_id."""
+    """The fetch that counts for each (crawl_id, page): latest fetched_at, then larger page_id.
+
+    Columns of ``pages`` beyond the stored ones are carried along; without
+    ``html`` the shuffle moves only page metadata.
+    """
     part = Window.partitionBy("crawl_id", "page")
     order = part.orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return (pages.withColumn("_rn", F.row_number().over(order))
-            .withColumn("fetches", F.count(F.lit(1)).over(part))
-            .where(F.col("_rn") == 1)
-            .select("crawl_id", "page", "page_id", "query", "fetched_at", "status_code", "html",
-                    "fetches"))
+    out = (pages.withColumn("_rn", F.row_number().over(order))
+           .withColumn("fetches", F.count(F.lit(1)).over(part))
+           .where(F.col("_rn") == 1).drop("_rn"))
+    first = [c for c in FETCH_COLUMNS if c in out.columns]
+    return out.select(*first, *[c for c in out.columns if c not in first])
+
+
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Chosen fetches as metadata only: status, whether the body is missing, fetch count."""
+    meta = pages.withColumn("no_html", F.col("html").isNull()).drop("html")
+    return latest_page_fetch(meta)
 
 
 def page_structure_rows(chosen: DataFrame) -> DataFrame:
@@ -189,12 +204,14 @@ def assemble_records(structure: DataFrame) -> DataFrame:
 
 def page_cutoff(chosen: DataFrame, structure: DataFrame, records: DataFrame,
                 max_pages: int | None = None) -> DataFrame:
-    """Per crawl: pages kept from page 1 up to the first bad or missing page, optionally capped."""
+    """Per crawl: pages kept from page 1 up to the first bad or missing page, optionally capped.
+
+    ``chosen`` is ``page_facts`` of the stored fetches (one row per crawl page).
+    """
     facts = (structure.groupBy("page_id")
              .agg(F.count(F.when(F.col("row_idx") >= 0, 1)).alias("n_tr")))
     posts = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_posts"))
-    pages = (chosen.select("crawl_id", "page", "page_id", "query", "status_code",
-                           F.col("html").isNull().alias("no_html"))
+    pages = (chosen.select("crawl_id", "page", "page_id", "query", "status_code", "no_html")
              .join(facts, "page_id", "left").join(posts, "page_id", "left"))
     reason = (F.when(F.col("status_code") != 200, F.lit("status"))
               .when(F.col("no_html") | F.col("n_tr").isNull(), F.lit("no table"))
@@ -244,13 +261,20 @@ def kept_posts(records: DataFrame, cutoff: DataFrame) -> DataFrame:
 
 
 class Extraction:
-    """The stages of one extraction run over a result-pages table."""
+    """The stages of one extraction run over a result-pages table.
+
+    Page metadata, parsed rows, records and cut-offs are each written once to
+    the shared work folder, so the HTML is shuffled and parsed a single time
+    however many tables are derived from them.
+    """
 
     def __init__(self, pages: DataFrame, max_pages: int | None = None):
         self.chosen = latest_page_fetch(pages)
-        self.structure = page_structure_rows(self.chosen)
-        self.records = assemble_records(self.structure)
-        self.cutoff = page_cutoff(self.chosen, self.structure, self.records, max_pages)
+        self.facts = checkpointed(page_facts(pages))
+        self.structure = checkpointed(page_structure_rows(self.chosen))
+        self.records = checkpointed(assemble_records(self.structure))
+        self.cutoff = checkpointed(page_cutoff(self.facts, self.structure, self.records,
+                                               max_pages))
         self.posts = kept_posts(self.records, self.cutoff)
 
 
@@ -259,7 +283,7 @@ def crawl_summary(pages: DataFrame, run: Extraction) -> DataFrame:
     fetch = pages.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_if(F.col("status_code") != 200).alias("failed_fetches"))
-    refetched = (run.chosen.where(F.col("fetches") > 1).groupBy("crawl_id")
+    refetched = (run.facts.where(F.col("fetches") > 1).groupBy("crawl_id")
                  .agg(F.count(F.lit(1)).alias("refetched_pages")))
     prim = (run.structure.where(F.col("kind") == "primary").groupBy("crawl_id")
             .agg(F.count(F.lit(1)).alias("primary_rows")))

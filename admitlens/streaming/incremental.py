@@ -145,7 +145,8 @@ def start_page_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
         fetches = batch.withColumn("bucket", bucket).persist()
         try:
             structure = extraction.page_structure_rows(fetches)
-            fetches.drop("html").write.mode("overwrite").parquet(
+            fetches.withColumn("no_html", F.col("html").isNull()).drop("html").write.mode(
+                "overwrite").parquet(
                 f"{out_dir}/fetch_log/batch_id={batch_id}")
             structure.write.mode("overwrite").parquet(f"{out_dir}/structure_log/batch_id={batch_id}")
         finally:
@@ -154,12 +155,11 @@ def start_page_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
                    .select("bucket").distinct())
         log = (spark.read.parquet(f"{out_dir}/fetch_log").drop("batch_id")
                .join(touched, "bucket", "left_semi"))
-        chosen = extraction.latest_page_fetch(log.withColumn("html", F.lit(None).cast("string")))
+        chosen = extraction.latest_page_fetch(log)
         structure_all = (spark.read.parquet(f"{out_dir}/structure_log").drop("batch_id")
                          .join(chosen.select("page_id"), "page_id", "left_semi"))
         records = extraction.assemble_records(structure_all)
-        cutoff = extraction.page_cutoff(_with_tables(chosen, structure_all), structure_all,
-                                        records)
+        cutoff = extraction.page_cutoff(chosen, structure_all, records)
         posts = extraction.kept_posts(records, cutoff).withColumn("bucket", bucket)
         posts.write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out_dir}/posts/batch_id={batch_id}")
@@ -168,14 +168,6 @@ def start_page_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
 
-def _with_tables(chosen: DataFrame, structure: DataFrame) -> DataFrame:
-    """Mark chosen fetches whose page had no parsed table body as having no HTML."""
-    parsed = structure.select("page_id").distinct().withColumn("_parsed", F.lit(True))
-    return (chosen.join(parsed, "page_id", "left")
-            .withColumn("html", F.when(F.col("_parsed"), F.lit("")))
-            .drop("_parsed"))
-
-
 def stream_posts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current posts: for each crawl bucket, the rows of the batch that last recomputed it."""
     versions = (spark.read.parquet(f"{out_dir}/versions").groupBy("bucket")
