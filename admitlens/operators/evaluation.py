@@ -2,7 +2,9 @@
 
 Scores are first collapsed to (institution, distinct probability) with their
 positive and negative counts, so the running sums behind the ROC curve and
-the AUC run over distinct scores, not rows.
+the AUC run over distinct scores, not rows.  Those running sums are taken in
+two levels (bucket offsets, then a window inside each bucket), so an
+institution with very many distinct scores is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,18 +17,42 @@ METRICS = [
 ]
 
 
+# Scores fall into this many equal-width buckets of [0, 1].  Running sums are
+# taken over bucket totals per institution, then within each bucket, so no
+# single task ever orders all of a hot institution's distinct scores.
+SCORE_BUCKETS = 4096
+
+
 def _score_counts(test_scores: DataFrame) -> DataFrame:
+    bucket = F.least(F.floor(F.col("probability") * SCORE_BUCKETS),
+                     F.lit(SCORE_BUCKETS - 1)).cast("int")
     return (test_scores.groupBy("institution_id", "probability")
             .agg(F.sum("status_binary").cast("bigint").alias("pos"),
-                 F.sum(F.lit(1) - F.col("status_binary")).cast("bigint").alias("neg")))
+                 F.sum(F.lit(1) - F.col("status_binary")).cast("bigint").alias("neg"))
+            .withColumn("_bucket", bucket))
+
+
+_KEYS = ["institution_id", "_bucket"]
+
+
+def _before(total: str, descending: bool) -> Column:
+    """Sum of ``total`` over an institution's earlier buckets (0 for the first)."""
+    order = F.desc("_bucket") if descending else F.col("_bucket")
+    w = (Window.partitionBy("institution_id").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(F.sum(total).over(w), F.lit(0))
 
 
 def roc_auc(test_scores: DataFrame) -> DataFrame:
     """Share of (positive, negative) pairs ranked correctly, ties counting one half."""
     counts = _score_counts(test_scores)
-    below = Window.partitionBy("institution_id").orderBy("probability").rowsBetween(
+    offsets = (counts.groupBy(*_KEYS).agg(F.sum("neg").alias("_bneg"))
+               .select(*_KEYS, _before("_bneg", descending=False).alias("_neg_off")))
+    below = Window.partitionBy(*_KEYS).orderBy("probability").rowsBetween(
         Window.unboundedPreceding, -1)
-    pairs = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    pairs = (counts.join(offsets, _KEYS)
+             .withColumn("neg_below", F.col("_neg_off")
+                         + F.coalesce(F.sum("neg").over(below), F.lit(0))))
     agg = pairs.groupBy("institution_id").agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))).alias("_wins"))
@@ -38,28 +64,49 @@ def roc_auc(test_scores: DataFrame) -> DataFrame:
 
 
 def roc_curve(test_scores: DataFrame) -> DataFrame:
-    """(fpr, tpr) at each distinct threshold, collinear interior points dropped, (0, 0) first."""
+    """(fpr, tpr) at each distinct threshold, collinear interior points dropped, (0, 0) first.
+
+    Thresholds run from the highest score down.  An interior point lies on
+    the line through its neighbours exactly when the next point adds the same
+    positives and negatives as it did, so only the next point's counts are
+    needed; across a bucket edge they come from the next bucket's first score.
+    """
     counts = _score_counts(test_scores)
-    order = Window.partitionBy("institution_id").orderBy(F.desc("probability"))
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    by_bucket = Window.partitionBy("institution_id").orderBy(F.desc("_bucket"))
     whole = Window.partitionBy("institution_id")
-    pts = (counts.withColumn("tp", F.sum("pos").over(upto))
-           .withColumn("fp", F.sum("neg").over(upto))
-           .withColumn("P", F.sum("pos").over(whole))
-           .withColumn("N", F.sum("neg").over(whole))
-           .where((F.col("P") > 0) & (F.col("N") > 0)))
-
-    def second_diff(c: str) -> Column:
-        return F.lead(c).over(order) - F.lit(2) * F.col(c) + F.lag(c).over(order)
-
-    keep = (F.lag("tp").over(order).isNull() | F.lead("tp").over(order).isNull()
-            | (second_diff("fp") != 0) | (second_diff("tp") != 0))
-    kept = pts.withColumn("_keep", keep).where(F.col("_keep"))
-    kept = kept.withColumn("point_index", F.row_number().over(order).cast("int"))
-    body = kept.select("institution_id", "point_index", F.col("probability").alias("threshold"),
-                       (F.col("fp") / F.col("N")).alias("fpr"),
-                       (F.col("tp") / F.col("P")).alias("tpr"))
-    origin = (kept.select("institution_id").distinct()
+    buckets = (counts.groupBy(*_KEYS).agg(
+        F.sum("pos").alias("_bpos"), F.sum("neg").alias("_bneg"),
+        F.max_by("pos", "probability").alias("_first_pos"),
+        F.max_by("neg", "probability").alias("_first_neg"))
+        .select(*_KEYS,
+                _before("_bpos", descending=True).alias("_tp_off"),
+                _before("_bneg", descending=True).alias("_fp_off"),
+                (F.row_number().over(by_bucket) == 1).alias("_top_bucket"),
+                F.lead("_first_pos").over(by_bucket).alias("_after_pos"),
+                F.lead("_first_neg").over(by_bucket).alias("_after_neg"),
+                F.sum("_bpos").over(whole).alias("P"),
+                F.sum("_bneg").over(whole).alias("N")))
+    inner = Window.partitionBy(*_KEYS).orderBy(F.desc("probability"))
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
+    pts = (counts.join(buckets.where((F.col("P") > 0) & (F.col("N") > 0)), _KEYS)
+           .withColumn("tp", F.col("_tp_off") + F.sum("pos").over(upto))
+           .withColumn("fp", F.col("_fp_off") + F.sum("neg").over(upto))
+           .withColumn("_first", F.col("_top_bucket") & (F.row_number().over(inner) == 1))
+           .withColumn("_next_pos", F.coalesce(F.lead("pos").over(inner), F.col("_after_pos")))
+           .withColumn("_next_neg", F.coalesce(F.lead("neg").over(inner), F.col("_after_neg"))))
+    keep = (F.col("_first") | F.col("_next_pos").isNull()
+            | (F.col("_next_pos") != F.col("pos")) | (F.col("_next_neg") != F.col("neg")))
+    kept = pts.where(keep)
+    kept_off = (kept.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("_k"))
+                .select(*_KEYS, _before("_k", descending=True).alias("_k_off")))
+    body = (kept.join(kept_off, _KEYS)
+            .select("institution_id",
+                    (F.col("_k_off") + F.row_number().over(inner)).cast("int")
+                    .alias("point_index"),
+                    F.col("probability").alias("threshold"),
+                    (F.col("fp") / F.col("N")).alias("fpr"),
+                    (F.col("tp") / F.col("P")).alias("tpr")))
+    origin = (buckets.where(F.col("_top_bucket") & (F.col("P") > 0) & (F.col("N") > 0))
               .select("institution_id", F.lit(0).alias("point_index"),
                       F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("fpr"),
                       F.lit(0.0).alias("tpr")))

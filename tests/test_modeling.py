@@ -139,3 +139,52 @@ def test_auc_and_roc_match_brute_force(spark):
     assert all(a.fpr <= b.fpr and a.tpr <= b.tpr for a, b in zip(curve, curve[1:]))
     area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(curve, curve[1:]))
     assert area == pytest.approx(brute)
+
+
+def _brute_roc(y, p):
+    """ROC points by definition: counts at or above each distinct threshold, thinned."""
+    ts = sorted(set(p), reverse=True)
+    tps = [int(sum(1 for a, b in zip(y, p) if a == 1 and b >= t)) for t in ts]
+    fps = [int(sum(1 for a, b in zip(y, p) if a == 0 and b >= t)) for t in ts]
+    keep = [i for i in range(len(ts))
+            if i in (0, len(ts) - 1)
+            or tps[i + 1] - 2 * tps[i] + tps[i - 1] != 0
+            or fps[i + 1] - 2 * fps[i] + fps[i - 1] != 0]
+    P, N = sum(y), len(y) - sum(y)
+    return [(ts[i], fps[i] / N, tps[i] / P) for i in keep]
+
+
+def test_roc_across_many_score_buckets_matches_definition(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    # Institution 1: continuous scores over the whole range, so its points span
+    # thousands of buckets; institution 2: few repeated scores, long collinear
+    # runs; institution 3: a single class, which has no curve.
+    for inst, n, grid in [(1, 2000, None), (2, 400, 0.05), (3, 50, None)]:
+        y = rng.integers(0, 2, n) if inst != 3 else np.ones(n, dtype=int)
+        p = rng.random(n) * 0.6 + y * 0.3
+        if grid:
+            p = np.round(p / grid) * grid
+        p = np.clip(p, 0.0, 1.0)
+        p[:3] = [0.0, 1.0, 1.0]
+        rows += [(inst, int(a), float(b), int(b > 0.5)) for a, b in zip(y, p)]
+    df = spark.createDataFrame(rows, "institution_id long, status_binary int, "
+                                     "probability double, predicted int")
+    curve = evaluation.roc_curve(df).collect()
+    aucs = {r.institution_id: r.auc for r in evaluation.roc_auc(df).collect()}
+    assert {r.institution_id for r in curve} == {1, 2}
+    assert aucs[3] is None
+    for inst in (1, 2):
+        ys = [r[1] for r in rows if r[0] == inst]
+        ps = [r[2] for r in rows if r[0] == inst]
+        got = [r for r in curve if r.institution_id == inst]
+        assert [r.point_index for r in got] == list(range(len(got)))
+        assert math.isinf(got[0].threshold) and (got[0].fpr, got[0].tpr) == (0.0, 0.0)
+        want = _brute_roc(ys, ps)
+        assert len(got) == len(want) + 1
+        flat = [v for r in got[1:] for v in (r.threshold, r.fpr, r.tpr)]
+        assert flat == pytest.approx([v for point in want for v in point])
+        pos = np.array([b for a, b in zip(ys, ps) if a == 1])
+        neg = np.array([b for a, b in zip(ys, ps) if a == 0])
+        wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+        assert aucs[inst] == pytest.approx(wins / (len(pos) * len(neg)))
