@@ -8,7 +8,7 @@ aggregated result, except in the listings whose purpose is an ordered list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from admitlens.functions import text
 from admitlens.functions.dates import week_start
@@ -65,15 +65,19 @@ def score_stats_by_outcome(clean: DataFrame) -> DataFrame:
             .orderBy("institution", F.desc("accepted"), "institution_id"))
 
 
-def rate_by_score_bin(clean: DataFrame) -> DataFrame:
+def score_bin_cells(clean: DataFrame) -> DataFrame:
+    """Rate per institution and GPA bin, unordered (one row per non-empty cell)."""
     binned = clean.withColumn("bin_index", score_bin_index("gpa")).where(
         F.col("bin_index").isNotNull())
     out = grouped_rate(binned, ["institution", "bin_index"], "n")
     return (out.withColumn("acceptance_rate_pct",
                            text.round_half_even("acceptance_rate_pct", 1))
             .select("institution", "bin_index", score_bin_label("bin_index").alias("gpa_range"),
-                    "n", "accepted", "acceptance_rate_pct")
-            .orderBy("institution", "bin_index"))
+                    "n", "accepted", "acceptance_rate_pct"))
+
+
+def rate_by_score_bin(clean: DataFrame) -> DataFrame:
+    return score_bin_cells(clean).orderBy("institution", "bin_index")
 
 
 def rate_by_flag(clean: DataFrame) -> DataFrame:
@@ -102,18 +106,17 @@ def rate_by_year(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
 def rate_by_year_and_score_bin(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
     """Rates per institution, year and GPA bin, for years with at least ``min_n`` posts.
 
-    The qualifying years come from a small aggregate joined back on its keys,
-    so the posts are aggregated once per (institution, year, bin) and never
-    gathered per year.
+    The posts are aggregated once per (institution, year, bin); the year
+    totals are a window over those cells (at most six per year, the NULL bin
+    included), so the posts are read once and never gathered per year.
     """
     yearly = with_year(clean).withColumn("bin_index", score_bin_index("gpa"))
     cells = (yearly.groupBy("institution_id", "year", "bin_index")
              .agg(F.count(F.lit(1)).alias("n"),
                   F.sum("status_binary").cast("bigint").alias("accepted")))
-    years = (cells.groupBy("institution_id", "year").agg(F.sum("n").alias("year_n"))
-             .where(F.col("year_n") >= F.lit(min_n)).select("institution_id", "year"))
-    out = cells.where(F.col("bin_index").isNotNull()).join(years, ["institution_id", "year"],
-                                                            "left_semi")
+    year_n = F.sum("n").over(Window.partitionBy("institution_id", "year"))
+    out = (cells.withColumn("_year_n", year_n)
+           .where((F.col("_year_n") >= F.lit(min_n)) & F.col("bin_index").isNotNull()))
     return (out.withColumn("acceptance_rate_pct",
                            text.round_half_even(text.rate_pct("accepted", "n"), 1))
             .select("institution_id", "year", "bin_index",

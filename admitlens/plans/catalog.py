@@ -167,7 +167,7 @@ def bias_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reshaped tables ----------------------------------------------------------------
 
 def dense_bin_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reshape.dense_bin_grid(rates.rate_by_score_bin(clean_rows(spark, data_dir)))
+    return reshape.dense_bin_grid(rates.score_bin_cells(clean_rows(spark, data_dir)))
 
 
 def pivot_rate_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:

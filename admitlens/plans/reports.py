@@ -16,7 +16,7 @@ from admitlens.sources.tables import Tables
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _clean(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:

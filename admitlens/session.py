@@ -68,12 +68,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     One job writes it (``DataFrame.checkpoint`` on an unpersisted plan runs the
     plan twice), lineage is cut, and the read-back carries file statistics the
-    planner uses for join choices.  The folder is new and used only here.
+    planner uses for join choices.  The read-back is given the known schema,
+    so no job opens file footers to infer it.  The folder is new and used only
+    here.
     """
     spark = df.sparkSession
     path = f"{ensure_work_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:

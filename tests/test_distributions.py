@@ -53,3 +53,32 @@ def test_distinct_posts_exact_for_small_unique_groups(spark):
                                      "school string, status string, comment string")
     r = distributions.approx_distinct_posts(df.unionByName(df.limit(5))).collect()[0]
     assert (r.rows, r.distinct_posts_est) == (65, 60)
+
+
+def test_histogram_matches_numpy_for_every_institution(spark, odd_dir):
+    clean = catalog.clean_rows(spark, odd_dir).persist()
+    hist = distributions.score_histogram(clean).collect()
+    got = {}
+    for r in hist:
+        got.setdefault(r.institution, []).append(r["count"])
+    want = {}
+    for r in clean.select("institution", "gpa").collect():
+        want.setdefault(r.institution, []).append(r.gpa)
+    assert set(got) == set(want)
+    for inst, gpas in want.items():
+        counts, _ = np.histogram(np.array(gpas), bins=20)
+        assert got[inst] == counts.tolist(), inst
+
+
+def test_kde_skips_constant_and_single_groups(spark):
+    # Made-up clean rows: a constant group, a single row and a spread group.
+    rows = [("Const", 3.5)] * 4 + [("One", 3.2)] + [("Spread", g) for g in (3.0, 3.4, 3.9, 3.9)]
+    clean = spark.createDataFrame(rows, "institution string, gpa double")
+    out = distributions.score_kde(clean, points=5)
+    assert {r.institution for r in out.collect()} == {"Spread"}
+    g = np.array([3.0, 3.4, 3.9, 3.9])
+    h = g.std(ddof=1) * len(g) ** (-0.2)
+    xs = np.linspace(g.min(), g.max(), 5)
+    dens = np.exp(-((xs[:, None] - g[None, :]) / h) ** 2 / 2).sum(1) / (len(g) * h * np.sqrt(2 * np.pi))
+    dens *= len(g) * (g.max() - g.min()) / 20
+    assert np.allclose([r.density for r in out.collect()], dens, rtol=1e-9)
