@@ -1,12 +1,15 @@
 """Stored result pages to raw posts.
 
-Plan shape: pick the fetch that counts for each crawl page (one shuffle on
-(crawl_id, page)); parse each chosen page's first table body in Python
-(``mapInPandas``, the only Python step); then, natively, number each row's
-owning primary row with a window per page and fold tags and comments into
-their post with one aggregate that reuses the window's partitioning.  Crawl
-cut-offs are aggregates (first bad page, first missing page), never a
-sequential walk, so a crawl of any length is handled in parallel.
+Plan shape: pick the fetch that counts for each crawl page from page
+metadata alone (one shuffle on (crawl_id, page) that carries no HTML); parse
+each stored good page's first table body in Python where the page lies
+(``mapInPandas``, the only Python step) and keep the parsed rows of the
+chosen fetches with a semi-join on page_id, so HTML never crosses a shuffle;
+then, natively, number each row's owning primary row with a window per page
+and fold tags and comments into their post with one aggregate that reuses the
+window's partitioning.  Crawl cut-offs are aggregates (first bad page, first
+missing page), never a sequential walk, so a crawl of any length is handled
+in parallel.
 """
 
 from __future__ import annotations
@@ -269,9 +272,10 @@ class Extraction:
     """
 
     def __init__(self, pages: DataFrame, max_pages: int | None = None):
-        self.chosen = latest_page_fetch(pages)
         self.facts = checkpointed(page_facts(pages))
-        self.structure = checkpointed(page_structure_rows(self.chosen))
+        parsed = page_structure_rows(pages)
+        self.structure = checkpointed(
+            parsed.join(self.facts.select("page_id"), "page_id", "left_semi"))
         self.records = checkpointed(assemble_records(self.structure))
         self.cutoff = checkpointed(page_cutoff(self.facts, self.structure, self.records,
                                                max_pages))

@@ -201,10 +201,10 @@ def fit_group_logistic(standardized: DataFrame, split_rows: DataFrame, stats: Da
     train = standardized.where(F.col("split") == "train")
     weighted = balanced_class_weights(train)
     collapsed = checkpointed(collapse_training(weighted))
-    classes = (train.groupBy("institution_id")
-               .agg(F.countDistinct("status_binary").alias("_classes")))
-    fittable = collapsed.join(F.broadcast(classes.where(F.col("_classes") == 2)),
-                              "institution_id", "left_semi")
+    classes = (collapsed.groupBy("institution_id")
+               .agg(F.countDistinct("label").alias("_classes")))
+    fittable = checkpointed(collapsed.join(
+        F.broadcast(classes.where(F.col("_classes") == 2)), "institution_id", "left_semi"))
     params = fit_newton(fittable, l2)
     sizes = (split_rows.groupBy("institution_id")
              .agg(F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint")

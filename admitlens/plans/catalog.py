@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from admitlens.operators import (cleaning, distributions, evaluation, extraction, modeling, published,
                                  rates, reshape)
 from admitlens.plans import reports
-from admitlens.session import new_run_dir
+from admitlens.session import new_run_dir, write_table
 from admitlens.sources import csv_files, warehouse
 from admitlens.sources.tables import Tables
 
@@ -58,8 +58,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw posts and write the clean table; return the written table."""
     out = f"{new_run_dir(spark, 'clean')}/clean_submissions"
-    clean_rows(spark, data_dir).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    return write_table(clean_rows(spark, data_dir), out)
 
 
 def validate_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +66,8 @@ def validate_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "validate")
     clean_rows(spark, data_dir).write.parquet(f"{run}/clean_submissions")
-    cleaning.validate_raw_submissions(t.raw_submissions, t.school_aliases).write.parquet(
-        f"{run}/rejected_submissions")
-    return spark.read.parquet(f"{run}/rejected_submissions")
+    return write_table(cleaning.validate_raw_submissions(t.raw_submissions, t.school_aliases),
+                       f"{run}/rejected_submissions")
 
 
 def dedupe_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +131,9 @@ def read_published_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     good, bad = published.read_published(t.published_counts, t.institutions)
     run = new_run_dir(spark, "published")
-    good.write.parquet(f"{run}/published_counts")
+    written = write_table(good, f"{run}/published_counts")
     bad.write.parquet(f"{run}/published_quarantine")
-    return spark.read.parquet(f"{run}/published_counts")
+    return written
 
 
 def validate_published_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,8 +158,7 @@ def bias_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     out = published.bias_comparison(sample, published.pooled_published_rate(
         t.published_counts, t.institutions))
     path = f"{new_run_dir(spark, 'bias')}/bias_comparison"
-    out.write.parquet(path)
-    return spark.read.parquet(path).orderBy("institution_id")
+    return write_table(out, path).orderBy("institution_id")
 
 
 # Reshaped tables ----------------------------------------------------------------
@@ -231,8 +228,7 @@ def fit_group_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every institution's model and write the model table."""
     run = _model_run(spark, data_dir)
     path = f"{new_run_dir(spark, 'models')}/models"
-    run.models.write.parquet(path)
-    return spark.read.parquet(path).orderBy("institution_id")
+    return write_table(run.models, path).orderBy("institution_id")
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,8 +316,7 @@ def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract posts from the stored pages and write them as a table."""
     path = f"{new_run_dir(spark, 'extract')}/extracted_posts"
-    _extraction(spark, data_dir).posts.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_table(_extraction(spark, data_dir).posts, path)
 
 
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,15 +353,12 @@ def pages_to_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages to extracted posts, clean posts and rates; all three are written."""
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "pages")
-    _extraction(spark, data_dir).posts.write.parquet(f"{run}/extracted_posts")
-    posts = spark.read.parquet(f"{run}/extracted_posts")
+    posts = write_table(_extraction(spark, data_dir).posts, f"{run}/extracted_posts")
     tagged = cleaning.tag_posts(posts, t.school_aliases)
     clean = cleaning.clean_tagged(tagged, t.institutions, id_cols=("crawl_id", "page", "row_idx"))
-    clean.write.parquet(f"{run}/clean_posts")
-    out = rates.rate_by_entity(spark.read.parquet(f"{run}/clean_posts"))
-    out.write.parquet(f"{run}/rates")
-    return spark.read.parquet(f"{run}/rates").orderBy(F.desc("acceptance_rate_pct"),
-                                                      "institution_id")
+    clean = write_table(clean, f"{run}/clean_posts")
+    return write_table(rates.rate_by_entity(clean), f"{run}/rates").orderBy(
+        F.desc("acceptance_rate_pct"), "institution_id")
 
 
 def fit_and_report_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from admitlens.operators import (cleaning, distributions, evaluation, modeling, published,
                                  rates, reshape)
+from admitlens.session import write_table
 from admitlens.sources.tables import Tables
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_table(df, path)
 
 
 def _clean(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:

@@ -78,6 +78,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (which must not exist) and return it read back.
+
+    The read-back is given the known schema, so no job opens file footers.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast ``df`` only after counting it; beyond ``max_rows`` leave the join to the planner."""
     n = df.count()
