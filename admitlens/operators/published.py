@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from admitlens.functions import text
 from admitlens.operators.cleaning import with_institution_name
+from admitlens.session import sized_broadcast
 
 
 def parse_grouped_number(published: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def read_published(published: DataFrame, institutions: DataFrame) -> tuple[DataF
 def validate_published_counts(published: DataFrame, institutions: DataFrame) -> DataFrame:
     """Published rows whose counts don't parse or contradict each other, with the first problem."""
     typed = typed_published(published)
-    known = F.broadcast(institutions.select("institution_id").withColumn("_known", F.lit(True)))
+    known = sized_broadcast(institutions.select("institution_id").withColumn("_known", F.lit(True)))
     checked = typed.join(known, "institution_id", "left")
     problem = (F.when(F.col("applied").isNull(), F.lit("applied unparseable"))
                .when(F.col("admitted").isNull(), F.lit("admitted unparseable"))

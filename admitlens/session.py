@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 _LOCAL_ROOT: dict[str, str] = {}
 
@@ -87,7 +87,30 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond ``max_rows`` leave the join to the planner."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+# A broadcast side is copied to every executor and held in memory there, so it
+# is checked against both a row and a byte budget before it is hinted.
+BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> Column:
+    """An upper-end estimate of ``df``'s in-memory size: text lengths plus 8 bytes per other value."""
+    per_row = F.lit(16)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            per_row = per_row + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
+        else:
+            per_row = per_row + F.lit(8)
+    return F.sum(per_row.cast("bigint"))
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                    max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` only after measuring it; beyond either budget leave the join to the planner.
+
+    One aggregate job counts the rows and estimates their bytes; a side over
+    budget is joined by shuffle (with AQE's skew handling), never broadcast.
+    """
+    row = df.agg(F.count(F.lit(1)).alias("n"), estimated_bytes(df).alias("b")).head()
+    n, size = row["n"], row["b"] or 0
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df

@@ -58,3 +58,26 @@ def test_rate_table_laws(spark, small_dir):
     assert all(0 <= r.accepted <= r.total_applications for r in rows)
     rates_in_order = [r.acceptance_rate_pct for r in rows]
     assert rates_in_order == sorted(rates_in_order, reverse=True)
+
+
+def test_weekly_counts_match_pandas(spark, odd_dir):
+    import pandas as pd
+
+    from admitlens.operators import cleaning
+    from admitlens.sources.tables import Tables
+    t = Tables(spark, odd_dir)
+    rows = cleaning.clean_tagged(cleaning.tag_posts(t.raw_submissions, t.school_aliases),
+                                 t.institutions, extra=("scraped_at",))
+    pdf = rows.select("institution_id", "status_binary", "scraped_at").toPandas()
+    ts = pd.to_datetime(pdf["scraped_at"])
+    pdf["week_start"] = ts.dt.normalize() - pd.to_timedelta(ts.dt.weekday, unit="D")
+    want = (pdf.groupby(["institution_id", "week_start"])
+            .agg(posts=("status_binary", "size"), accepted=("status_binary", "sum"))
+            .reset_index())
+    got = rates.weekly_counts(rows).toPandas()
+    assert len(got) == len(want)
+    merged = got.merge(want, on=["institution_id", "week_start"], suffixes=("", "_want"))
+    assert len(merged) == len(want)
+    assert (merged["posts"] == merged["posts_want"]).all()
+    assert (merged["accepted"] == merged["accepted_want"]).all()
+    assert (pd.to_datetime(got["week_start"]).dt.weekday == 0).all()

@@ -86,3 +86,18 @@ def test_clean_stream_restart_equals_batch(spark, small_dir):
     want = catalog.clean_rows(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(f"{run}/ckpt")
+
+
+def test_sized_broadcast_respects_row_and_byte_budgets(spark):
+    from admitlens.session import sized_broadcast
+    # Made-up rows: ten short names and ten long ones.
+    df = spark.createDataFrame([(i, "x" * (10 if i < 10 else 10_000)) for i in range(20)],
+                               "id long, name string")
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(sized_broadcast(df))
+    assert not hinted(sized_broadcast(df, max_rows=19))
+    assert not hinted(sized_broadcast(df, max_bytes=100_000))
+    assert hinted(sized_broadcast(df.where("id < 10"), max_bytes=100_000))
