@@ -63,7 +63,6 @@ def test_rate_table_laws(spark, small_dir):
 def test_weekly_counts_match_pandas(spark, odd_dir):
     import pandas as pd
 
-    from admitlens.operators import cleaning
     from admitlens.sources.tables import Tables
     t = Tables(spark, odd_dir)
     rows = cleaning.clean_tagged(cleaning.tag_posts(t.raw_submissions, t.school_aliases),
