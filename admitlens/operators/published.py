@@ -6,7 +6,7 @@ narrow projection or a per-institution aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from admitlens.functions import text
 from admitlens.operators.cleaning import with_institution_name
@@ -79,6 +79,52 @@ def pooled_published_rate(published: DataFrame, institutions: DataFrame) -> Data
             .orderBy("institution_id"))
 
 
+def _pooled_rate(applied_sum: str, admitted_sum: str) -> Column:
+    return F.when(F.col(applied_sum) != 0, text.round_half_even(
+        F.col(admitted_sum) / F.col(applied_sum) * F.lit(100.0), 2))
+
+
+def published_rate_by_period(published: DataFrame, institutions: DataFrame) -> DataFrame:
+    """Summed admits over summed applicants per institution and published period.
+
+    ``year`` is the entry year the period names, read like a post's season
+    ('2020-21' and 'Fall 2020' are both 2020); 'Recent Cycle' has none.
+    Rows whose counts do not parse are left out, as in the pooled rate.
+    """
+    typed = typed_published(published).where(F.col("parsed"))
+    sums = (typed.groupBy("institution_id", "period")
+            .agg(F.sum("applied").alias("applied_sum"), F.sum("admitted").alias("admitted_sum")))
+    return (with_institution_name(sums, institutions)
+            .select("institution_id", "institution", "period",
+                    text.season_year("period").alias("year"), "applied_sum", "admitted_sum",
+                    _pooled_rate("applied_sum", "admitted_sum").alias("published_rate_pct"))
+            .orderBy("institution_id", "period"))
+
+
+def bias_by_year(sample_by_year: DataFrame, published: DataFrame) -> DataFrame:
+    """Sample rate beside the published rate per institution and year where both exist.
+
+    ``sample_by_year`` holds (institution_id, institution, year, total,
+    acceptance_rate_pct); published periods are pooled per year they name.
+    Both sides are aggregates, one row per institution and year.
+    """
+    typed = (typed_published(published).where(F.col("parsed"))
+             .withColumn("year", text.season_year("period")).where(F.col("year").isNotNull()))
+    pub = (typed.groupBy("institution_id", "year")
+           .agg(F.sum("applied").alias("applied_sum"), F.sum("admitted").alias("admitted_sum"))
+           .select("institution_id", "year",
+                   _pooled_rate("applied_sum", "admitted_sum").alias("published_rate_pct"))
+           .where(F.col("published_rate_pct").isNotNull()))
+    sample = sample_by_year.select("institution_id", "institution", "year",
+                                   F.col("total").alias("sample_total"),
+                                   F.col("acceptance_rate_pct").alias("sample_rate_pct"))
+    return (sample.join(pub, ["institution_id", "year"])
+            .select("institution_id", "institution", "year", "sample_total", "sample_rate_pct",
+                    "published_rate_pct",
+                    (F.col("sample_rate_pct") - F.col("published_rate_pct")).alias("gap_points"))
+            .orderBy("institution_id", "year"))
+
+
 def published_priors(published: DataFrame, institutions: DataFrame) -> DataFrame:
     """Population admission prior per institution: the published rate as a fraction."""
     pooled = pooled_published_rate(published, institutions)
@@ -120,3 +166,37 @@ FROM ({PARSED_PUBLISHED_SQL}) p LEFT JOIN institutions i USING (institution_id)
 WHERE applied IS NOT NULL AND admitted IS NOT NULL
 GROUP BY p.institution_id, i.name
 """
+
+# Entry year of a published period, as the season year of a post.
+_PERIOD_YEAR = (f"coalesce(TRY_CAST(regexp_extract(period, '{text.YEAR_FULL_PATTERN}', 1) AS INTEGER), "
+                f"2000 + TRY_CAST(regexp_extract(period, '{text.YEAR_SHORT_PATTERN}', 1) AS INTEGER))")
+
+_POOLED_PCT = ("CASE WHEN sum(applied) <> 0 "
+               "THEN round_even(sum(admitted) / sum(applied) * 100 * 100, 0) / 100 END")
+
+PUBLISHED_RATE_BY_PERIOD_SQL = f"""
+SELECT p.institution_id, i.name AS institution, p.period, {_PERIOD_YEAR} AS year,
+       sum(applied) AS applied_sum, sum(admitted) AS admitted_sum,
+       {_POOLED_PCT} AS published_rate_pct
+FROM ({PARSED_PUBLISHED_SQL}) p LEFT JOIN institutions i USING (institution_id)
+WHERE applied IS NOT NULL AND admitted IS NOT NULL
+GROUP BY p.institution_id, i.name, p.period
+"""
+
+# Over a view ``clean`` holding the clean table, with published_counts.
+BIAS_BY_YEAR_SQL = f"""
+SELECT s.institution_id, s.institution, s.year, s.sample_total, s.sample_rate_pct,
+       b.published_rate_pct, s.sample_rate_pct - b.published_rate_pct AS gap_points
+FROM (SELECT institution_id, institution, year, count(*) AS sample_total,
+             100.0::DOUBLE * sum(status_binary) / count(*) AS sample_rate_pct
+      FROM (SELECT *, {_PERIOD_YEAR.replace("period", "season")} AS year
+            FROM clean WHERE season IS NOT NULL) c
+      WHERE year IS NOT NULL GROUP BY institution_id, institution, year
+      HAVING count(*) >= 15) s
+JOIN (SELECT institution_id, year, {_POOLED_PCT} AS published_rate_pct
+      FROM (SELECT *, {_PERIOD_YEAR} AS year FROM ({PARSED_PUBLISHED_SQL}) x
+            WHERE applied IS NOT NULL AND admitted IS NOT NULL) y
+      WHERE year IS NOT NULL GROUP BY institution_id, year) b
+  ON b.institution_id = s.institution_id AND b.year = s.year
+WHERE b.published_rate_pct IS NOT NULL
+"""

@@ -103,6 +103,11 @@ def rate_by_year(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
             .orderBy("institution", "year"))
 
 
+def rate_by_year_of_entity(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
+    """Yearly rate per institution keyed by id and name, for years with at least ``min_n`` posts."""
+    return grouped_rate(with_year(clean), ["institution_id", "institution", "year"], min_n=min_n)
+
+
 def rate_by_year_and_score_bin(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
     """Rates per institution, year and GPA bin, for years with at least ``min_n`` posts.
 

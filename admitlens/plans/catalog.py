@@ -151,6 +151,18 @@ def published_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.published_priors(t.published_counts, t.institutions)
 
 
+def published_rate_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return published.published_rate_by_period(t.published_counts, t.institutions)
+
+
+def bias_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample against published acceptance rate per institution and year."""
+    t = Tables(spark, data_dir)
+    sample = rates.rate_by_year_of_entity(clean_rows(spark, data_dir))
+    return published.bias_by_year(sample, t.published_counts)
+
+
 def bias_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample rate beside published rate per institution; the comparison is written."""
     t = Tables(spark, data_dir)

@@ -27,6 +27,8 @@ CASES = {
     "temporal_rows": _clean_sql(rates.TEMPORAL_ROWS_SQL),
     "parse_grouped_number": published.PARSED_PUBLISHED_SQL,
     "pooled_published_rate": published.POOLED_PUBLISHED_RATE_SQL,
+    "published_rate_by_period": published.PUBLISHED_RATE_BY_PERIOD_SQL,
+    "bias_by_year": _clean_sql(published.BIAS_BY_YEAR_SQL),
     "stratified_split": _clean_sql(modeling.STRATIFIED_SPLIT_SQL),
 }
 
