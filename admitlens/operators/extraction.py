@@ -14,6 +14,8 @@ in parallel.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pyspark import cloudpickle
@@ -267,19 +269,36 @@ class Extraction:
     """The stages of one extraction run over a result-pages table.
 
     Page metadata, parsed rows, records and cut-offs are each written once to
-    the shared work folder, so the HTML is shuffled and parsed a single time
-    however many tables are derived from them.
+    the shared work folder when first used, so the HTML is parsed a single
+    time however many tables are derived from them, and a job that needs only
+    the parsed rows writes nothing after them.
     """
 
     def __init__(self, pages: DataFrame, max_pages: int | None = None):
-        self.facts = checkpointed(page_facts(pages))
-        parsed = page_structure_rows(pages)
-        self.structure = checkpointed(
-            parsed.join(self.facts.select("page_id"), "page_id", "left_semi"))
-        self.records = checkpointed(assemble_records(self.structure))
-        self.cutoff = checkpointed(page_cutoff(self.facts, self.structure, self.records,
-                                               max_pages))
-        self.posts = kept_posts(self.records, self.cutoff)
+        self.pages = pages
+        self.max_pages = max_pages
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return checkpointed(page_facts(self.pages))
+
+    @cached_property
+    def structure(self) -> DataFrame:
+        parsed = page_structure_rows(self.pages)
+        return checkpointed(parsed.join(self.facts.select("page_id"), "page_id", "left_semi"))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return checkpointed(assemble_records(self.structure))
+
+    @cached_property
+    def cutoff(self) -> DataFrame:
+        return checkpointed(page_cutoff(self.facts, self.structure, self.records,
+                                        self.max_pages))
+
+    @property
+    def posts(self) -> DataFrame:
+        return kept_posts(self.records, self.cutoff)
 
 
 def crawl_summary(pages: DataFrame, run: Extraction) -> DataFrame:

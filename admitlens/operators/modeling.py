@@ -180,7 +180,6 @@ def fit_newton(collapsed: DataFrame, l2: float = 1.0, max_steps: int = MAX_NEWTO
     params = (collapsed.select("institution_id").distinct()
               .select("institution_id", F.lit(0.0).alias("b"), F.lit(0.0).alias("w1"),
                       F.lit(0.0).alias("w2")))
-    params = checkpointed(params)
     for _ in range(max_steps):
         stepped = checkpointed(newton_step(collapsed, params, l2))
         params = stepped.select("institution_id", "b", "w1", "w2")
