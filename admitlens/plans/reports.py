@@ -82,6 +82,10 @@ def admissions_report(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     priors = pooled.where(F.col("published_rate_pct").isNotNull()).select(
         "institution_id", (F.col("published_rate_pct") / F.lit(100.0)).alias("pi_true"))
     bias = _write(published.bias_comparison(by_entity, pooled), f"{run_dir}/bias_comparison")
+    _write(published.published_rate_by_period(t.published_counts, t.institutions),
+           f"{run_dir}/published_rate_by_period")
+    _write(published.bias_by_year(rates.rate_by_year_of_entity(clean), t.published_counts),
+           f"{run_dir}/bias_by_year")
     models, metrics, scored = _write_models(spark, clean, t, priors, run_dir)
     calibration = _write(
         evaluation.calibration_by_entity(
