@@ -94,7 +94,11 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> Column:
-    """An upper-end estimate of ``df``'s in-memory size: text lengths plus 8 bytes per other value."""
+    """A rough size of ``df``: 16 bytes a row, text lengths, and 8 bytes per other value.
+
+    Compared with a budget well below executor memory, it keeps sides whose
+    text grows with the data from being broadcast.
+    """
     per_row = F.lit(16)
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
