@@ -295,12 +295,23 @@ def score_scenarios(scenarios: DataFrame, models: DataFrame, priors: DataFrame)
             .orderBy("scenario_id"))
 
 
+MODEL_COLUMNS = ["record_id", "institution_id", "status_binary", "gpa", "gre_reported"]
+
+
+def model_input(clean: DataFrame) -> DataFrame:
+    """The clean columns the models use, written once.
+
+    The split, scaling and weights each look at the rows several times;
+    reading a written narrow table keeps the raw posts to one parse.
+    """
+    return checkpointed(clean.select(*MODEL_COLUMNS))
+
+
 class ModelRun:
     """Split, scaling, fit and scoring of one clean table, each materialized once."""
 
     def __init__(self, clean: DataFrame, institutions: DataFrame, seed: int = SPLIT_SEED):
-        clean = checkpointed(clean.select("record_id", "institution_id", "status_binary", "gpa",
-                                          "gre_reported"))
+        clean = model_input(clean)
         self.split_rows = checkpointed(stratified_split(
             clean, seed, carry=("gpa", "gre_reported")))
         self.stats = checkpointed(feature_stats(self.split_rows))

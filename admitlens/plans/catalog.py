@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from admitlens.operators import (cleaning, distributions, evaluation, extraction, modeling, published,
                                  rates, reshape)
 from admitlens.plans import reports
-from admitlens.session import new_run_dir, write_table
+from admitlens.session import checkpointed, new_run_dir, write_table
 from admitlens.sources import csv_files, warehouse
 from admitlens.sources.tables import Tables
 
@@ -218,20 +218,24 @@ def _model_run(spark: SparkSession, data_dir: str) -> modeling.ModelRun:
     return modeling.ModelRun(clean_rows(spark, data_dir), Tables(spark, data_dir).institutions)
 
 
+def _model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_input(clean_rows(spark, data_dir))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.stratified_split(clean_rows(spark, data_dir))
+    return modeling.stratified_split(_model_input(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    split_rows = modeling.stratified_split(clean_rows(spark, data_dir),
-                                           carry=("gpa", "gre_reported"))
+    split_rows = checkpointed(modeling.stratified_split(_model_input(spark, data_dir),
+                                                        carry=("gpa", "gre_reported")))
     stats = modeling.feature_stats(split_rows)
     return modeling.standardize(split_rows, stats).select(
         "record_id", "institution_id", "split", "z_gpa", "z_gre")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    split_rows = modeling.stratified_split(clean_rows(spark, data_dir))
+    split_rows = checkpointed(modeling.stratified_split(_model_input(spark, data_dir)))
     return modeling.balanced_class_weights(split_rows).select(
         "record_id", "institution_id", "status_binary", "weight")
 
