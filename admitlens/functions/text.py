@@ -102,6 +102,18 @@ def round_half_even(c, digits: int) -> Column:
     return F.rint(_col(c) * F.lit(scale)) / F.lit(scale)
 
 
+def fixed_decimals(c, digits: int) -> Column:
+    """``c`` as text with exactly ``digits`` decimals and no grouping.
+
+    The decimals are the double's exact value correctly rounded, ties to
+    even (``format_number`` with a pattern).  ``format_string('%.2f')``
+    rounds half up on the shortest decimal form instead, so 3.395, which is
+    stored just below 3.395, would print as 3.40.
+    """
+    pattern = "0." + "0" * digits if digits > 0 else "0"
+    return F.call_function("format_number", _col(c), F.lit(pattern))
+
+
 def rate_pct(accepted, total) -> Column:
     """``100 * accepted / total`` in doubles, multiplying first; NULL for an empty group."""
     return F.try_divide(F.lit(100.0) * _col(accepted).cast("double"),

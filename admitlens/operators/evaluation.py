@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from admitlens.functions import text
+
 METRICS = [
     "Accuracy", "ROC-AUC", "Precision (Accepted)", "Recall (Accepted)", "F1 (Accepted)",
     "Precision (Rejected)", "Recall (Rejected)", "F1 (Rejected)",
@@ -159,7 +161,7 @@ def classification_metrics(test_scores: DataFrame) -> DataFrame:
         "institution_id", F.col("m.metric_index").cast("int").alias("metric_index"),
         F.col("m.metric").alias("metric"), F.col("m.value").alias("value"))
     return (out.withColumn("value_text", F.when(F.col("value").isNotNull(),
-                                                F.format_string("%.4f", F.col("value"))))
+                                                text.fixed_decimals("value", 4)))
             .orderBy("institution_id", "metric_index"))
 
 

@@ -272,7 +272,7 @@ def coefficient_table(models: DataFrame) -> DataFrame:
 
 def score_scenarios(scenarios: DataFrame, models: DataFrame, priors: DataFrame) -> DataFrame:
     """What-if profiles scored with their institution's model, raw and prior-adjusted."""
-    from admitlens.functions.text import round_half_even
+    from admitlens.functions.text import fixed_decimals
     m = F.broadcast(models.select("institution_id", "mean_gpa", "mean_gre", "scale_gpa",
                                   "scale_gre", "intercept", "coef_gpa", "coef_gre_reported",
                                   "pi_train"))
@@ -287,7 +287,7 @@ def score_scenarios(scenarios: DataFrame, models: DataFrame, priors: DataFrame)
 
     def pct_text(c: str) -> Column:
         return F.when(F.col(c).isNotNull(),
-                      F.concat(F.format_string("%.1f", round_half_even(F.col(c), 1)), F.lit("%")))
+                      F.concat(fixed_decimals(c, 1), F.lit("%")))
 
     return (j.select("scenario_id", "institution_id", "label", "gpa", "gre_reported",
                      "raw_pct", "adjusted_pct", pct_text("raw_pct").alias("raw_text"),

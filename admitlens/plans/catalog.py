@@ -190,7 +190,14 @@ def most_selective_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 # Distributions --------------------------------------------------------------------
 
 def label_with_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distributions.label_with_group_stats(clean_rows(spark, data_dir))
+    """Every clean post labelled with its group's size and mean GPA.
+
+    The narrow clean columns are written first: the group statistics and the
+    listing both read them, and the raw posts are parsed once.
+    """
+    clean = checkpointed(clean_rows(spark, data_dir).select(
+        "record_id", "institution_id", "institution", "gpa", "status_binary"))
+    return distributions.label_with_group_stats(clean)
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

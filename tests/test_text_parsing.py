@@ -60,3 +60,18 @@ def test_strip_handles_no_break_space(spark):
 def test_round_half_even(spark):
     assert _one(spark, 6.25, lambda c: text.round_half_even(c, 1), "double") == 6.2
     assert _one(spark, 100.0 / 32, lambda c: text.round_half_even(c, 2), "double") == 3.12
+
+
+def test_fixed_decimals_round_the_exact_double(spark):
+    from pyspark.sql import functions as F
+
+    from admitlens.functions.text import fixed_decimals
+    # Made-up values near two-, one- and four-decimal ties, plus ordinary ones.
+    vals = [3.395, 3.405, 2.675, 1.005, 0.125, 0.375, 57.05, 0.71235, 0.5, 10.0 / 3, 12345.678,
+            None]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    for digits in (1, 2, 4):
+        got = [r[0] for r in df.select(fixed_decimals("v", digits)).collect()]
+        want = [None if v is None else f"{v:.{digits}f}" for v in vals]
+        assert got == want, digits
+    assert df.select(fixed_decimals(F.lit(7.0), 0)).first()[0] == "7"
