@@ -9,6 +9,7 @@ private folder of its own.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -16,6 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types a
 
 _LOCAL_ROOT: dict[str, str] = {}
 
+# Intermediate tables this process has written and not yet removed.
+_SCRATCH_TABLES: dict[str, SparkSession] = {}
+
 
 def build_session(master: str = "local[*]", app_name: str = "admitlens",
                   shuffle_partitions: int = 8) -> SparkSession:
@@ -72,10 +76,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     so no job opens file footers to infer it.  The folder is new and used only
     here.
     """
+    return scratch_table(df)[0]
+
+
+def scratch_table(df: DataFrame) -> tuple[DataFrame, str]:
+    """``checkpointed`` that also gives the table's folder, for ``remove_scratch_table``."""
     spark = df.sparkSession
     path = f"{ensure_work_root(spark)}/materialized/{uuid.uuid4().hex}"
+    _SCRATCH_TABLES[path] = spark
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch_table(path: str) -> None:
+    """Delete an intermediate table of this process that no later plan reads."""
+    spark = _SCRATCH_TABLES.pop(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@atexit.register
+def remove_scratch_tables() -> None:
+    """Delete the intermediate tables left when the process ends, if its session still runs."""
+    for path, spark in list(_SCRATCH_TABLES.items()):
+        if spark.sparkContext._jsc is not None:
+            remove_scratch_table(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
