@@ -135,6 +135,8 @@ class WordCosts(dict):
 
     def totals(self, texts: list[str | None]) -> np.ndarray:
         """Cost of each text's words under every language; zeros for a text without letters."""
+        if not self.models:
+            return np.empty((len(texts), 0))
         if len(self.table) > REMEMBERED_WORDS:
             self.forget()
         used = [np.fromiter(map(self.__getitem__, words), np.int64, len(words))
