@@ -120,7 +120,7 @@ def candidate_links(tokens: DataFrame, runs: int, threshold: float) -> DataFrame
         paths = paths.unionByName(more)
     a, b = (paths.select(F.col("path").alias("path"), F.col("member").alias(name)) for name in ("member", "other"))
     pairs = a.join(b, "path").where("member < other").select("member", "other").distinct()
-    one, two = (sized_broadcast(tokens.select(F.col("member").alias(m), F.col("tokens").alias(t)))
+    one, two = (tokens.select(F.col("member").alias(m), F.col("tokens").alias(t))
                 for m, t in (("member", "t1"), ("other", "t2")))
     alike = F.size(F.filter(F.zip_with("t1", "t2", lambda x, y: x == y), lambda same: same))
     count = runs * PATH_TOKENS
