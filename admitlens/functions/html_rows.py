@@ -27,7 +27,8 @@ TAG_CLASS = "tw-inline-flex"
 COMMENT_CLASS = "tw-text-gray-500"
 
 # Output schema of ``page_structure``: one 'tbody' marker per page that has a
-# table body (row_idx -1), then one row per direct ``tr`` of that body.
+# table body (row_idx -1), then one row per direct ``tr`` of that body.  A page
+# that cannot be parsed has one 'unreadable' row with the reason as its comment.
 STRUCTURE_SCHEMA = (
     "page_id long, crawl_id long, page int, query string, row_idx int, kind string, "
     "cells array<string>, degree string, program string, tags array<string>, comment string"
@@ -54,24 +55,37 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", [])
         self.stack = [self.root]
+        self.in_text = False
 
     def handle_starttag(self, tag, attrs):
+        self.in_text = False
         node = Node(tag, attrs)
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        self.in_text = False
         self.stack[-1].children.append(Node(tag, attrs))
 
     def handle_endtag(self, tag):
+        self.in_text = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.in_text = False
+
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # A bare "<" reaches the parser as data of its own but belongs to its text.
+        siblings = self.stack[-1].children
+        if self.in_text:
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self.in_text = True
 
 
 def parse(html: str) -> Node:
@@ -81,13 +95,21 @@ def parse(html: str) -> Node:
     return builder.root
 
 
+def _walk(node: Node, skipped: frozenset[str] = frozenset()) -> Iterator[Node | str]:
+    """Everything under ``node`` in document order, however deeply nested, but for skipped elements."""
+    ahead = node.children[::-1]
+    while ahead:
+        child = ahead.pop()
+        if isinstance(child, Node):
+            if child.tag in skipped:
+                continue
+            ahead.extend(reversed(child.children))
+        yield child
+
+
 def strings(node: Node) -> Iterator[str]:
     """Text nodes under ``node`` in document order."""
-    for child in node.children:
-        if isinstance(child, str):
-            yield child
-        elif child.tag not in HIDDEN_TEXT_TAGS:
-            yield from strings(child)
+    return (child for child in _walk(node, HIDDEN_TEXT_TAGS) if isinstance(child, str))
 
 
 def text_of(node: Node) -> str:
@@ -96,10 +118,7 @@ def text_of(node: Node) -> str:
 
 
 def descendants(node: Node) -> Iterator[Node]:
-    for child in node.children:
-        if isinstance(child, Node):
-            yield child
-            yield from descendants(child)
+    return (child for child in _walk(node) if isinstance(child, Node))
 
 
 def find_all(node: Node, tag: str, class_token: str | None = None) -> list[Node]:
@@ -153,14 +172,15 @@ def page_structure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 pdf["page_id"], pdf["crawl_id"], pdf["page"], pdf["query"], pdf["html"]):
             if not isinstance(html, str):
                 continue
+            base = {"page_id": page_id, "crawl_id": crawl_id, "page": page, "query": query}
             try:
                 has_tbody, rows = table_rows(html)
-            except Exception:
-                # A page the parser cannot read counts as a page without a table.
+            except (AssertionError, ValueError) as error:
+                out.append({**base, "row_idx": -1, "kind": "unreadable", "cells": None, "degree": None,
+                            "program": None, "tags": None, "comment": repr(error)})
                 continue
             if not has_tbody:
                 continue
-            base = {"page_id": page_id, "crawl_id": crawl_id, "page": page, "query": query}
             out.append({**base, "row_idx": -1, "kind": "tbody", "cells": None, "degree": None,
                         "program": None, "tags": None, "comment": None})
             out.extend({**base, **r} for r in rows)

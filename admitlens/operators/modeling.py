@@ -184,9 +184,9 @@ def fit_newton(collapsed: DataFrame, l2: float = 1.0, max_steps: int = MAX_NEWTO
         stepped = checkpointed(newton_step(collapsed, params, l2))
         params = stepped.select("institution_id", "b", "w1", "w2")
         worst = stepped.agg(F.max("step")).head()[0]
-        if worst is None or not worst > tol:
-            break
-    return params
+        if worst is None or worst <= tol:
+            return params
+    raise ArithmeticError(f"the fit still moves by {worst} after {max_steps} steps")
 
 
 def fit_group_logistic(standardized: DataFrame, split_rows: DataFrame, stats: DataFrame,

@@ -8,9 +8,12 @@ Reading discovers ``source_file`` from the folder names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from admitlens.schemas import CSV_HEADER, POST_FIELDS
+from admitlens.session import checkpointed
 
 # Cell texts that the export's readers treat as missing values.
 NA_TOKENS = [
@@ -35,12 +38,17 @@ def _text_schema(with_record_id: bool) -> T.StructType:
 
 
 def read_submissions_csv(spark: SparkSession, root: str, with_record_id: bool = True) -> DataFrame:
-    """Raw posts from exported CSV files under ``root``, missing-value tokens read as NULL.
+    """Raw posts from the CSV files under ``root``, missing-value tokens read as NULL.
+
+    ``source_file`` is that of the folders ``write_submissions_csv`` makes, or
+    else the name of the file itself.
 
     The schema is declared (all text, by position), never inferred; quoted
     fields may hold commas, doubled quotes and line breaks.
     """
     df = spark.read.schema(_text_schema(with_record_id)).options(**_CSV_OPTIONS).csv(root)
+    if "source_file" not in df.columns:
+        df = df.withColumn("source_file", F.col("_metadata.file_name"))
     missing = F.array(*[F.lit(t) for t in NA_TOKENS])
     cols = []
     if with_record_id:
@@ -57,51 +65,33 @@ def write_submissions_csv(posts: DataFrame, root: str, with_record_id: bool = Fa
     Only the searches present in ``posts`` are replaced under ``root``; the
     files of other searches stay.  Searches with no post get no file.
     """
-    spark = posts.sparkSession
     names = (["record_id"] if with_record_id else []) + POST_FIELDS
     header = (["record_id"] if with_record_id else []) + CSV_HEADER
-    out = posts.select(*[F.col(n).cast("string").alias(h) for n, h in zip(names, header)],
-                       "source_file")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (out.write.mode("overwrite").partitionBy("source_file")
-         .options(**_CSV_OPTIONS).option("quoteAll", "false").csv(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = spark.read.schema(_text_schema(with_record_id)).options(**_CSV_OPTIONS).csv(root)
-    touched = posts.select("source_file").distinct()
-    return (written.join(touched, "source_file", "left_semi")
-            .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_written"))
+    out = checkpointed(posts.select(*[F.col(n).cast("string").alias(h) for n, h in zip(names, header)],
+                                    "source_file"))
+    (out.write.mode("overwrite").partitionBy("source_file").option("partitionOverwriteMode", "dynamic")
+     .options(**_CSV_OPTIONS).option("quoteAll", "false").csv(root))
+    return (out.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_written"))
             .orderBy("source_file"))
 
 
-def read_published_csv(spark: SparkSession, yearly_path: str | None = None,
+YEARLY_COLUMNS = ["program", "period", "applied", "admitted", "enrolled"]
+PROGRAM_COLUMNS = ["program", "period", "applied", "admitted", "rate_text", "source_link"]
+
+
+def read_published_csv(spark: SparkSession, institution_id: int, yearly_path: str | None = None,
                        program_path: str | None = None) -> DataFrame:
-    """Published counts files of both layouts as one text table in the stored layout.
+    """One institution's published counts files as text in the stored layout.
 
-    Layout A files have ``Program,Year,Applied,Admitted,Enrolled``; layout B
-    files have ``Program,Term,Applied,Admitted,Admission Rate (%),Source Link``
-    with quoted HTML links.  An ``institution_id`` column must be present or
-    added by the caller.
+    Yearly files (layout A) have ``Program,Year,Applied,Admitted,Enrolled``;
+    program files (layout B) have ``Program,Term,Applied,Admitted,Admission
+    Rate (%),Source Link`` with quoted HTML links.
     """
-    opts = dict(_CSV_OPTIONS)
-    frames = []
-    if yearly_path:
-        a = T.StructType([T.StructField(n, T.StringType()) for n in
-                          ["institution_id", "program", "period", "applied", "admitted",
-                           "enrolled"]])
-        frames.append(spark.read.schema(a).options(**opts).csv(yearly_path)
-                      .withColumn("layout", F.lit("A")))
-    if program_path:
-        b = T.StructType([T.StructField(n, T.StringType()) for n in
-                          ["institution_id", "program", "period", "applied", "admitted",
-                           "rate_text", "source_link"]])
-        frames.append(spark.read.schema(b).options(**opts).csv(program_path)
-                      .withColumn("layout", F.lit("B")))
-    if not frames:
+    given = [(path, layout, columns) for path, layout, columns in
+             [(yearly_path, "A", YEARLY_COLUMNS), (program_path, "B", PROGRAM_COLUMNS)] if path]
+    if not given:
         raise ValueError("give at least one published counts path")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out.withColumn("institution_id", F.col("institution_id").cast("bigint"))
+    frames = [spark.read.schema(", ".join(f"{c} string" for c in columns)).options(**_CSV_OPTIONS).csv(path)
+              .select(F.lit(institution_id).cast("bigint").alias("institution_id"),
+                      F.lit(layout).alias("layout"), *columns) for path, layout, columns in given]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

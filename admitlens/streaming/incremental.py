@@ -3,14 +3,14 @@
 Exactly-once without a transactional sink: every micro-batch writes its
 output under ``batch_id=<id>``; a batch replayed after a failure has the same
 id and overwrites its own partial output, and the checkpoint records which
-files the source has consumed.  Counts are native streaming aggregations
-over the clean table read back as a stream, so their running state lives in
-Spark's state store and survives restarts through the checkpoint.
+files the source has consumed.  Counts follow the clean table as a stream, but
+are kept per clean batch and taken from all of that batch's rows, so a clean
+batch that is written again replaces its counts instead of adding to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from admitlens.functions.dates import week_start
@@ -43,6 +43,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, aliases: DataFrame,
             rejected = cleaning.validate_raw_submissions(batch, aliases)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
         finally:
+            cleaning.school_matches(batch, aliases).unpersist()
             batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, once)
@@ -53,77 +54,54 @@ def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/clean").select(*CLEAN_COLUMNS)
 
 
-def _clean_as_stream(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = spark.read.parquet(f"{out_dir}/clean").drop("batch_id").schema
-    return spark.readStream.schema(schema).parquet(f"{out_dir}/clean")
+def _start_counts(spark: SparkSession, clean_dir: str, out_dir: str, checkpoint: str,
+                  keys: list[Column | str], posts: str, once: bool) -> StreamingQuery:
+    """Keep posts and acceptances by ``keys`` under ``out_dir``, one partition per clean batch."""
+    stream = (spark.readStream.schema(spark.read.parquet(f"{clean_dir}/clean").schema)
+              .parquet(f"{clean_dir}/clean"))
 
+    def handle(arrived: DataFrame, _: int) -> None:
+        batches = arrived.select("batch_id").distinct()
+        rows = spark.read.parquet(f"{clean_dir}/clean").join(F.broadcast(batches), "batch_id", "left_semi")
+        (rows.groupBy("batch_id", *keys)
+         .agg(F.count(F.lit(1)).alias(posts), F.sum("status_binary").cast("bigint").alias("accepted"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(out_dir))
 
-def start_rate_stream(spark: SparkSession, clean_dir: str, out_dir: str, checkpoint: str,
-                      once: bool = True) -> StreamingQuery:
-    """Running acceptance counts per institution; the rate table is rewritten after each batch."""
-    counts = (_clean_as_stream(spark, clean_dir)
-              .groupBy("institution_id", "institution")
-              .agg(F.count(F.lit(1)).alias("total_applications"),
-                   F.sum("status_binary").cast("bigint").alias("accepted")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("acceptance_rate_pct",
-                         F.try_divide(F.lit(100.0) * F.col("accepted"),
-                                      F.col("total_applications").cast("double"))
-                         ).write.mode("overwrite").parquet(f"{out_dir}/rates/batch_id={batch_id}")
+    return _start(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(handle),
-                  checkpoint, once)
 
+def _totals(counts: DataFrame, keys: list[str], posts: str, rate: str) -> DataFrame:
+    """Counts of all batches together, with the acceptance rate in percent."""
+    return (counts.groupBy(*keys).agg(F.sum(posts).alias(posts), F.sum("accepted").alias("accepted"))
+            .withColumn(rate, F.try_divide(F.lit(100.0) * F.col("accepted"), F.col(posts).cast("double"))))
 
-def latest_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rate table written by the most recent batch of a rate stream."""
-    rates = spark.read.parquet(f"{out_dir}/rates")
-    last = rates.agg(F.max("batch_id")).scalar()
-    return (rates.where(F.col("batch_id") == last)
-            .select("institution_id", "institution", "total_applications", "accepted",
-                    "acceptance_rate_pct").orderBy(F.desc("acceptance_rate_pct"),
-                                                   "institution_id"))
 
+def start_rate_stream(spark: SparkSession, clean_dir: str, out_dir: str, checkpoint: str,
+                      once: bool = True) -> StreamingQuery:
+    """Running acceptance counts per institution."""
+    return _start_counts(spark, clean_dir, f"{out_dir}/rates", checkpoint,
+                         ["institution_id", "institution"], "total_applications", once)
 
-def start_weekly_stream(spark: SparkSession, clean_dir: str, out_dir: str, checkpoint: str,
-                        late_days: int | None = None, once: bool = True) -> StreamingQuery:
-    """Posts and acceptances per institution and week of saving, late rows included.
 
-    With ``late_days`` unset every row counts however late it arrives (state
-    holds one row per institution and week).  With ``late_days`` set, a
-    watermark that many days behind the newest post bounds the state; rows
-    up to that late still update their week.
-    """
-    rows = _clean_as_stream(spark, clean_dir).withColumn("week_start", week_start("scraped_at"))
-    if late_days is not None:
-        rows = rows.withWatermark("scraped_at", f"{late_days} days")
-        keys = ["institution_id", F.window("scraped_at", "7 days", "7 days", "4 days")]
-    else:
-        keys = ["institution_id", "week_start"]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("posts"),
-                                     F.sum("status_binary").cast("bigint").alias("accepted"))
-    if late_days is not None:
-        counts = counts.withColumn("week_start", F.col("window.start")).drop("window")
-    mode = "update" if late_days is not None else "complete"
+def latest_rates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Acceptance rate per institution over all posts counted so far."""
+    return _totals(spark.read.parquet(f"{out_dir}/rates"), ["institution_id", "institution"],
+                   "total_applications", "acceptance_rate_pct").orderBy(
+        F.desc("acceptance_rate_pct"), "institution_id")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/weekly/batch_id={batch_id}")
 
-    return _start(counts.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, once)
+def start_weekly_stream(spark: SparkSession, clean_dir: str, out_dir: str, checkpoint: str,
+                        once: bool = True) -> StreamingQuery:
+    """Posts and acceptances per institution and week of saving, however late a post arrives."""
+    return _start_counts(spark, clean_dir, f"{out_dir}/weekly", checkpoint,
+                         ["institution_id", week_start("scraped_at").alias("week_start")], "posts", once)
 
 
 def latest_weekly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each (institution, week)'s most recent counts across the weekly stream's batches."""
-    w = spark.read.parquet(f"{out_dir}/weekly")
-    newest = (w.groupBy("institution_id", "week_start")
-              .agg(F.max_by(F.struct("posts", "accepted"), F.col("batch_id")).alias("v")))
-    return (newest.select("institution_id", "week_start",
-                          F.col("v.posts").cast("bigint").alias("posts"),
-                          F.col("v.accepted").cast("bigint").alias("accepted"))
-            .withColumn("acceptance_rate_pct",
-                        F.try_divide(F.lit(100.0) * F.col("accepted"), F.col("posts").cast("double")))
-            .orderBy("institution_id", "week_start"))
+    """Counts per institution and week over all posts counted so far."""
+    return _totals(spark.read.parquet(f"{out_dir}/weekly"), ["institution_id", "week_start"],
+                   "posts", "acceptance_rate_pct").orderBy("institution_id", "week_start")
 
 
 def start_page_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

@@ -111,3 +111,11 @@ def test_stored_pages_laws(spark, request, folder):
     for r in summary:
         assert r.kept_posts <= r.valid_posts <= r.primary_rows
         assert r.failed_fetches <= r.fetches
+
+
+def test_deeply_nested_pages_and_bare_angle_brackets():
+    """Markup made up for the test: unclosed tags and a "<" that opens none."""
+    cells = "<td>A < B Univ</td><td>R & D < 3<span class='tw-text-gray-500'>PhD</span></td><td>May 1</td><td>Accepted</td>"
+    found, rows = table_rows("<p>" * 5000 + f"<table><tbody><tr>{cells}</tr></tbody></table>")
+    assert found and rows[0]["cells"][0] == "A < B Univ"
+    assert (rows[0]["program"], rows[0]["degree"]) == ("R & D < 3", "phd")

@@ -6,6 +6,8 @@ import datetime
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from admitlens.plans import catalog
@@ -101,3 +103,62 @@ def test_sized_broadcast_respects_row_and_byte_budgets(spark):
     assert not hinted(sized_broadcast(df, max_rows=19))
     assert not hinted(sized_broadcast(df, max_bytes=100_000))
     assert hinted(sized_broadcast(df.where("id < 10"), max_bytes=100_000))
+
+
+def test_plain_csv_files_take_their_name_as_source(spark, tmp_path):
+    header = "School,Program,Date Added,Decision,Season,Status,GPA,GRE,Comment"
+    (tmp_path / "northvale.csv").write_text(f'{header}\nNorthvale,"Law, JD",May 1,Accepted,F20,American,3.8,,"a ""b"""\n')
+    row = csv_files.read_submissions_csv(spark, str(tmp_path), with_record_id=False).head()
+    assert (row.source_file, row.school, row.program, row.gre) == ("northvale.csv", "Northvale", "Law, JD", None)
+
+
+def test_published_csv_files_of_both_layouts(spark, tmp_path):
+    """Counts and links are made up for the test."""
+    (tmp_path / "yearly.csv").write_text("Program,Year,Applied,Admitted,Enrolled\nMasters,2020-21,\"1,000\",300,200\n")
+    (tmp_path / "program.csv").write_text(
+        'Program,Term,Applied,Admitted,Admission Rate (%),Source Link\nData,Recent Cycle,50,10,20%,"<a href=""x"">y</a>"\n')
+    read = csv_files.read_published_csv(spark, 7, str(tmp_path / "yearly.csv"), str(tmp_path / "program.csv"))
+    got = {r.layout: r for r in read.collect()}
+    assert (got["A"].institution_id, got["A"].applied, got["A"].enrolled, got["A"].rate_text) == (7, "1,000", "200", None)
+    assert (got["B"].program, got["B"].period, got["B"].source_link) == ("Data", "Recent Cycle", '<a href="x">y</a>')
+
+
+def test_merge_applies_corrections_and_deletions(spark, small_dir):
+    t = Tables(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="merge-")
+    raw = t.raw_submissions
+    first = warehouse.merge_batch(spark, None, raw, t.school_aliases, t.institutions, f"{out}/v1")
+    before = {r.record_id: r for r in spark.read.parquet(first).collect()}
+    changed, gone = sorted(before)[:2]
+    batch = (raw.where(F.col("record_id").isin(changed, gone))
+             .withColumn("gpa", F.when(F.col("record_id") == changed, "2.5").otherwise("n/a")))
+    second = warehouse.merge_batch(spark, first, batch, t.school_aliases, t.institutions, f"{out}/v2")
+    after = {r.record_id: r for r in spark.read.parquet(second).collect()}
+    assert before.keys() - after.keys() == {gone}
+    assert [i for i in after if after[i] != before[i]] == [changed] and after[changed].gpa == 2.5
+    with pytest.raises(AnalysisException):
+        warehouse.merge_batch(spark, second, raw, t.school_aliases, t.institutions, second)
+    assert {r.record_id: r for r in spark.read.parquet(second).collect()} == after
+
+
+def test_counts_stay_when_a_clean_batch_is_written_again(spark, small_dir):
+    t = Tables(spark, small_dir)
+    run = tempfile.mkdtemp(prefix="replay-")
+    t.raw_submissions.write.parquet(f"{run}/source")
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    incremental.start_clean_stream(spark, f"{run}/source", t.school_aliases, t.institutions,
+                                   f"{run}/out", f"{run}/clean").awaitTermination()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    def totals():
+        for start, name in ((incremental.start_rate_stream, "r"), (incremental.start_weekly_stream, "w")):
+            start(spark, f"{run}/out", f"{run}/counts", f"{run}/{name}").awaitTermination()
+        return (incremental.latest_rates(spark, f"{run}/counts").collect(),
+                incremental.latest_weekly(spark, f"{run}/counts").collect())
+
+    before = totals()
+    batch = f"{run}/out/clean/batch_id=0"
+    spark.createDataFrame(spark.read.parquet(batch).collect(), spark.read.parquet(batch).schema).write.mode(
+        "overwrite").parquet(batch)
+    assert totals() == before
+    assert sum(r.total_applications for r in before[0]) == catalog.clean_rows(spark, small_dir).count()
