@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from admitlens.llm.text_columns import other_line, words
+from admitlens.llm.text_columns import let, other_line, words
 from admitlens.session import checkpointed, sized_broadcast
 
 # Tokens after the token count that lead to a leaf.
@@ -36,13 +36,11 @@ def tree_leaf(tokens: Column) -> Column:
     return F.xxhash64(F.size(tokens), leading)
 
 
-def numbered_lines(text: Column, with_tokens: bool) -> Column:
-    """The lines of ``LEAST_TOKENS`` tokens or more as (line, leaf), with their tokens if asked for."""
+def numbered_lines(text: Column) -> Column:
+    """The lines of ``LEAST_TOKENS`` tokens or more as (line, leaf)."""
     lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("line"), words(x).alias("tokens")))
     long = F.filter(lines, lambda x: F.size(x["tokens"]) >= LEAST_TOKENS)
-    tokens = [lambda x: x["tokens"].alias("tokens")] if with_tokens else []
-    return F.transform(long, lambda x: F.struct(
-        x["line"].alias("line"), tree_leaf(x["tokens"]).alias("leaf"), *[t(x) for t in tokens]))
+    return F.transform(long, lambda x: F.struct(x["line"].alias("line"), tree_leaf(x["tokens"]).alias("leaf")))
 
 
 def recurring_leaves(lines: DataFrame) -> DataFrame:
@@ -75,8 +73,9 @@ class LineTemplates:
     def __init__(self, docs: DataFrame, text_col: str = "text"):
         self.docs, self.text_col = docs, text_col
         self.text = F.col(f"`{text_col}`")
-        leaves = recurring_leaves(self._lines(with_tokens=False))
-        lines = checkpointed(self._lines(with_tokens=True).join(sized_broadcast(leaves), "leaf"))
+        lines = checkpointed(self._lines())
+        leaves = recurring_leaves(lines.drop("line"))
+        lines = self._with_tokens(lines.join(sized_broadcast(leaves), "leaf"))
         same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda equal: equal))
         followers = checkpointed(
             lines.join(sized_broadcast(checkpointed(leaf_templates(lines))), "leaf")
@@ -86,12 +85,22 @@ class LineTemplates:
             followers.join(sized_broadcast(templates), "leaf")
             .groupBy("text_id").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
-    def _lines(self, with_tokens: bool) -> DataFrame:
-        lines = (self.docs.select(F.md5(self.text).alias("text_id"),
-                                  numbered_lines(self.text, with_tokens).alias("lines"))
-                 .select("text_id", F.array_distinct("lines.leaf").alias("leaves"), F.explode("lines").alias("of"))
-                 .select("text_id", "of.*", other_line(F.col("leaves"), F.col("of.leaf")).alias("beside")))
-        return lines if with_tokens else lines.drop("line")
+    def _lines(self) -> DataFrame:
+        """``text_id``, ``line``, ``leaf`` and ``beside`` of every line that could follow a template."""
+        return (self.docs.select(F.md5(self.text).alias("text_id"), numbered_lines(self.text).alias("lines"))
+                .select("text_id", F.array_distinct("lines.leaf").alias("leaves"), F.explode("lines").alias("of"))
+                .select("text_id", "of.*", other_line(F.col("leaves"), F.col("of.leaf")).alias("beside")))
+
+    def _with_tokens(self, lines: DataFrame) -> DataFrame:
+        """The given lines with their ``tokens``, read again from the texts that have them."""
+        wanted = checkpointed(lines.groupBy("text_id").agg(
+            F.collect_set(F.struct("line", "leaf", "beside")).alias("wanted")))
+        tokens = let(F.split("text", "\n"), lambda all_lines: F.transform("wanted", lambda w: F.struct(
+            w["line"].alias("line"), w["leaf"].alias("leaf"), w["beside"].alias("beside"),
+            words(F.get(all_lines, w["line"])).alias("tokens"))))
+        return checkpointed(
+            self.docs.select(F.md5(self.text).alias("text_id"), self.text.alias("text"))
+            .join(sized_broadcast(wanted), "text_id").select("text_id", F.inline(tokens)))
 
     def cleaned(self) -> DataFrame:
         """All documents and columns, the text without its template lines.
