@@ -176,14 +176,20 @@ def clean_submissions(raw: DataFrame, aliases: DataFrame, institutions: DataFram
     return clean_tagged(tag_posts(raw, aliases), institutions).select(*CLEAN_COLUMNS)
 
 
-def validate_raw_submissions(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Posts the cleaning step drops, each with the first reason it fails."""
-    tagged = tag_posts(raw, aliases)
-    reason = (F.when(F.col("blank_school"), F.lit("no school"))
-              .when(F.col("institution_id").isNull(), F.lit("unknown school"))
-              .when(F.col("status_binary").isNull(), F.lit("no outcome"))
-              .when(F.col("gpa_value").isNull(), F.lit("no gpa")))
-    return (tagged.withColumn("reason", reason)
+# Why a post is dropped, in the order the reasons are tried.
+DROP_REASONS = ["no school", "unknown school", "no outcome", "no gpa"]
+
+
+def drop_reason() -> Column:
+    """The first reason why a tagged post does not clean, NULL for one that does."""
+    fails = [F.col("blank_school"), F.col("institution_id").isNull(), F.col("status_binary").isNull(),
+             F.col("gpa_value").isNull()]
+    return F.coalesce(*[F.when(fail, F.lit(reason)) for fail, reason in zip(fails, DROP_REASONS)])
+
+
+def dropped_posts(tagged: DataFrame) -> DataFrame:
+    """Tagged posts that the cleaning step drops, each with the first reason it fails."""
+    return (tagged.withColumn("reason", drop_reason())
             .where(F.col("reason").isNotNull())
             .select("record_id", "source_file", "reason", "school",
                     "decision_detail", "gpa"))

@@ -25,12 +25,13 @@ METRICS = [
 SCORE_BUCKETS = 4096
 
 
-def _score_counts(test_scores: DataFrame) -> DataFrame:
+def _score_counts(test_scores: DataFrame, rows: str | None = None) -> DataFrame:
+    times = F.col(rows) if rows else F.lit(1)
     bucket = F.least(F.floor(F.col("probability") * SCORE_BUCKETS),
                      F.lit(SCORE_BUCKETS - 1)).cast("int")
     return (test_scores.groupBy("institution_id", "probability")
-            .agg(F.sum("status_binary").cast("bigint").alias("pos"),
-                 F.sum(F.lit(1) - F.col("status_binary")).cast("bigint").alias("neg"))
+            .agg(F.sum(times * F.col("status_binary")).cast("bigint").alias("pos"),
+                 F.sum(times * (F.lit(1) - F.col("status_binary"))).cast("bigint").alias("neg"))
             .withColumn("_bucket", bucket))
 
 
@@ -45,9 +46,12 @@ def _before(total: str, descending: bool) -> Column:
     return F.coalesce(F.sum(total).over(w), F.lit(0))
 
 
-def roc_auc(test_scores: DataFrame) -> DataFrame:
-    """Share of (positive, negative) pairs ranked correctly, ties counting one half."""
-    counts = _score_counts(test_scores)
+def roc_auc(test_scores: DataFrame, rows: str | None = None) -> DataFrame:
+    """Share of (positive, negative) pairs ranked correctly, ties counting one half.
+
+    ``rows`` may name a column that says how many posts a row stands for.
+    """
+    counts = _score_counts(test_scores, rows)
     offsets = (counts.groupBy(*_KEYS).agg(F.sum("neg").alias("_bneg"))
                .select(*_KEYS, _before("_bneg", descending=False).alias("_neg_off")))
     below = Window.partitionBy(*_KEYS).orderBy("probability").rowsBetween(

@@ -63,9 +63,8 @@ def split_quotas(clean: DataFrame) -> DataFrame:
                     "train_c", "test_c")
 
 
-def stratified_split(clean: DataFrame, seed: int = SPLIT_SEED,
-                     carry: tuple[str, ...] = ()) -> DataFrame:
-    """Seeded 80/20 split per institution with exact per-class sizes.
+def class_places(clean: DataFrame, seed: int = SPLIT_SEED, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``place`` (from 1) of each row in the seeded hash order of its institution and class.
 
     Rows are ranked within (institution, class, hash prefix) and offset by
     the sizes of the earlier prefixes, which equals the rank within the
@@ -82,10 +81,17 @@ def stratified_split(clean: DataFrame, seed: int = SPLIT_SEED,
                .select(*keys, "_bucket", "_offset"))
     ranked = keyed.withColumn("_rn", F.row_number().over(
         Window.partitionBy(*keys, "_bucket").orderBy("_h", "record_id")))
+    return ranked.join(offsets, [*keys, "_bucket"]).select(
+        "record_id", *keys, (F.col("_offset") + F.col("_rn")).alias("place"), *carry)
+
+
+def stratified_split(clean: DataFrame, seed: int = SPLIT_SEED,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
+    """Seeded 80/20 split per institution with exact per-class sizes: the first places are the test rows."""
+    keys = ["institution_id", "status_binary"]
     quotas = F.broadcast(split_quotas(clean).select(*keys, "test_c"))
-    out = (ranked.join(offsets, [*keys, "_bucket"]).join(quotas, keys)
-           .withColumn("split", F.when(F.col("_offset") + F.col("_rn") <= F.col("test_c"),
-                                       F.lit("test")).otherwise(F.lit("train"))))
+    out = (class_places(clean, seed, carry).join(quotas, keys)
+           .withColumn("split", F.when(F.col("place") <= F.col("test_c"), F.lit("test")).otherwise(F.lit("train"))))
     return out.select("record_id", *keys, "split", *carry)
 
 

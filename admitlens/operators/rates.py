@@ -8,7 +8,7 @@ aggregated result, except in the listings whose purpose is an ordered list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from admitlens.functions import text
 from admitlens.functions.dates import week_start
@@ -130,6 +130,28 @@ def rate_by_year_and_score_bin(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) ->
             .orderBy("institution_id", "year", "bin_index"))
 
 
+def gre_effect_adjusted(clean: DataFrame) -> DataFrame:
+    """Odds ratio of acceptance with a GRE score against without, crude and by like with like.
+
+    The adjusted ratio (Mantel-Haenszel) compares posts within strata of one
+    application year and GPA bin.  A ratio with denominator 0 is NULL.
+    """
+    accepted, with_gre = F.col("status_binary") == 1, F.col("gre_reported") == 1
+    strata = (with_year(clean).groupBy("institution_id", "year", score_bin_index("gpa").alias("bin_index"))
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.count_if(accepted & with_gre).alias("a"), F.count_if(~accepted & with_gre).alias("b"),
+                   F.count_if(accepted & ~with_gre).alias("c"), F.count_if(~accepted & ~with_gre).alias("d")))
+
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("double"))
+
+    a, b, c, d, n = (F.col(x).cast("double") for x in ("a", "b", "c", "d", "n"))
+    return (strata.groupBy("institution_id")
+            .agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("strata"),
+                 F.try_divide(total(a) * total(d), total(b) * total(c)).alias("crude_odds_ratio"),
+                 F.try_divide(total(a * d / n), total(b * c / n)).alias("adjusted_odds_ratio")))
+
+
 def weekly_counts(clean_with_time: DataFrame) -> DataFrame:
     """Posts and acceptances per institution and UTC week (from Monday) of ``scraped_at``."""
     return (grouped_rate(clean_with_time.withColumn("week_start", week_start("scraped_at")),

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from admitlens.operators import (cleaning, distributions, evaluation, extraction, modeling, published,
-                                 rates, reshape)
-from admitlens.plans import reports
+from admitlens.operators import (archive, cleaning, cross_validation, decisions, distributions, evaluation,
+                                 extraction, modeling, published, rates, reshape)
+from admitlens.plans import figures, reports
 from admitlens.session import checkpointed, new_run_dir, write_table
 from admitlens.sources import csv_files, warehouse
 from admitlens.sources.tables import Tables
@@ -62,12 +62,28 @@ def clean_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean table and, beside it, the quarantined posts with their reason."""
+    """Write the clean table and, beside it, the quarantined posts with their reason.
+
+    The posts are parsed once; both tables are split from the written result.
+    """
     t = Tables(spark, data_dir)
     run = new_run_dir(spark, "validate")
-    clean_rows(spark, data_dir).write.parquet(f"{run}/clean_submissions")
-    return write_table(cleaning.validate_raw_submissions(t.raw_submissions, t.school_aliases),
-                       f"{run}/rejected_submissions")
+    tagged = checkpointed(cleaning.tag_posts(t.raw_submissions.drop("scraped_at", "status", "comment"),
+                                             t.school_aliases))
+    cleaning.clean_tagged(tagged, t.institutions).write.parquet(f"{run}/clean_submissions")
+    return write_table(cleaning.dropped_posts(tagged), f"{run}/rejected_submissions")
+
+
+def decision_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, median and last decision date per program, application year and outcome."""
+    t = Tables(spark, data_dir)
+    return decisions.decision_timing(cleaning.tag_posts(t.raw_submissions, t.school_aliases))
+
+
+def decision_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and mean GPA per institution and kind of decision, those that do not clean included."""
+    t = Tables(spark, data_dir)
+    return decisions.decision_type_profile(cleaning.tag_posts(t.raw_submissions, t.school_aliases))
 
 
 def dedupe_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +124,11 @@ def rate_by_year_and_score_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.rate_by_year_and_score_bin(clean_rows(spark, data_dir))
 
 
+def gre_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds of acceptance with a GRE score against without, crude and within like posts."""
+    return rates.gre_effect_adjusted(clean_rows(spark, data_dir))
+
+
 def joined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.joined_view(clean_rows(spark, data_dir))
 
@@ -294,8 +315,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_metrics(_model_run(spark, data_dir).test_scores())
 
 
+def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and accuracy of every institution's model on each of five folds."""
+    return cross_validation.cross_validate(_model_input(spark, data_dir))
+
+
 def calibration_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_rows(spark, data_dir)
+    clean = checkpointed(clean_rows(spark, data_dir).select("institution", *modeling.MODEL_COLUMNS))
     run = modeling.ModelRun(clean, Tables(spark, data_dir).institutions)
     adjusted = modeling.prior_shift_adjust(run.scored(), _priors(spark, data_dir))
     return evaluation.calibration_by_entity(adjusted, rates.rate_by_entity(clean),
@@ -347,6 +373,14 @@ def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.crawl_summary(pages, extraction.Extraction(pages))
 
 
+def post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the posts on the stored pages into the saved posts and write the archive."""
+    t = Tables(spark, data_dir)
+    run = _extraction(spark, data_dir)
+    crawled = run.posts.join(run.facts.select("crawl_id", "page", "fetched_at"), ["crawl_id", "page"])
+    return write_table(archive.merge_posts(t.raw_submissions, crawled), f"{new_run_dir(spark, 'archive')}/posts")
+
+
 # Files and the star schema ----------------------------------------------------------
 
 def write_submissions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,3 +426,8 @@ def fit_and_report_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def admissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate table, comparison and model summary of the study, written as one report."""
     return reports.admissions_report(spark, data_dir, new_run_dir(spark, "report"))
+
+
+def figure_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers behind every figure of the study, written as one long table."""
+    return figures.figure_data(spark, data_dir, new_run_dir(spark, "figures"))

@@ -40,7 +40,7 @@ def start_clean_stream(spark: SparkSession, source_dir: str, aliases: DataFrame,
             tagged = cleaning.tag_posts(batch, aliases)
             clean = cleaning.clean_tagged(tagged, institutions, extra=("scraped_at",))
             clean.write.mode("overwrite").parquet(f"{out_dir}/clean/batch_id={batch_id}")
-            rejected = cleaning.validate_raw_submissions(batch, aliases)
+            rejected = cleaning.dropped_posts(tagged)
             rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
         finally:
             cleaning.school_matches(batch, aliases).unpersist()
