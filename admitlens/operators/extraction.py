@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 
 from admitlens.functions import html_rows, text
 from admitlens.functions.html_rows import STRUCTURE_SCHEMA, page_structure
-from admitlens.session import checkpointed
+from admitlens.session import checkpointed, sized_broadcast
 
 # Ship the parser to Python workers by value, so executors need no installed package.
 cloudpickle.register_pickle_by_value(html_rows)
@@ -42,25 +42,35 @@ FETCH_COLUMNS = ["crawl_id", "page", "page_id", "query", "fetched_at", "status_c
                  "fetches"]
 
 
+def _ranked_fetches(meta: DataFrame) -> DataFrame:
+    """``newest`` (latest fetched_at, then larger page_id) and ``fetches`` of each crawl page's fetches."""
+    part = Window.partitionBy("crawl_id", "page")
+    order = part.orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return (meta.withColumn("newest", F.row_number().over(order) == 1)
+            .withColumn("fetches", F.count(F.lit(1)).over(part)))
+
+
 def latest_page_fetch(pages: DataFrame) -> DataFrame:
     """The fetch that counts for each (crawl_id, page): latest fetched_at, then larger page_id.
 
-    Columns of ``pages`` beyond the stored ones are carried along; without
-    ``html`` the shuffle moves only page metadata.
+    Only metadata is shuffled.  Pages fetched more than once are few; they are
+    told apart by a small table joined to the pages where their HTML lies.
     """
-    part = Window.partitionBy("crawl_id", "page")
-    order = part.orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    out = (pages.withColumn("_rn", F.row_number().over(order))
-           .withColumn("fetches", F.count(F.lit(1)).over(part))
-           .where(F.col("_rn") == 1).drop("_rn"))
-    first = [c for c in FETCH_COLUMNS if c in out.columns]
-    return out.select(*first, *[c for c in out.columns if c not in first])
+    ranked = _ranked_fetches(pages.select("crawl_id", "page", "page_id", "fetched_at"))
+    refetched = checkpointed(ranked.where("fetches > 1").select("page_id", "newest", "fetches"))
+    return (pages.join(sized_broadcast(refetched), "page_id", "left")
+            .where(F.coalesce("newest", F.lit(True)))
+            .withColumn("fetches", F.coalesce("fetches", F.lit(1)).cast("bigint")).select(*FETCH_COLUMNS))
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
     """Chosen fetches as metadata only: status, whether the body is missing, fetch count."""
-    meta = pages.withColumn("no_html", F.col("html").isNull()).drop("html")
-    return latest_page_fetch(meta)
+    return newest_facts(pages.withColumn("no_html", F.col("html").isNull()).drop("html"))
+
+
+def newest_facts(meta: DataFrame) -> DataFrame:
+    """The rows of the fetches that count, from metadata without HTML."""
+    return _ranked_fetches(meta).where("newest").drop("newest")
 
 
 def page_structure_rows(chosen: DataFrame) -> DataFrame:

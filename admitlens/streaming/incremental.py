@@ -10,12 +10,14 @@ batch that is written again replaces its counts instead of adding to them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from admitlens.functions.dates import week_start
 from admitlens.operators import cleaning, extraction
 from admitlens.schemas import CLEAN_COLUMNS, RAW_SUBMISSIONS, RESULT_PAGES
+from admitlens.session import checkpointed, sized_broadcast
+
 
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -105,51 +107,52 @@ def latest_weekly(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_page_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      max_files_per_trigger: int = 1, buckets: int = 64,
+                      max_files_per_trigger: int = 1, buckets: int = 16,
                       once: bool = True) -> StreamingQuery:
     """Extract posts as page fetches arrive.
 
-    Each batch parses only its own fetches and appends them to a fetch log
-    bucketed by crawl; it then re-derives the posts of the crawl buckets the
-    batch touched (latest fetch per page, records, cut-off) and replaces
-    exactly those buckets of the posts table, so a refetch or a late page
-    corrects its crawl.
+    Each batch parses only its own fetches and appends them to logs that are
+    partitioned by a hash of the crawl.  It then derives the posts of the
+    crawls it touched again (latest fetch per page, records, cut-off), reading
+    only their partitions, so a refetch or a late page corrects its crawl and
+    the cost of a batch does not grow with the crawls before it.
     """
     stream = (spark.readStream.schema(RESULT_PAGES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
     bucket = F.pmod(F.xxhash64("crawl_id"), F.lit(buckets)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fetches = batch.withColumn("bucket", bucket).persist()
+        fetches = batch.persist()
         try:
-            structure = extraction.page_structure_rows(fetches)
-            fetches.withColumn("no_html", F.col("html").isNull()).drop("html").write.mode(
-                "overwrite").parquet(
-                f"{out_dir}/fetch_log/batch_id={batch_id}")
-            structure.write.mode("overwrite").parquet(f"{out_dir}/structure_log/batch_id={batch_id}")
+            logs = {"fetch_log": fetches.withColumn("no_html", F.col("html").isNull()).drop("html"),
+                    "structure_log": extraction.page_structure_rows(fetches)}
+            for name, rows in logs.items():
+                (rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite")
+                 .partitionBy("bucket").parquet(f"{out_dir}/{name}/batch_id={batch_id}"))
+            touched = fetches.select("crawl_id").distinct()
+            touched.write.mode("overwrite").parquet(f"{out_dir}/touched/batch_id={batch_id}")
         finally:
             fetches.unpersist()
-        touched = (spark.read.parquet(f"{out_dir}/fetch_log/batch_id={batch_id}")
-                   .select("bucket").distinct())
-        log = (spark.read.parquet(f"{out_dir}/fetch_log").drop("batch_id")
-               .join(touched, "bucket", "left_semi"))
-        chosen = extraction.latest_page_fetch(log)
-        structure_all = (spark.read.parquet(f"{out_dir}/structure_log").drop("batch_id")
-                         .join(chosen.select("page_id"), "page_id", "left_semi"))
-        records = extraction.assemble_records(structure_all)
-        cutoff = extraction.page_cutoff(chosen, structure_all, records)
-        posts = extraction.kept_posts(records, cutoff).withColumn("bucket", bucket)
-        posts.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{out_dir}/posts/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{out_dir}/versions/batch_id={batch_id}")
+        touched = spark.read.parquet(f"{out_dir}/touched/batch_id={batch_id}")
+        of_buckets = [row[0] for row in touched.select(bucket).distinct().collect()]
+
+        def history(name: str) -> DataFrame:
+            schema = T.StructType([*logs[name].schema.fields, T.StructField("bucket", T.IntegerType())])
+            return (spark.read.schema(schema).parquet(f"{out_dir}/{name}")
+                    .where(F.col("bucket").isin(of_buckets)).drop("bucket", "batch_id")
+                    .join(sized_broadcast(touched), "crawl_id", "left_semi"))
+
+        chosen = checkpointed(extraction.newest_facts(history("fetch_log")))
+        structure = checkpointed(history("structure_log").join(chosen.select("page_id"), "page_id", "left_semi"))
+        records = checkpointed(extraction.assemble_records(structure))
+        cutoff = extraction.page_cutoff(chosen, structure, records)
+        extraction.kept_posts(records, cutoff).write.mode("overwrite").parquet(f"{out_dir}/posts/batch_id={batch_id}")
 
     return _start(stream.writeStream.foreachBatch(handle), checkpoint, once)
 
 
 def stream_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current posts: for each crawl bucket, the rows of the batch that last recomputed it."""
-    versions = (spark.read.parquet(f"{out_dir}/versions").groupBy("bucket")
-                .agg(F.max("batch_id").alias("batch_id")))
+    """Current posts: for each crawl, the rows of the last batch that touched it."""
+    newest = spark.read.parquet(f"{out_dir}/touched").groupBy("crawl_id").agg(F.max("batch_id").alias("batch_id"))
     posts = spark.read.parquet(f"{out_dir}/posts")
-    return posts.join(F.broadcast(versions), ["bucket", "batch_id"], "left_semi").drop(
-        "bucket", "batch_id")
+    return posts.join(sized_broadcast(newest), ["crawl_id", "batch_id"], "left_semi").drop("batch_id")

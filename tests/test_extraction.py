@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from admitlens.functions.html_rows import table_rows
 from admitlens.operators import extraction
 from admitlens.plans import catalog
+from admitlens.streaming import incremental
 
 # A result page made up for the test, in the board's markup.
 PAGE = """<table><tbody>
@@ -119,3 +120,27 @@ def test_deeply_nested_pages_and_bare_angle_brackets():
     found, rows = table_rows("<p>" * 5000 + f"<table><tbody><tr>{cells}</tr></tbody></table>")
     assert found and rows[0]["cells"][0] == "A < B Univ"
     assert (rows[0]["program"], rows[0]["degree"]) == ("R & D < 3", "phd")
+
+
+def test_latest_fetch_of_each_page(spark):
+    """Bodies made up for the test; of equally late fetches the larger page_id counts."""
+    pages = _pages(spark, [(1, 1, "q", 1, 0, 200, "a"), (2, 1, "q", 1, 5, 500, None), (3, 1, "q", 2, 0, 200, "c"),
+                           (5, 2, "q", 1, 3, 200, "e"), (4, 2, "q", 1, 3, 200, "d"), (6, 2, "q", 1, 1, 200, "f")])
+    got = {(r.crawl_id, r.page): (r.page_id, r.html, r.fetches) for r in extraction.latest_page_fetch(pages).collect()}
+    assert got == {(1, 1): (2, None, 2), (1, 2): (3, "c", 1), (2, 1): (5, "e", 3)}
+
+
+def test_page_stream_corrects_crawls_that_later_fetches_change(spark, tmp_path):
+    """Posts made up for the test: a failed page is fetched again after a restart."""
+    def page(text):
+        return _render([("Northvale", text, "Masters", "May 1, 2020", "Accepted", [], None)])
+
+    arrivals = [[(1, 7, "Northvale", 1, 0, 200, page("Law")), (2, 7, "Northvale", 2, 1, 500, None),
+                 (3, 7, "Northvale", 3, 2, 200, page("Art")), (4, 8, "Northvale", 1, 0, 200, page("Music"))],
+                [(5, 7, "Northvale", 2, 9, 200, page("Data"))], [(6, 9, "Northvale", 1, 0, 403, None)]]
+    expected = [{(7, "Law"), (8, "Music")}, {(7, "Law"), (7, "Data"), (7, "Art"), (8, "Music")}]
+    expected.append(expected[1])
+    for rows, posts in zip(arrivals, expected):
+        _pages(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
+        incremental.start_page_stream(spark, f"{tmp_path}/pages", f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
+        assert {(r.crawl_id, r.program) for r in incremental.stream_posts(spark, f"{tmp_path}/out").collect()} == posts

@@ -67,10 +67,9 @@ def test_star_schema_load_and_merge(spark, small_dir):
     raw = t.raw_submissions
     half_a = raw.where(F.col("record_id") % 2 == 0)
     half_b = raw.where(F.col("record_id") % 2 == 1)
-    p1 = warehouse.merge_batch(spark, None, half_a, t.school_aliases, t.institutions, f"{out}/v1")
-    p2 = warehouse.merge_batch(spark, p1, half_b, t.school_aliases, t.institutions, f"{out}/v2")
-    p3 = warehouse.merge_batch(spark, p2, half_b, t.school_aliases, t.institutions, f"{out}/v3")
-    merged = sorted(map(tuple, spark.read.parquet(p3).collect()))
+    for batch_id, batch in enumerate([half_a, half_b, half_b]):
+        warehouse.merge_batch(batch, t.school_aliases, t.institutions, f"{out}/merged", batch_id)
+    merged = sorted(map(tuple, warehouse.merged_applications(spark, f"{out}/merged").collect()))
     loaded = sorted(map(tuple, spark.read.parquet(f"{out}/a/applications").collect()))
     assert merged == loaded
 
@@ -127,18 +126,29 @@ def test_merge_applies_corrections_and_deletions(spark, small_dir):
     t = Tables(spark, small_dir)
     out = tempfile.mkdtemp(prefix="merge-")
     raw = t.raw_submissions
-    first = warehouse.merge_batch(spark, None, raw, t.school_aliases, t.institutions, f"{out}/v1")
-    before = {r.record_id: r for r in spark.read.parquet(first).collect()}
+
+    def stored(table=f"{out}/table"):
+        return {r.record_id: r for r in warehouse.merged_applications(spark, table).collect()}
+
+    warehouse.merge_batch(raw, t.school_aliases, t.institutions, f"{out}/table", 1)
+    before = stored()
     changed, gone = sorted(before)[:2]
     batch = (raw.where(F.col("record_id").isin(changed, gone))
              .withColumn("gpa", F.when(F.col("record_id") == changed, "2.5").otherwise("n/a")))
-    second = warehouse.merge_batch(spark, first, batch, t.school_aliases, t.institutions, f"{out}/v2")
-    after = {r.record_id: r for r in spark.read.parquet(second).collect()}
+    warehouse.merge_batch(batch, t.school_aliases, t.institutions, f"{out}/table", 2)
+    assert spark.read.parquet(f"{out}/table/batch_id=2").count() == 2
+    after = stored()
     assert before.keys() - after.keys() == {gone}
     assert [i for i in after if after[i] != before[i]] == [changed] and after[changed].gpa == 2.5
     with pytest.raises(AnalysisException):
-        warehouse.merge_batch(spark, second, raw, t.school_aliases, t.institutions, second)
-    assert {r.record_id: r for r in spark.read.parquet(second).collect()} == after
+        warehouse.merge_batch(raw, t.school_aliases, t.institutions, f"{out}/table", 2)
+    assert stored() == after
+    broken = raw.withColumn("gpa", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        warehouse.merge_batch(broken, t.school_aliases, t.institutions, f"{out}/table", 3)
+    assert stored() == after
+    warehouse.compact_applications(spark, f"{out}/table", f"{out}/compact")
+    assert stored(f"{out}/compact") == after
 
 
 def test_counts_stay_when_a_clean_batch_is_written_again(spark, small_dir):
