@@ -30,11 +30,14 @@ def _write_models(spark: SparkSession, clean: DataFrame, t: Tables, priors: Data
     run = modeling.ModelRun(clean, t.institutions)
     models = _write(run.models, f"{run_dir}/models")
     _write(modeling.coefficient_table(models), f"{run_dir}/coefficients")
-    scored = run.scored()
-    adjusted = modeling.prior_shift_adjust(scored, priors).select(
-        "record_id", "pi_true", "adjusted_probability")
-    scored_rows = _write(scored.join(adjusted, "record_id", "left"), f"{run_dir}/scored_rows")
+    known = F.broadcast(priors.select("institution_id", "pi_true"))
+    scored = run.scored().join(known, "institution_id", "left").withColumn(
+        "adjusted_probability",
+        modeling.adjusted(F.col("probability"), F.col("pi_true"), F.lit(modeling.PI_TRAIN)))
+    scored_rows = _write(scored, f"{run_dir}/scored_rows")
     test = scored_rows.where(F.col("split") == "test")
+    _write(evaluation.roc_curve(test), f"{run_dir}/roc_curve")
+    _write(evaluation.confusion_breakdown(test), f"{run_dir}/confusion_breakdown")
     metrics = _write(evaluation.classification_metrics(test), f"{run_dir}/metrics")
     _write(modeling.score_scenarios(t.scenarios, models, priors), f"{run_dir}/scenarios")
     return models, metrics, scored_rows
@@ -48,7 +51,7 @@ def _model_summary(models: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def model_report(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
-    """Models with their AUC and accuracy; coefficients, scores, metrics and scenarios written."""
+    """Models with their AUC and accuracy; coefficients, scores, metrics, ROC points and scenarios written."""
     t = Tables(spark, data_dir)
     clean = _clean(spark, data_dir, run_dir)
     priors = published.published_priors(t.published_counts, t.institutions)
@@ -75,8 +78,10 @@ def admissions_report(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     _write(reshape.most_selective_top_k(programs), f"{run_dir}/most_selective_top_k")
     _write(rates.rate_by_year(clean), f"{run_dir}/rate_by_year")
     _write(rates.rate_by_year_and_score_bin(clean), f"{run_dir}/rate_by_year_and_score_bin")
-    _write(distributions.score_histogram(clean), f"{run_dir}/score_histogram")
-    _write(distributions.score_kde(clean), f"{run_dir}/score_kde")
+    gpas = distributions.value_counts(clean)
+    _write(distributions.histogram_of(gpas), f"{run_dir}/score_histogram")
+    _write(distributions.density_of(gpas), f"{run_dir}/score_kde")
+    _write(distributions.outcome_labels(clean), f"{run_dir}/outcome_labels")
     pooled = _write(published.pooled_published_rate(t.published_counts, t.institutions),
                     f"{run_dir}/pooled_published_rate")
     priors = pooled.where(F.col("published_rate_pct").isNotNull()).select(

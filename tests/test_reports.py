@@ -12,7 +12,8 @@ WRITTEN = [
     "rate_by_program", "most_selective_top_k", "rate_by_year", "rate_by_year_and_score_bin",
     "score_histogram", "score_kde", "pooled_published_rate", "bias_comparison",
     "published_rate_by_period", "bias_by_year", "models", "coefficients", "scored_rows",
-    "metrics", "scenarios", "calibration_by_entity", "summary",
+    "metrics", "scenarios", "calibration_by_entity", "summary", "roc_curve", "confusion_breakdown",
+    "outcome_labels",
 ]
 
 
@@ -24,7 +25,10 @@ def test_admissions_report_writes_every_table(spark, small_dir):
     for name in WRITTEN:
         spark.read.parquet(f"{run}/{name}").limit(1).collect()
     for name in ["bias_by_year", "published_rate_by_period", "rate_by_year_and_score_bin",
-                 "dense_bin_grid"]:
+                 "dense_bin_grid", "score_kde", "roc_curve", "confusion_breakdown"]:
         written = spark.read.parquet(f"{run}/{name}")
         alone = getattr(catalog, name)(spark, small_dir)
         assert normalized(rows_of(written.select(*alone.columns))) == normalized(rows_of(alone)), name
+    scored = spark.read.parquet(f"{run}/scored_rows").where("adjusted_probability IS NOT NULL")
+    adjusted = catalog.prior_shift_adjust(spark, small_dir)
+    assert normalized(rows_of(scored.select(*adjusted.columns))) == normalized(rows_of(adjusted))
