@@ -4,6 +4,9 @@ Every rate table is one partial/final hash aggregate keyed on the institution
 (plus a small second key); map-side combining keeps the hot institution from
 landing on one reducer as raw rows.  Sorts at the end only order the small
 aggregated result, except in the listings whose purpose is an ordered list.
+
+The rate tables take the clean posts or, where several tables are made from
+them, the far fewer rows of ``collapsed_posts``.
 """
 
 from __future__ import annotations
@@ -20,12 +23,29 @@ SCORE_BIN_LABELS = ["< 3.0", "3.0–3.25", "3.25–3.5", "3.5–3.75", "3.75–4
 MIN_GROUP_ROWS = 15
 
 
+def collapsed_posts(clean: DataFrame) -> DataFrame:
+    """The posts as one row per institution, year, GPA, GRE flag and outcome, with their number, ``posts``.
+
+    Every rate table but the one by program can be made from it.  Sums of GPAs are
+    rounded differently in their last digit than those over single posts.
+    """
+    return (clean.groupBy("institution_id", "institution", text.season_year("season").alias("year"),
+                          "gpa", "gre_reported", "status_binary")
+            .agg(F.count(F.lit(1)).alias("posts")))
+
+
+def post_total(rows: DataFrame, value: Column | None = None) -> Column:
+    """Number of posts, or the sum of their ``value``; ``rows`` are single posts or collapsed ones."""
+    times = F.col("posts") if "posts" in rows.columns else F.lit(1)
+    return F.sum(times if value is None else value * times)
+
+
 def grouped_rate(clean: DataFrame, keys: list[str], total_name: str = "total",
                  rate_name: str = "acceptance_rate_pct", min_n: int | None = None) -> DataFrame:
     """Rows, acceptances and ``100 * accepted / rows`` per group, optionally with a minimum size."""
     out = (clean.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias(total_name),
-                F.sum("status_binary").cast("bigint").alias("accepted")))
+           .agg(post_total(clean).alias(total_name),
+                post_total(clean, F.col("status_binary")).cast("bigint").alias("accepted")))
     if min_n is not None:
         out = out.where(F.col(total_name) >= F.lit(min_n))
     return out.withColumn(rate_name, text.rate_pct("accepted", total_name))
@@ -54,14 +74,16 @@ def rate_by_entity(clean: DataFrame) -> DataFrame:
 
 def load_counts(clean: DataFrame) -> DataFrame:
     return (clean.groupBy("institution_id", F.col("institution").alias("name"))
-            .agg(F.count(F.lit(1)).alias("rows_inserted"))
+            .agg(post_total(clean).alias("rows_inserted"))
             .orderBy("institution_id"))
 
 
 def score_stats_by_outcome(clean: DataFrame) -> DataFrame:
+    gpa = F.col("gpa")
     return (clean.groupBy("institution_id", "institution", F.col("status_binary").alias("accepted"))
-            .agg(F.avg("gpa").alias("avg_gpa"), F.min("gpa").alias("min_gpa"),
-                 F.max("gpa").alias("max_gpa"), F.count(F.lit(1)).alias("n"))
+            .agg((post_total(clean, gpa) / post_total(clean, gpa.isNotNull().cast("int"))).alias("avg_gpa"),
+                 F.min("gpa").alias("min_gpa"),
+                 F.max("gpa").alias("max_gpa"), post_total(clean).alias("n"))
             .orderBy("institution", F.desc("accepted"), "institution_id"))
 
 
@@ -92,9 +114,10 @@ def rate_by_program(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
 
 
 def with_year(clean: DataFrame) -> DataFrame:
-    return (clean.where(F.col("season").isNotNull())
-            .withColumn("year", text.season_year("season"))
-            .where(F.col("year").isNotNull()))
+    """The rows whose season names a year, with that ``year``."""
+    if "year" not in clean.columns:
+        clean = clean.withColumn("year", text.season_year("season"))
+    return clean.where(F.col("year").isNotNull())
 
 
 def rate_by_year(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) -> DataFrame:
@@ -117,8 +140,8 @@ def rate_by_year_and_score_bin(clean: DataFrame, min_n: int = MIN_GROUP_ROWS) ->
     """
     yearly = with_year(clean).withColumn("bin_index", score_bin_index("gpa"))
     cells = (yearly.groupBy("institution_id", "year", "bin_index")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  F.sum("status_binary").cast("bigint").alias("accepted")))
+             .agg(post_total(yearly).alias("n"),
+                  post_total(yearly, F.col("status_binary")).cast("bigint").alias("accepted")))
     year_n = F.sum("n").over(Window.partitionBy("institution_id", "year"))
     out = (cells.withColumn("_year_n", year_n)
            .where((F.col("_year_n") >= F.lit(min_n)) & F.col("bin_index").isNotNull()))

@@ -2,7 +2,8 @@
 
 Both write the clean table once and build every later table from that
 written copy, so the raw posts are parsed once per run however many tables
-follow, and a lost executor never forces the cleaning to run again.
+follow, and a lost executor never forces the cleaning to run again.  The rate
+tables share one aggregate of it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from admitlens.operators import (cleaning, distributions, evaluation, modeling, published,
                                  rates, reshape)
-from admitlens.session import write_table
+from admitlens.session import checkpointed, write_table
 from admitlens.sources.tables import Tables
 
 
@@ -67,18 +68,19 @@ def admissions_report(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     """Write every table the study reports and return one summary row per institution."""
     t = Tables(spark, data_dir)
     clean = _clean(spark, data_dir, run_dir)
-    by_entity = _write(rates.rate_by_entity(clean), f"{run_dir}/rate_by_entity")
-    _write(rates.load_counts(clean), f"{run_dir}/load_counts")
-    _write(rates.score_stats_by_outcome(clean), f"{run_dir}/score_stats_by_outcome")
-    bins = _write(rates.rate_by_score_bin(clean), f"{run_dir}/rate_by_score_bin")
+    posts = checkpointed(rates.collapsed_posts(clean))
+    by_entity = _write(rates.rate_by_entity(posts), f"{run_dir}/rate_by_entity")
+    _write(rates.load_counts(posts), f"{run_dir}/load_counts")
+    _write(rates.score_stats_by_outcome(posts), f"{run_dir}/score_stats_by_outcome")
+    bins = _write(rates.rate_by_score_bin(posts), f"{run_dir}/rate_by_score_bin")
     _write(reshape.dense_bin_grid(bins), f"{run_dir}/dense_bin_grid")
-    flags = _write(rates.rate_by_flag(clean), f"{run_dir}/rate_by_flag")
+    flags = _write(rates.rate_by_flag(posts), f"{run_dir}/rate_by_flag")
     _write(reshape.pivot_rate_by_flag(flags), f"{run_dir}/pivot_rate_by_flag")
     programs = _write(rates.rate_by_program(clean), f"{run_dir}/rate_by_program")
     _write(reshape.most_selective_top_k(programs), f"{run_dir}/most_selective_top_k")
-    _write(rates.rate_by_year(clean), f"{run_dir}/rate_by_year")
-    _write(rates.rate_by_year_and_score_bin(clean), f"{run_dir}/rate_by_year_and_score_bin")
-    gpas = distributions.value_counts(clean)
+    _write(rates.rate_by_year(posts), f"{run_dir}/rate_by_year")
+    _write(rates.rate_by_year_and_score_bin(posts), f"{run_dir}/rate_by_year_and_score_bin")
+    gpas = distributions.value_counts(posts)
     _write(distributions.histogram_of(gpas), f"{run_dir}/score_histogram")
     _write(distributions.density_of(gpas), f"{run_dir}/score_kde")
     _write(distributions.outcome_labels(clean), f"{run_dir}/outcome_labels")
@@ -89,7 +91,7 @@ def admissions_report(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     bias = _write(published.bias_comparison(by_entity, pooled), f"{run_dir}/bias_comparison")
     _write(published.published_rate_by_period(t.published_counts, t.institutions),
            f"{run_dir}/published_rate_by_period")
-    _write(published.bias_by_year(rates.rate_by_year_of_entity(clean), t.published_counts),
+    _write(published.bias_by_year(rates.rate_by_year_of_entity(posts), t.published_counts),
            f"{run_dir}/bias_by_year")
     models, metrics, scored = _write_models(spark, clean, t, priors, run_dir)
     calibration = _write(
