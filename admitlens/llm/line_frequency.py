@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from admitlens.llm.text_columns import let, other_line, word_count, words
+from admitlens.llm.recurrence import LEAST_DOCUMENTS, recurring_keys, summand
+from admitlens.llm.text_columns import let, word_count, words
 from admitlens.session import checkpointed, sized_broadcast
 
 SYMBOLS = r"[^#*$%&|<>]+"
@@ -18,9 +19,6 @@ SYMBOLS = r"[^#*$%&|<>]+"
 # A word's place in its text takes the low bits of a number, a hash of its window the rest.
 PLACE_BITS = 26
 
-# A line is boilerplate of its host from this many unlike documents and this share of them on.
-LEAST_DOCUMENTS = 5
-HOST_SHARE = 0.01
 # Share of its words that a document must keep without boilerplate.
 LEFT_SHARE = 0.5
 
@@ -88,12 +86,13 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``base_failed``: fewer than ``least_words`` words, or more than the share
     ``most_repeated`` of them in repeated 3-word windows.  ``kept``: not
     ``base_failed``, and at least ``LEFT_SHARE`` of the words are left without
-    the lines that ``LEAST_DOCUMENTS`` and ``HOST_SHARE`` of the host's unlike
-    documents have.  Copies of a document count as one, as their lines have
-    the same surroundings.  A null text has no words; a null host is a host of
-    its own; rows with repeated ids are all returned.
+    the lines that ``LEAST_DOCUMENTS`` unlike documents of the host have,
+    however large the host is.  Copies of a document count as one.  A null
+    text has no words; a null host is a host of its own; rows with repeated
+    ids are all returned.
     """
     text = F.col(f"`{text_col}`")
+    host_line = F.xxhash64("host", "hash")
     lines = F.transform(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"\S")),
                         lambda x: F.struct(line_hash(x).alias("hash"), word_count(x).alias("words")))
     rows = checkpointed(
@@ -101,18 +100,16 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce(F.col(f"`{host_col}`").cast("string"), F.lit("\0")).alias("host"),
                     *text_measures(text), lines.alias("lines"))
         .select("row", "doc_id", "host", "words.*", "n_symbols", "n_dup_lines", "lines"))
-    hashes = F.array_distinct(F.col("lines.hash"))
-    by_line = (rows.select("host", hashes.alias("hashes"), F.explode(hashes).alias("hash"))
-               .select("host", "hash", other_line(F.col("hashes"), F.col("hash")).alias("beside"))
-               .groupBy("host", "hash", "beside").agg(F.count(F.lit(1)).alias("documents"))
-               .groupBy("host", "hash").agg(F.count(F.lit(1)).alias("unlike"), F.sum("documents").alias("documents")))
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    frequent = checkpointed(
-        by_line.where(F.col("unlike") >= LEAST_DOCUMENTS).join(sized_broadcast(sizes), "host")
-        .where(F.col("unlike") >= HOST_SHARE * F.col("host_documents")).select("host", "hash"))
+    texts = (rows.select("host", F.array_sort(F.array_distinct("lines.hash")).alias("hashes")).distinct()
+             .select("host", "hashes", F.xxhash64("host", "hashes").alias("text_id"), F.size("hashes").alias("n_lines"),
+                     F.aggregate("hashes", F.lit(0).cast("long"), lambda a, x: a + summand(x)).alias("whole")))
+    by_line = (texts.select("host", "text_id", "n_lines", "whole", F.explode("hashes").alias("hash"))
+               .select("text_id", "n_lines", "whole", host_line.alias("key"), summand(F.col("hash")).alias("part"),
+                       F.lit(LEAST_DOCUMENTS).alias("least")))
+    frequent = recurring_keys(checkpointed(by_line))
     removed = (rows.select("row", "host", F.explode("lines").alias("line"))
-               .select("row", "host", "line.hash", "line.words")
-               .join(sized_broadcast(frequent), ["host", "hash"])
+               .select("row", "host", "line.hash", "line.words").withColumn("key", host_line)
+               .join(sized_broadcast(frequent), "key")
                .groupBy("row").agg(F.sum("words").alias("removed")))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))

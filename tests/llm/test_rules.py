@@ -140,6 +140,19 @@ def test_documents_of_repeated_lines_are_depleted(spark):
     assert all(got[i] for i in range(200, 220))
 
 
+def test_line_limit_does_not_grow_with_the_host(spark):
+    rng = random.Random(3)
+    notice = "this notice stands under some pages of a large site " * 7
+    rows = [(i, f"{prose(rng)}\n{notice if i < 6 else prose(rng)}", "en", "host") for i in range(900)]
+    article = [prose(rng) for _ in range(20)]
+    edited = [article[:i] + [prose(rng)] + article[i + 1:] for i in range(20)]
+    rows += [(1000, f"few words\n{notice}", "en", "host"), (1001, f"few words\n{notice}", "en", "other")]
+    rows += [(2000 + i, "\n".join(lines), "en", "host") for i, lines in enumerate(edited)]
+    got = {r["doc_id"]: r for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert sorted(i for i, r in got.items() if r["words_left"] < r["n_words"]) == [*range(6), 1000]
+    assert got[1000]["words_left"] == 2
+
+
 def test_template_lines_with_variable_fields_are_dropped(spark):
     rows = lined_docs(lambda i: f"Posted on {i} March by user{i * 7} in the open forum")
     rows += [(300, None, "en", "host"), (301, "", "en", "host"), (302, "Posted on 5 March by anna in the open forum", "en", "x")]
