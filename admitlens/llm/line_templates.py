@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from admitlens.llm.text_columns import let, other_line, words
+from admitlens.llm.recurrence import LEAST_DOCUMENTS, recurring_keys, summand
+from admitlens.llm.text_columns import let, words
 from admitlens.session import checkpointed, sized_broadcast
 
 # Tokens after the token count that lead to a leaf.
@@ -21,10 +22,6 @@ FIELD = "<*>"
 
 # Lines shorter than this say too little to be a template.
 LEAST_TOKENS = 4
-# A template recurs from this many documents on; copies of one document count once.
-LEAST_DOCUMENTS = 5
-# Unlike documents there must be for each document with the template, so that edited copies count little.
-UNLIKE_SHARE = 0.25
 # Share of a line's tokens that must be the template's constant ones.
 LIKENESS = 0.6
 
@@ -43,12 +40,10 @@ def numbered_lines(text: Column) -> Column:
     return F.transform(long, lambda x: F.struct(x["line"].alias("line"), tree_leaf(x["tokens"]).alias("leaf")))
 
 
-def recurring_leaves(lines: DataFrame) -> DataFrame:
-    """``leaf`` of the lines that enough unlike texts have; ``lines``: text_id, leaf, beside."""
-    counted = (lines.distinct().groupBy("leaf", "beside").agg(F.count(F.lit(1)).alias("texts"))
-               .groupBy("leaf").agg(F.count(F.lit(1)).alias("unlike"), F.sum("texts").alias("texts")))
-    enough = (F.col("unlike") >= LEAST_DOCUMENTS) & (F.col("unlike") >= UNLIKE_SHARE * F.col("texts"))
-    return checkpointed(counted.where(enough).select("leaf"))
+def frequent_leaves(lines: DataFrame) -> DataFrame:
+    """``leaf`` of the lines that enough texts have, copies or not: only these can recur."""
+    counted = lines.select("leaf", "text_id").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("texts"))
+    return checkpointed(counted.where(F.col("texts") >= LEAST_DOCUMENTS).select("leaf"))
 
 
 def leaf_templates(lines: DataFrame) -> DataFrame:
@@ -74,33 +69,36 @@ class LineTemplates:
         self.docs, self.text_col = docs, text_col
         self.text = F.col(f"`{text_col}`")
         lines = checkpointed(self._lines())
-        leaves = recurring_leaves(lines.drop("line"))
-        lines = self._with_tokens(lines.join(sized_broadcast(leaves), "leaf"))
+        lines = self._with_tokens(lines.join(sized_broadcast(frequent_leaves(lines)), "leaf"))
         same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda equal: equal))
         followers = checkpointed(
             lines.join(sized_broadcast(checkpointed(leaf_templates(lines))), "leaf")
-            .where(same >= LIKENESS * F.size("tokens")).select("text_id", "leaf", "beside", "line"))
-        templates = recurring_leaves(followers.select("text_id", "leaf", "beside"))
+            .where(same >= LIKENESS * F.size("tokens"))
+            .select("text_id", "n_lines", "whole", "line", "leaf", F.col("leaf").alias("key")).distinct())
+        templates = recurring_keys(followers.withColumn("part", summand(F.col("leaf")))
+                                   .withColumn("least", F.lit(LEAST_DOCUMENTS)))
         self.dropped = checkpointed(
-            followers.join(sized_broadcast(templates), "leaf")
+            followers.join(sized_broadcast(templates), "key")
             .groupBy("text_id").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
     def _lines(self) -> DataFrame:
-        """``text_id``, ``line``, ``leaf`` and ``beside`` of every line that could follow a template."""
-        return (self.docs.select(F.md5(self.text).alias("text_id"), numbered_lines(self.text).alias("lines"))
-                .select("text_id", F.array_distinct("lines.leaf").alias("leaves"), F.explode("lines").alias("of"))
-                .select("text_id", "of.*", other_line(F.col("leaves"), F.col("of.leaf")).alias("beside")))
+        """Every line that could follow a template, once per distinct text.
+
+        ``text_id``, ``line``, ``leaf``, and the text's ``n_lines`` and ``whole`` (see ``recurring_keys``).
+        """
+        whole = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + summand(x["leaf"]))
+        return (self.docs.select(F.md5(self.text).alias("text_id"), numbered_lines(self.text).alias("lines")).distinct()
+                .select("text_id", F.size("lines").alias("n_lines"), whole.alias("whole"), F.inline("lines")))
 
     def _with_tokens(self, lines: DataFrame) -> DataFrame:
         """The given lines with their ``tokens``, read again from the texts that have them."""
-        wanted = checkpointed(lines.groupBy("text_id").agg(
-            F.collect_set(F.struct("line", "leaf", "beside")).alias("wanted")))
+        wanted = checkpointed(lines.groupBy("text_id", "n_lines", "whole").agg(
+            F.collect_set(F.struct("line", "leaf")).alias("wanted")))
         tokens = let(F.split("text", "\n"), lambda all_lines: F.transform("wanted", lambda w: F.struct(
-            w["line"].alias("line"), w["leaf"].alias("leaf"), w["beside"].alias("beside"),
-            words(F.get(all_lines, w["line"])).alias("tokens"))))
+            w["line"].alias("line"), w["leaf"].alias("leaf"), words(F.get(all_lines, w["line"])).alias("tokens"))))
         return checkpointed(
             self.docs.select(F.md5(self.text).alias("text_id"), self.text.alias("text"))
-            .join(sized_broadcast(wanted), "text_id").select("text_id", F.inline(tokens)))
+            .join(sized_broadcast(wanted), "text_id").select("text_id", "n_lines", "whole", F.inline(tokens)))
 
     def cleaned(self) -> DataFrame:
         """All documents and columns, the text without its template lines.

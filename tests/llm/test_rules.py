@@ -166,3 +166,11 @@ def test_template_lines_with_variable_fields_are_dropped(spark):
         assert got[i]["dropped"] is None and got[i]["text"] == before[i]
     assert got[302]["text"] == "" and got[302]["line"] == "clash"
     assert LineTemplates(docs.limit(0)).cleaned().count() == 0
+
+
+def test_every_line_of_a_shared_passage_is_dropped(spark):
+    rng = random.Random(4)
+    passage = [prose(rng, 8) for _ in range(10)]
+    rows = [(i, "\n".join([prose(rng, 9) for _ in range(3)] + passage), "en", "host") for i in range(100)]
+    got = LineTemplates(spark.createDataFrame(rows, SCHEMA)).cleaned().collect()
+    assert all(r["dropped"] == [*range(3, 13)] for r in got)
