@@ -1,11 +1,11 @@
 """Drop lines that follow a template shared by many unlike documents.
 
 A tree of fixed depth sorts lines by their number of tokens and their leading
-tokens, with fields that hold digits generalised.  Inside a leaf, the token
-that most documents have at a position is constant and the rest is a variable
-field; a line belongs to the leaf's template if enough of its tokens are the
-constant ones.  Leaves with few documents, which are nearly all, are settled
-by counting alone, and only the lines of the others are compared by token.
+tokens, with fields that hold digits generalised.  Inside a leaf, the words
+that a line shares with most other lines, place by place, are its template, so
+a leaf has as many templates as it has kinds of lines; the rest are variable
+fields.  Leaves with few documents are settled by counting alone, and only the
+lines of the others are compared by token.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ FIELD = "<*>"
 
 # Lines shorter than this say too little to be a template.
 LEAST_TOKENS = 4
-# Share of a line's tokens that must be the template's constant ones.
+# Share of a line's tokens that make its template; fields with digits are never among them.
 LIKENESS = 0.6
 
 
@@ -46,15 +46,22 @@ def frequent_leaves(lines: DataFrame) -> DataFrame:
     return checkpointed(counted.where(F.col("texts") >= LEAST_DOCUMENTS).select("leaf"))
 
 
-def leaf_templates(lines: DataFrame) -> DataFrame:
-    """``leaf``, ``template``: the token most lines have at each place, or ``FIELD`` where none has half."""
-    counts = (lines.select("leaf", F.posexplode("tokens").alias("at", "token"))
-              .groupBy("leaf", "at", "token").agg(F.count(F.lit(1)).alias("lines"))
-              .groupBy("leaf", "at").agg(F.max_by("token", F.struct("lines", "token")).alias("token"),
-                                         F.max("lines").alias("most"), F.sum("lines").alias("lines")))
-    constant = F.when(F.col("most") * 2 >= F.col("lines"), F.col("token")).otherwise(FIELD)
-    return (counts.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("at", constant.alias("token")))).alias("t"))
-            .select("leaf", F.col("t.token").alias("template")))
+def line_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``key`` for their template in place of ``tokens``; lines that share too little are left out.
+
+    The template is the words that most lines of the leaf have at their place,
+    as many as ``LIKENESS`` asks for, or all words if fields with digits leave fewer.
+    """
+    places = F.filter(F.transform("tokens", lambda t, i: F.when(~t.rlike(r"\d"), F.xxhash64("leaf", i, t))),
+                      lambda place: place.isNotNull())
+    of_line = [c for c in lines.columns if c != "tokens"]
+    needed = F.least(F.ceil(F.size("tokens") * LIKENESS).cast("int"), F.size("places"))
+    placed = (lines.withColumn("places", places).select(*of_line, needed.alias("needed"), F.explode("places").alias("place")))
+    counts = placed.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_DOCUMENTS)
+    ranked = (placed.join(sized_broadcast(checkpointed(counts)), "place").groupBy(*of_line, "needed")
+              .agg(F.array_sort(F.collect_set(F.struct((-F.col("n")).alias("rank"), "place"))).alias("best")))
+    template = F.slice("best", 1, F.col("needed"))["place"]
+    return ranked.where(F.size("best") >= F.col("needed")).select(*of_line, F.xxhash64("leaf", template).alias("key"))
 
 
 class LineTemplates:
@@ -70,11 +77,7 @@ class LineTemplates:
         self.text = F.col(f"`{text_col}`")
         lines = checkpointed(self._lines())
         lines = self._with_tokens(lines.join(sized_broadcast(frequent_leaves(lines)), "leaf"))
-        same = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda equal: equal))
-        followers = checkpointed(
-            lines.join(sized_broadcast(checkpointed(leaf_templates(lines))), "leaf")
-            .where(same >= LIKENESS * F.size("tokens"))
-            .select("text_id", "n_lines", "whole", "line", "leaf", F.col("leaf").alias("key")).distinct())
+        followers = checkpointed(line_keys(lines))
         templates = recurring_keys(followers.withColumn("part", summand(F.col("leaf")))
                                    .withColumn("least", F.lit(LEAST_DOCUMENTS)))
         self.dropped = checkpointed(

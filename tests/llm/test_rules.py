@@ -174,3 +174,12 @@ def test_every_line_of_a_shared_passage_is_dropped(spark):
     rows = [(i, "\n".join([prose(rng, 9) for _ in range(3)] + passage), "en", "host") for i in range(100)]
     got = LineTemplates(spark.createDataFrame(rows, SCHEMA)).cleaned().collect()
     assert all(r["dropped"] == [*range(3, 13)] for r in got)
+
+
+def test_a_leaf_holds_several_templates(spark):
+    rng = random.Random(7)
+    notices = [f"all of the {prose(rng, 6)}" for _ in range(3)] + ["Page {} of {}"]
+    rows = [(i, f"{prose(rng)}\n{notices[i % 4].format(i, i + 9)}\nall of the {prose(rng, 6)}", "en", "host")
+            for i in range(80)]
+    got = LineTemplates(spark.createDataFrame(rows, SCHEMA)).cleaned().collect()
+    assert all(r["dropped"] == [1] for r in got)
