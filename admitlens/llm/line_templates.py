@@ -20,24 +20,27 @@ from admitlens.session import checkpointed, sized_broadcast
 TREE_DEPTH = 3
 FIELD = "<*>"
 
-# Lines shorter than this say too little to be a template.
+# A line shorter than this is a template as a whole, and recurs only from more documents on.
 LEAST_TOKENS = 4
+LEAST_DOCUMENTS_IF_SHORT = 20
 # Share of a line's tokens that make its template; fields with digits are never among them.
 LIKENESS = 0.6
 
 
 def tree_leaf(tokens: Column) -> Column:
-    """Token count and leading tokens, those with a digit generalised, hashed."""
-    leading = F.transform(F.slice(tokens, 1, TREE_DEPTH),
-                          lambda t: F.when(t.rlike(r"\d"), FIELD).otherwise(F.lower(t)))
-    return F.xxhash64(F.size(tokens), leading)
+    """Token count and leading tokens, those with a digit generalised, hashed; numbers alone stay as they are."""
+    leading = F.slice(tokens, 1, TREE_DEPTH)
+    general = F.transform(leading, lambda t: F.when(t.rlike(r"\d"), FIELD).otherwise(F.lower(t)))
+    numbers = (F.size(tokens) < LEAST_TOKENS) & F.forall(general, lambda t: t == FIELD)
+    return F.xxhash64(F.size(tokens), F.when(numbers, leading).otherwise(general))
 
 
 def numbered_lines(text: Column) -> Column:
-    """The lines of ``LEAST_TOKENS`` tokens or more as (line, leaf)."""
+    """The lines with a token as (line, short, leaf)."""
     lines = F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("line"), words(x).alias("tokens")))
-    long = F.filter(lines, lambda x: F.size(x["tokens"]) >= LEAST_TOKENS)
-    return F.transform(long, lambda x: F.struct(x["line"].alias("line"), tree_leaf(x["tokens"]).alias("leaf")))
+    full = F.filter(lines, lambda x: F.size(x["tokens"]) > 0)
+    return F.transform(full, lambda x: F.struct(
+        x["line"].alias("line"), (F.size(x["tokens"]) < LEAST_TOKENS).alias("short"), tree_leaf(x["tokens"]).alias("leaf")))
 
 
 def frequent_leaves(lines: DataFrame) -> DataFrame:
@@ -67,8 +70,7 @@ def line_keys(lines: DataFrame) -> DataFrame:
 class LineTemplates:
     """The recurring line templates of a corpus, and the corpus without them.
 
-    A text that is null or has no line of ``LEAST_TOKENS`` tokens is left as
-    it is.  Equal texts lose the same lines.  A document whose every line
+    A text that is null or blank is left as it is.  Equal texts lose the same lines.  A document whose every line
     follows a template ends with an empty text.
     """
 
@@ -76,10 +78,13 @@ class LineTemplates:
         self.docs, self.text_col = docs, text_col
         self.text = F.col(f"`{text_col}`")
         lines = checkpointed(self._lines())
-        lines = self._with_tokens(lines.join(sized_broadcast(frequent_leaves(lines)), "leaf"))
-        followers = checkpointed(line_keys(lines))
-        templates = recurring_keys(followers.withColumn("part", summand(F.col("leaf")))
-                                   .withColumn("least", F.lit(LEAST_DOCUMENTS)))
+        found = checkpointed(lines.join(sized_broadcast(frequent_leaves(lines)), "leaf"))
+        long = line_keys(self._with_tokens(found.where("NOT short").drop("short")))
+        short = found.where("short").withColumn("key", F.col("leaf"))
+        followers = checkpointed(long.withColumn("short", F.lit(False)).unionByName(short))
+        least = F.when(F.col("short"), LEAST_DOCUMENTS_IF_SHORT).otherwise(LEAST_DOCUMENTS)
+        templates = recurring_keys(followers.select("text_id", "n_lines", "whole", "key", least.alias("least"),
+                                                    summand(F.col("leaf")).alias("part")))
         self.dropped = checkpointed(
             followers.join(sized_broadcast(templates), "key")
             .groupBy("text_id").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
@@ -87,7 +92,7 @@ class LineTemplates:
     def _lines(self) -> DataFrame:
         """Every line that could follow a template, once per distinct text.
 
-        ``text_id``, ``line``, ``leaf``, and the text's ``n_lines`` and ``whole`` (see ``recurring_keys``).
+        ``text_id``, ``line``, ``short``, ``leaf``, and the text's ``n_lines`` and ``whole`` (see ``recurring_keys``).
         """
         whole = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + summand(x["leaf"]))
         return (self.docs.select(F.md5(self.text).alias("text_id"), numbered_lines(self.text).alias("lines")).distinct()

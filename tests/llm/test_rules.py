@@ -183,3 +183,11 @@ def test_a_leaf_holds_several_templates(spark):
             for i in range(80)]
     got = LineTemplates(spark.createDataFrame(rows, SCHEMA)).cleaned().collect()
     assert all(r["dropped"] == [1] for r in got)
+
+
+def test_short_lines_recur_from_more_documents_on(spark):
+    rng = random.Random(11)
+    rows = [(i, f"{prose(rng)}\nAll rights reserved.\n{'Read more' if i < 10 else prose(rng)}\n{i}", "en", "host")
+            for i in range(30)]
+    got = LineTemplates(spark.createDataFrame(rows, SCHEMA)).cleaned().collect()
+    assert all(r["dropped"] == [1] for r in got)
