@@ -20,13 +20,24 @@ from admitlens.session import checkpointed, sized_broadcast
 SMOOTHING = 1.0
 # Widest pull towards the level above, used where sites do not differ measurably.
 MOST_PRIOR_ROWS = 1e6
+# Distinct words are counted in stretches of this many words, as their share falls with a text's length.
+STRETCH = 64
+
+
+def distinct_share(found: Column) -> Column:
+    """Mean share of distinct words in stretches over all of a text; the last full one ends with the text."""
+    count = F.size(found)
+    starts = F.transform(F.sequence(F.lit(0), count - 1, F.lit(STRETCH)),
+                         lambda i: F.greatest(F.least(i, count - STRETCH), F.lit(0)))
+    distinct = F.aggregate(starts, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(found, i + 1, STRETCH))))
+    return distinct / (F.ceil(count / STRETCH) * F.least(count, F.lit(STRETCH)))
 
 
 def text_traits(text: Column) -> Column:
     """Traits of a text as an array of small whole numbers, one place per trait.
 
-    Length (in powers of two), mean word length, share of distinct words,
-    capital letters, digits and symbols, each in steps; all 0 without words.
+    Length (in powers of two), mean word length, share of distinct words
+    nearby, capital letters, digits and symbols, each in steps; all 0 without words.
     """
     length = F.greatest(F.length(text), F.lit(1))
 
@@ -36,7 +47,7 @@ def text_traits(text: Column) -> Column:
     def measured(found: Column) -> Column:
         count = F.size(found)
         traits = [F.floor(F.log2(count)), F.least(F.floor(length / count), F.lit(20)),
-                  F.floor(F.size(F.array_distinct(found)) * 10 / count),
+                  F.floor(distinct_share(found) * 10),
                   share(r"[^\p{Lu}]+", 10), share(r"[^\p{N}]+", 20),
                   share(r"[\p{L}\p{N}\p{M}\s.,;:'’\"()-]+", 20)]
         return F.when(count > 0, F.array(*[t.cast("int") for t in traits]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from admitlens.llm.line_frequency import judge_documents
 from admitlens.llm.line_templates import LineTemplates
-from admitlens.llm.site_quality import SiteQuality
+from admitlens.llm.site_quality import SiteQuality, text_traits
 from admitlens.llm.source_mix import SourceMix
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -45,6 +45,12 @@ def test_quality_of_documents_without_a_label(spark):
     assert model.kept(docs).count() == sum(kept.values())
 
 
+def test_share_of_distinct_words_means_the_same_at_every_length(spark):
+    texts = [" ".join(f"w{i % 50}" for i in range(size)) for size in (64, 100, 5000, 50_000)] + ["a a a a", "a b", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0][2] for r in table.select(text_traits(F.col("text"))).collect()] == [7, 7, 7, 7, 2, 10, 0]
+
+
 def test_sites_are_shrunk_towards_the_whole(spark):
     text = "the same words in every document"
     rows = [(i, text, "en", "good" if i < 50 else "bad") for i in range(100)] + [(100, text, "en", "bad new")]
