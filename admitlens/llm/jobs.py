@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from admitlens.llm import byte_bpe, context_tree, language, line_frequency, near_vectors, url_rules
+from admitlens.llm import byte_bpe, context_tree, language, line_frequency, near_vectors, phrases, url_rules
+from admitlens.llm.digest_index import DigestIndex
 from admitlens.llm.line_templates import LineTemplates
 from admitlens.llm.ngram_join import NgramJoin
 from admitlens.llm.site_quality import SiteQuality
 from admitlens.llm.source_mix import SourceMix
+from admitlens.session import new_run_dir
 from admitlens.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -79,3 +81,14 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return context_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2,
                                     kind_col="lang")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of every group of equal texts; the digests are stored for later batches."""
+    index = DigestIndex(spark, f"{new_run_dir(spark, 'digests')}/index")
+    return index.add(read_table(spark, data_dir, "documents"))
