@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from admitlens.session import checkpointed
@@ -39,9 +40,12 @@ WORDS_PER_CHUNK = 64
 PART_BYTES = 1 << 21
 PART_WORDS = 1 << 21
 
-# The filter's size, and how languages are set apart from phrases in it.
+# The filter's size, and the factor that makes a phrase's place in it from those of its words.
 FILTER_BITS = 1 << 27
-LANGUAGE_MARK = "\t"
+PLACE_FACTOR = 1_000_003
+
+# Stands between the language and the phrase while phrases are counted; no word has it.
+MARK = "\t"
 
 
 def cut_chunks(texts: list[bytes | None], overlap: int) -> tuple[list[bytes], np.ndarray]:
@@ -98,97 +102,138 @@ def chunk_dictionary(docs: DataFrame, overlap: int) -> DataFrame:
             .groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("parsed")))
 
 
-class Numbers(dict):
-    """Numbers values in the order in which they are first looked up."""
+class Vocabulary:
+    """Numbers the words of every language from 2 on; 0 stands for the end of a piece, 1 for that of a chunk."""
+
+    def __init__(self) -> None:
+        self.words, self.marked, self.seeds = [STOP, END], [STOP, END], [0, 0]
+        self.languages: dict[str, WordNumbers] = {}
+        self.hashes = self.places = np.array([], dtype=np.int64)
+
+    def numbers(self, lang: str) -> dict[bytes, int]:
+        if lang not in self.languages:
+            self.languages[lang] = WordNumbers(self, lang.encode())
+        return self.languages[lang]
+
+    def settle(self) -> None:
+        """Work out the hash and the place in the filter of the words added since."""
+        new = slice(len(self.hashes), None)
+        hashes = np.fromiter(map(zlib.crc32, self.words[new]), np.int64)
+        self.hashes = np.append(self.hashes, hashes)
+        self.places = np.append(self.places, next_place(np.array(self.seeds[new], dtype=np.int64), hashes))
 
-    def __missing__(self, value: object) -> int:
-        self[value] = number = len(self)
+
+class WordNumbers(dict):
+    """The numbers of one language's words; a word gets one when it is first looked up."""
+
+    def __init__(self, vocabulary: Vocabulary, lang: bytes):
+        super().__init__({STOP: 0, END: 1})
+        self.vocabulary, self.mark, self.seed = vocabulary, lang + MARK.encode(), zlib.crc32(lang) % FILTER_BITS
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.vocabulary.words)
+        self.vocabulary.words.append(word)
+        self.vocabulary.marked.append(self.mark + word)
+        self.vocabulary.seeds.append(self.seed)
         return number
 
 
-def filter_places(languages: list[str], phrases: list[bytes]) -> np.ndarray:
-    """The bit of each phrase in the filter of frequent phrases."""
-    marks = {lang: zlib.crc32((lang + LANGUAGE_MARK).encode()) for lang in set(languages)}
-    return np.fromiter((zlib.crc32(p, marks[lang]) for lang, p in zip(languages, phrases)), np.int64, len(phrases)) % FILTER_BITS
+def next_place(place: np.ndarray | Column, word_hash: np.ndarray | Column) -> np.ndarray | Column:
+    """Place in the filter of a phrase made longer by a word; a language alone has the place of its hash."""
+    return (place * PLACE_FACTOR + word_hash) % FILTER_BITS
 
 
 def frequent_filter(frequent: DataFrame) -> np.ndarray:
-    """The bits of the given phrases (``lang``, ``phrase``), 64 to a number: at most 16 MB, however many there are."""
-    bit = F.crc32(F.concat(F.concat("lang", F.lit(LANGUAGE_MARK)).cast("binary"), "phrase")) % FILTER_BITS
-    mask = F.expr("shiftleft(1L, cast(bit % 64 as int))")
-    bits = (frequent.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("place")).agg(F.bit_or(mask).alias("bits"))).toArrow()
+    """A bit for each of the given phrases (``lang``, ``phrase``), 64 to a number: 16 MB, however many they are."""
+    place = F.aggregate(F.split("phrase", " "), F.crc32("lang") % FILTER_BITS, lambda p, word: next_place(p, F.crc32(word)))
+    mask = F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))")
+    bits = frequent.select(place.alias("bit")).groupBy(F.expr("bit div 64").alias("place")).agg(mask.alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 64, dtype=np.int64)
     out[bits["place"].to_numpy()] = bits["bits"].to_numpy()
     return out
 
 
-def count_phrases(dictionary: DataFrame, sizes: range, overlap: int, frequent: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and ``n`` of the phrases of the given sizes, in words.
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and where in it each key starts."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(keys)])
+
+
+def ranks(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A small number for each key that ``grouped`` was given, equal for equal keys."""
+    out = np.empty(len(order), dtype=np.int64)
+    out[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    return out
+
+
+def tally(ids: np.ndarray, parsed: np.ndarray, vocabulary: Vocabulary, sizes: range, overlap: int,
+          frequent: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Phrases of the given sizes in chunks of numbered words, and how often they occur."""
+    is_word = ids > 1
+    ends = np.flatnonzero(ids == 1)
+    lengths = np.diff(ends, prepend=-1)
+    so_far = np.cumsum(is_word)
+    left = np.repeat(so_far[ends], lengths) - so_far
+    owned = (left >= overlap) | np.repeat(ids[ends - 1] == 0, lengths)
+    weights = np.repeat(parsed, lengths)
+    words, marked = pa.array(vocabulary.words, pa.binary()), pa.array(vocabulary.marked, pa.binary())
+    alive, place = is_word, vocabulary.places[ids]
+    for size in range(1, sizes.stop):
+        if size > 1:
+            alive = alive[:-1] & alive[1:]
+        if size not in sizes:
+            if size > 1:
+                place = next_place(place[:-1], vocabulary.hashes[ids[size - 1:]])
+            alive = alive & ((frequent[place >> 6] >> (place & 63)) & 1 > 0)
+            continue
+        at = np.flatnonzero(alive & owned[:len(alive)])
+        keys = ids[at]
+        for k in range(1, size):
+            keys = (ranks(*grouped(keys)) if k > 1 else keys) << 32 | ids[at + k]
+        order, starts = grouped(keys)
+        if len(at):
+            first = at[order[starts]]
+            spelled = pc.binary_join_element_wise(marked.take(pa.array(ids[first])),
+                                                  *[words.take(pa.array(ids[first + k])) for k in range(1, size)], BLANK)
+            yield pa.RecordBatch.from_arrays([spelled, pa.array(np.add.reduceat(weights[at][order], starts))], ["phrase", "n"])
+
+
+def count_phrases(dictionary: DataFrame, sizes: range, overlap: int, frequent: np.ndarray | None = None) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of the phrases of the given sizes, in words.
 
     Phrases are left out if a shorter one inside is missing in ``frequent``.
     """
     shipped = dictionary.sparkSession.sparkContext.broadcast(frequent)
 
-    def tally(tokens: list[np.ndarray], parsed: list[np.ndarray], langs: list[np.ndarray],
-              words: list[bytes], languages: list[str]) -> Iterator[pa.RecordBatch]:
-        ids = np.concatenate(tokens)
-        is_word = ids > 1
-        ends = np.flatnonzero(ids == 1)
-        lengths = np.diff(ends, prepend=-1)
-        so_far = np.cumsum(is_word)
-        left = np.repeat(so_far[ends], lengths) - so_far
-        last = ids[ends - 1] == 0
-        owned = is_word & ((left >= overlap) | np.repeat(last, lengths))
-        weights = np.repeat(np.concatenate(parsed), lengths)
-        spoken_in = same = np.repeat(np.concatenate(langs), lengths)
-        alive = is_word
-        for size in range(1, sizes.stop):
-            if size > 1:
-                alive = alive[:-1] & alive[1:]
-            at = np.flatnonzero(alive)
-            keys, first, same_here = np.unique((same[at] << 32) | ids[at + size - 1], return_index=True, return_inverse=True)
-            same = np.zeros(len(ids), dtype=np.int64)
-            same[at] = same_here
-            spelled = [BLANK.join(words[i] for i in row) for row in ids[at[first][:, None] + np.arange(size)].tolist()]
-            spoken = [languages[i] for i in spoken_in[at[first]].tolist()]
-            if size in sizes:
-                n = np.bincount(same_here, weights=weights[at] * owned[at], minlength=len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(spoken, pa.string()), pa.array(spelled, pa.binary()), pa.array(np.full(len(keys), size)), pa.array(n)],
-                    ["lang", "phrase", "size", "n"]).filter(pa.array(n > 0))
-            else:
-                places = filter_places(spoken, spelled)
-                known = (shipped.value[places >> 6] >> (places & 63)) & 1 > 0
-                alive = alive.copy()
-                alive[at] = known[same_here]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, languages = Numbers({STOP: 0, END: 1}), Numbers()
-        parts: tuple[list, list, list] = ([], [], [])
+        vocabulary, ids, parsed = Vocabulary(), [], []
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            joined = END.join(batch.column("chunk").to_pylist()) + END
-            found = joined.replace(STOP, b" . ").replace(END, b" ! ").split()
-            parts[0].append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
-            parts[1].append(batch.column("parsed").to_numpy())
-            parts[2].append(np.fromiter(map(languages.__getitem__, batch.column("lang").to_pylist()), np.int64, batch.num_rows))
-            if sum(map(len, parts[0])) >= PART_WORDS:
-                yield from tally(*parts, list(numbers), list(languages))
-                parts = ([], [], [])
-        if parts[0]:
-            yield from tally(*parts, list(numbers), list(languages))
-
-    return (dictionary.mapInArrow(count, "lang string, phrase binary, size long, n long")
-            .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")))
+            for lang in batch.column("lang").unique().to_pylist():
+                part = batch.filter(pc.equal(batch.column("lang"), lang))
+                joined = END.join(part.column("chunk").to_pylist()) + END
+                found = joined.replace(STOP, b" . ").replace(END, b" ! ").split()
+                ids.append(np.fromiter(map(vocabulary.numbers(lang).__getitem__, found), np.int64, len(found)))
+                parsed.append(part.column("parsed").to_numpy())
+            if sum(map(len, ids)) >= PART_WORDS:
+                vocabulary.settle()
+                yield from tally(np.concatenate(ids), np.concatenate(parsed), vocabulary, sizes, overlap, shipped.value)
+                ids, parsed = [], []
+        if ids:
+            vocabulary.settle()
+            yield from tally(np.concatenate(ids), np.concatenate(parsed), vocabulary, sizes, overlap, shipped.value)
+
+    counted = dictionary.mapInArrow(count, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    marked = F.col("phrase").cast("string")
+    phrase = F.substring_index(marked, MARK, -1)
+    return counted.select(F.substring(marked, F.lit(1), F.length(marked) - F.length(phrase) - 1).alias("lang"), phrase.alias("phrase"), "n")
 
 
 def frequent_phrases(docs: DataFrame, least: int, most_words: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``most_words`` words found ``least`` times or more, and the number of words by language."""
     overlap = most_words - 1
     dictionary = checkpointed(chunk_dictionary(docs, overlap))
-    nothing = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    words = checkpointed(count_phrases(dictionary, range(1, 2), overlap, nothing))
+    words = checkpointed(count_phrases(dictionary, range(1, 2), overlap))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     found = words.where(F.col("n") >= least)
     for sizes in (range(2, 3), range(3, most_words + 1)):
@@ -216,23 +261,23 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     given = docs.select(F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"),
                         F.col(f"`{text_col}`").alias("text"))
     found, totals = frequent_phrases(given, least, most_words)
-    found = found.select("lang", F.col("phrase").cast("string").alias("phrase"), "size", "n")
     words = F.split("phrase", " ")
+    found = found.withColumn("size", F.size(words))
 
     def part(start: Column, length: Column) -> Column:
         return F.array_join(F.slice(words, start, length), " ")
 
     candidates = found.where("size > 1")
     cut = F.col("cut")
-    cuts = (candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size").cast("int") - 1)))
+    cuts = (candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
             .select("lang", "phrase", F.col("n").alias("a"), "cut", part(F.lit(1), cut).alias("left"),
                     part(cut + 1, F.size(words)).alias("right")))
     for side, count in (("left", "l"), ("right", "r")):
         cuts = cuts.join(found.select("lang", F.col("phrase").alias(side), F.col("n").alias(count)), ["lang", side])
     scored = (cuts.join(totals, "lang").withColumn("score", cut_score()).groupBy("lang", "phrase", "a", F.col("total").alias("n"))
               .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")))
-    spans = F.expr("flatten(transform(sequence(2, cast(size as int) - 1), w -> "
-                   "transform(sequence(1, cast(size as int) - w + 1), s -> struct(s, w))))")
+    spans = F.expr("flatten(transform(sequence(2, size - 1), w -> "
+                   "transform(sequence(1, size - w + 1), s -> struct(s, w))))")
     inside = (candidates.where("size > 2").withColumn("span", F.explode(spans))
               .groupBy("lang", part(F.col("span.s"), F.col("span.w")).alias("phrase")).agg(F.max("n").alias("longer")))
     left = (scored.join(inside, ["lang", "phrase"], "left")
