@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from admitlens.functions.text import rate_pct
 from admitlens.schemas import POST_FIELDS
 
 
@@ -23,3 +24,19 @@ def merge_posts(saved: DataFrame, crawled: DataFrame) -> DataFrame:
         F.min("record_id").alias("record_id"), F.sum("is_saved").cast("bigint").alias("saved_copies"),
         F.sum(1 - F.col("is_saved")).cast("bigint").alias("crawled_copies"),
         F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+
+
+def crawl_impact(clean: DataFrame) -> DataFrame:
+    """Acceptance rate per institution before and after a crawl was merged into the saved posts.
+
+    ``clean`` are the archive's posts that clean, with ``saved_copies``: posts
+    that were only crawled have none and count after the merge alone.
+    """
+    saved = F.col("saved_copies") > 0
+    counts = clean.groupBy("institution_id").agg(
+        F.count_if(saved).alias("posts_before"), F.count(F.lit(1)).alias("posts_after"),
+        F.count_if(saved & (F.col("status_binary") == 1)).alias("accepted_before"),
+        F.count_if(F.col("status_binary") == 1).alias("accepted_after"))
+    return (counts.withColumn("rate_before_pct", rate_pct("accepted_before", "posts_before"))
+            .withColumn("rate_after_pct", rate_pct("accepted_after", "posts_after"))
+            .withColumn("change_points", F.col("rate_after_pct") - F.col("rate_before_pct")))

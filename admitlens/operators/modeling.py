@@ -301,6 +301,23 @@ def score_scenarios(scenarios: DataFrame, models: DataFrame, priors: DataFrame)
             .orderBy("scenario_id"))
 
 
+def rank_institutions(scenarios: DataFrame, models: DataFrame, priors: DataFrame) -> DataFrame:
+    """Every what-if profile scored at every institution, best adjusted chance first.
+
+    Profiles need a GPA and a GRE flag, institutions a fitted model and a
+    published rate.  Institutions, a fixed-size table, join a profile as one
+    array.  Chances that agree to six decimals go by institution_id.
+    """
+    usable = (models.where(F.col("intercept").isNotNull()).join(priors, "institution_id", "left_semi")
+              .agg(F.array_sort(F.collect_list("institution_id"))).scalar())
+    everywhere = (scenarios.where(F.col("gpa").isNotNull() & F.col("gre_reported").isNotNull())
+                  .withColumn("institution_id", F.explode(usable)))
+    scored = score_scenarios(everywhere, models, priors)
+    best_first = Window.partitionBy("scenario_id").orderBy(F.desc(F.round("adjusted_pct", 6)), "institution_id")
+    return scored.select("scenario_id", "institution_id", "raw_pct", "adjusted_pct",
+                         F.row_number().over(best_first).cast("long").alias("chance_rank"))
+
+
 MODEL_COLUMNS = ["record_id", "institution_id", "status_binary", "gpa", "gre_reported"]
 
 

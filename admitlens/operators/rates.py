@@ -175,6 +175,27 @@ def gre_effect_adjusted(clean: DataFrame) -> DataFrame:
                  F.try_divide(total(a * d / n), total(b * c / n)).alias("adjusted_odds_ratio")))
 
 
+def rates_at_every_level(clean: DataFrame) -> DataFrame:
+    """Acceptance rate and mean GPA for every combination of institution, program and year, and for all posts.
+
+    ``level`` names the fields that a row is about; the others are null.  A
+    post without a field is left out of the levels that name it.  Posts are
+    counted at the finest level once, and only those counts are regrouped.
+    """
+    fields = {"institution": "institution_id", "program": "program", "year": "year"}
+    finest = (clean.groupBy("institution_id", "program", text.season_year("season").alias("year"))
+              .agg(F.count(F.lit(1)).alias("posts"), F.sum("status_binary").cast("long").alias("accepted"), F.sum("gpa").alias("gpas")))
+    named = [F.when(F.grouping(c) == 0, name) for name, c in fields.items()]
+    found = finest.cube(*fields.values()).agg(
+        F.coalesce(F.nullif(F.concat_ws(", ", *named), F.lit("")), F.lit("all")).alias("level"),
+        *[F.grouping(c).alias(f"without_{c}") for c in fields.values()],
+        F.sum("posts").alias("posts"), F.sum("accepted").alias("accepted"), F.sum("gpas").alias("gpas"))
+    for c in fields.values():
+        found = found.where((F.col(f"without_{c}") == 1) | F.col(c).isNotNull())
+    return found.select("level", *fields.values(), "posts", "accepted", text.rate_pct("accepted", "posts").alias("acceptance_rate_pct"),
+                        (F.col("gpas") / F.col("posts")).alias("mean_gpa"))
+
+
 def weekly_counts(clean_with_time: DataFrame) -> DataFrame:
     """Posts and acceptances per institution and UTC week (from Monday) of ``scraped_at``."""
     return (grouped_rate(clean_with_time.withColumn("week_start", week_start("scraped_at")),
@@ -289,3 +310,14 @@ TEMPORAL_ROWS_SQL = """
 SELECT record_id, institution, season, status_binary AS accepted
 FROM clean WHERE season IS NOT NULL
 """
+
+RATES_AT_EVERY_LEVEL_SQL = f"""
+SELECT concat_ws(', ', CASE WHEN grouping(institution_id) = 0 THEN 'institution' END,
+                 CASE WHEN grouping(program) = 0 THEN 'program' END, CASE WHEN grouping(year) = 0 THEN 'year' END) AS fields,
+       CASE WHEN fields = '' THEN 'all' ELSE fields END AS level, institution_id, program, year, count(*) AS posts,
+       CAST(sum(status_binary) AS BIGINT) AS accepted,
+       100.0::DOUBLE * sum(status_binary) / count(*) AS acceptance_rate_pct, avg(gpa) AS mean_gpa
+FROM (SELECT *, {_YEAR_EXPR} AS year FROM clean) t GROUP BY CUBE (institution_id, program, year)
+HAVING (grouping(institution_id) = 1 OR institution_id IS NOT NULL) AND (grouping(program) = 1 OR program IS NOT NULL)
+   AND (grouping(year) = 1 OR year IS NOT NULL)
+"""

@@ -118,19 +118,32 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
+def value_bytes(kind: T.DataType, value: Column) -> Column:
+    """Rough size of a value: its bytes for text, that of its contents for arrays, maps and structs, else 8."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
+            size = F.aggregate(value, F.lit(0).cast("bigint"), lambda total, x: total + value_bytes(kind.elementType, x))
+        else:
+            size = 8 * F.size(value)
+    elif isinstance(kind, T.MapType):
+        size = (value_bytes(T.ArrayType(kind.keyType), F.map_keys(value))
+                + value_bytes(T.ArrayType(kind.valueType), F.map_values(value)))
+    elif isinstance(kind, T.StructType):
+        size = sum((value_bytes(f.dataType, value[f.name]) for f in kind.fields), F.lit(0))
+    else:
+        size = F.lit(8)
+    return F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("bigint")
+
+
 def estimated_bytes(df: DataFrame) -> Column:
-    """A rough size of ``df``: 16 bytes a row, text lengths, and 8 bytes per other value.
+    """A rough size of ``df``: 16 bytes a row and those of its values.
 
     Compared with a budget well below executor memory, it keeps sides whose
-    text grows with the data from being broadcast.
+    texts or arrays grow with the data from being broadcast.
     """
-    per_row = F.lit(16)
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            per_row = per_row + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0))
-        else:
-            per_row = per_row + F.lit(8)
-    return F.sum(per_row.cast("bigint"))
+    return F.sum(sum((value_bytes(f.dataType, F.col(f"`{f.name}`")) for f in df.schema.fields), F.lit(16)).cast("bigint"))
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

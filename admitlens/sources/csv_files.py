@@ -48,7 +48,8 @@ def read_submissions_csv(spark: SparkSession, root: str, with_record_id: bool =
     """
     df = spark.read.schema(_text_schema(with_record_id)).options(**_CSV_OPTIONS).csv(root)
     if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
+        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+        df = df.withColumn("source_file", F.url_decode(encoded))
     missing = F.array(*[F.lit(t) for t in NA_TOKENS])
     cols = []
     if with_record_id:

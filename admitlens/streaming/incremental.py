@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from admitlens.functions.dates import week_start
 from admitlens.operators import cleaning, extraction
-from admitlens.schemas import CLEAN_COLUMNS, RAW_SUBMISSIONS, RESULT_PAGES
+from admitlens.schemas import CLEAN_COLUMNS, POST_FIELDS, RAW_SUBMISSIONS, RESULT_PAGES
 from admitlens.session import checkpointed, sized_broadcast
 
 
@@ -59,12 +59,12 @@ def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def _start_counts(spark: SparkSession, clean_dir: str, out_dir: str, checkpoint: str,
                   keys: list[Column | str], posts: str, once: bool) -> StreamingQuery:
     """Keep posts and acceptances by ``keys`` under ``out_dir``, one partition per clean batch."""
-    stream = (spark.readStream.schema(spark.read.parquet(f"{clean_dir}/clean").schema)
-              .parquet(f"{clean_dir}/clean"))
+    schema = spark.read.parquet(f"{clean_dir}/clean").schema
+    stream = spark.readStream.schema(schema).parquet(f"{clean_dir}/clean")
 
     def handle(arrived: DataFrame, _: int) -> None:
-        batches = arrived.select("batch_id").distinct()
-        rows = spark.read.parquet(f"{clean_dir}/clean").join(F.broadcast(batches), "batch_id", "left_semi")
+        batches = [row[0] for row in arrived.select("batch_id").distinct().collect()]
+        rows = spark.read.schema(schema).parquet(f"{clean_dir}/clean").where(F.col("batch_id").isin(batches))
         (rows.groupBy("batch_id", *keys)
          .agg(F.count(F.lit(1)).alias(posts), F.sum("status_binary").cast("bigint").alias("accepted"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -106,6 +106,22 @@ def latest_weekly(spark: SparkSession, out_dir: str) -> DataFrame:
                    "posts", "acceptance_rate_pct").orderBy("institution_id", "week_start")
 
 
+def start_distinct_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                          max_files_per_trigger: int = 1, once: bool = True) -> StreamingQuery:
+    """Append each distinct post to ``out_dir`` once, however late its copies arrive.
+
+    Posts are the same when all nine text fields agree, NULL with NULL.  The
+    state store keeps a digest of every post seen, not its text, and survives
+    restarts with the checkpoint.  It grows with the number of distinct posts:
+    for many, let the session keep state in RocksDB.
+    """
+    stream = (spark.readStream.schema(RAW_SUBMISSIONS)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*POST_FIELDS)), 256))
+    distinct = stream.select("record_id", *POST_FIELDS, digest.alias("digest")).dropDuplicates(["digest"]).drop("digest")
+    return _start(distinct.writeStream.format("parquet").option("path", out_dir), checkpoint, once)
+
+
 def start_page_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int = 1, buckets: int = 16,
                       once: bool = True) -> StreamingQuery:

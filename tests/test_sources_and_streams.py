@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from admitlens import session
 from admitlens.plans import catalog
-from admitlens.schemas import RAW_SUBMISSIONS
+from admitlens.schemas import CSV_HEADER, RAW_SUBMISSIONS
 from admitlens.sources import csv_files, warehouse
 from admitlens.sources.tables import Tables
 from admitlens.streaming import incremental
@@ -172,3 +173,27 @@ def test_counts_stay_when_a_clean_batch_is_written_again(spark, small_dir):
         "overwrite").parquet(batch)
     assert totals() == before
     assert sum(r.total_applications for r in before[0]) == catalog.clean_rows(spark, small_dir).count()
+
+
+def test_broadcast_sizes_count_what_arrays_maps_and_structs_hold(spark):
+    df = spark.sql("SELECT sequence(1, 100000) AS a, array('ab', NULL, 'cdef') AS t, map('k', array(1, 2)) AS m, "
+                   "struct('xyz' AS s, 1 AS n) AS `s.t`, CAST(NULL AS ARRAY<INT>) AS e, 'text' AS c")
+    assert df.agg(session.estimated_bytes(df)).head()[0] == 16 + 800_000 + 6 + (1 + 16) + (3 + 8) + 0 + 4
+
+
+def test_file_names_come_back_unchanged(spark):
+    folder = session.new_run_dir(spark, "names")
+    os.makedirs(folder)
+    name = "univ of x_ü 100%+1.csv"
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as file:
+        file.write(",".join(CSV_HEADER) + "\n" + "a,b,c,d,e,f,g,h,i\n")
+    assert csv_files.read_submissions_csv(spark, folder, with_record_id=False).head()["source_file"] == name
+
+
+def test_merging_batches_leaves_nothing_cached(spark, small_dir):
+    t = Tables(spark, small_dir)
+    table = f"{session.new_run_dir(spark, 'merge')}/applications"
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for k in range(3):
+        warehouse.merge_batch(t.raw_submissions.where(F.col("record_id") % 3 == k), t.school_aliases, t.institutions, table, k)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
