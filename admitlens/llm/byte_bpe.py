@@ -27,6 +27,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # Texts beyond this many characters are encoded in parts of about this length.
 PART_CHARS = 100_000
 
+# White space beyond this many characters is too long for the pattern.  All of it but the last
+# character is one piece, or all where the text ends with it.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 # A blank between two visible characters: no piece spans the place before it.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -56,8 +60,17 @@ def text_parts(text: str, part_chars: int = PART_CHARS) -> Iterator[str]:
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
     """Token ids of the whole text; none for a null or empty one."""
-    if not text:
-        return []
+    ids, start = [], 0
+    text = text or ""
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        ids += encode_parts(encoding, text[start:space.start()])
+        ids += encoding._encode_single_piece(text[space.start():end])
+        start = end
+    return ids + encode_parts(encoding, text[start:])
+
+
+def encode_parts(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return [token for part in text_parts(text) for token in encoding.encode_ordinary(part)]
 
 

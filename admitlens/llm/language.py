@@ -6,8 +6,8 @@ such longest pieces takes few pieces in its own language and many in another.
 The number of pieces, weighed by the bits it takes to point into the sample,
 estimates the cross entropy of the text; the lowest wins.
 
-Texts are cut at every word, so a word's pieces do not depend on its
-surroundings and each task parses a repeated word once.
+Texts are parsed whole, blanks included, so a piece may span words.  For speed a
+text is parsed in long stretches side by side, and only their ends cut a piece.
 """
 
 from __future__ import annotations
@@ -27,15 +27,14 @@ UNKNOWN = "und"
 SAMPLE_PASSAGES = 48
 PASSAGE_CHARS = 1000
 
-# Longer words are parsed in parts of this many characters.
-WORD_CHARS = 32
+# Bytes of a stretch, and bytes of text parsed at once.
+STRETCH_BYTES = 1024
+PART_BYTES = 1 << 21
 
-# Words whose costs a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
 
-
-def sample_text(labelled: DataFrame, text_col: str, lang_col: str) -> dict[str, str]:
-    """A bounded sample of text per language, most frequent language first.
+def sample_text(labelled: DataFrame, text_col: str, lang_col: str, passages: int = SAMPLE_PASSAGES,
+                passage_chars: int = PASSAGE_CHARS) -> dict[str, str]:
+    """At most ``passages`` passages of ``passage_chars`` characters per language, most frequent language first.
 
     One passage is drawn from every labelled text by hash, and the passages
     that come first in hash order are kept, so all texts have the same chance
@@ -43,17 +42,17 @@ def sample_text(labelled: DataFrame, text_col: str, lang_col: str) -> dict[str,
     """
     text, lang = F.col(f"`{text_col}`"), F.col(f"`{lang_col}`").cast("string")
     rank = F.xxhash64(text)
-    start = F.pmod(rank, F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
-    passages = (labelled.where(text.isNotNull() & lang.isNotNull())
+    start = F.pmod(rank, F.greatest(F.length(text) - passage_chars, F.lit(0)) + 1).cast("int") + 1
+    drawn = (labelled.where(text.isNotNull() & lang.isNotNull())
                 .select(lang.alias("lang"), rank.alias("rank"),
-                        F.pmod(F.xxhash64(rank), F.lit(SAMPLE_PASSAGES)).alias("place"),
-                        F.substring(text, start, F.lit(PASSAGE_CHARS)).alias("passage")))
-    kept = (passages.groupBy("lang", "place")
+                        F.pmod(F.xxhash64(rank), F.lit(passages)).alias("place"),
+                        F.substring(text, start, F.lit(passage_chars)).alias("passage")))
+    kept = (drawn.groupBy("lang", "place")
             .agg(F.min_by("passage", "rank").alias("passage"), F.count(F.lit(1)).alias("texts")))
     rows = (kept.groupBy("lang").agg(F.sum("texts").alias("texts"),
                                      F.concat_ws(" ", F.sort_array(F.collect_list("passage"))).alias("sample"))
             .orderBy(F.desc("texts"), "lang").collect())
-    samples = {r["lang"]: " ".join(words_of(r["sample"])) for r in rows}
+    samples = {r["lang"]: plain(r["sample"]) for r in rows}
     return {lang: sample for lang, sample in samples.items() if sample}
 
 
@@ -103,66 +102,50 @@ class SuffixAutomaton:
         table[rows, self.column[bytes_]] = states * 2 + (rows == 0)
         self.table = table.ravel()
 
-    def pieces(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def pieces(self, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Longest matches that cover each row of bytes, all rows advancing together."""
-        state = np.zeros(len(words), dtype=np.int64)
-        count = np.zeros(len(words), dtype=np.int64)
-        for at in range(words.shape[1]):
-            step = self.table[state * self.width + self.column[words[:, at]]]
+        state = np.zeros(len(rows), dtype=np.int64)
+        count = np.zeros(len(rows), dtype=np.int64)
+        columns = np.ascontiguousarray(self.column[rows].T)
+        for at, column in enumerate(columns):
+            step = self.table[state * self.width + column]
             count += (step & 1) * (at < lengths)
             state = step >> 1
         return count
 
 
-class WordCosts(dict):
-    """Row of each word in ``table``, which holds its cost in bits under every language."""
+def plain(text: str | None) -> str:
+    """The text in lower case with single blanks; empty if it has no letter."""
+    if not text or not any(found[0].isalpha() for found in LETTER.finditer(text)):
+        return ""
+    return " ".join(text.lower().split())
+
+
+class Languages:
+    """A suffix automaton for the sample of each language."""
 
     def __init__(self, samples: tuple[str, ...]):
-        super().__init__()
         encoded = [f" {s} ".encode() for s in samples]
         self.models = [(SuffixAutomaton(s), math.log2(len(s))) for s in encoded]
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.new: list[bytes] = []
-        self.table = np.empty((0, len(self.models)))
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self.table) + len(self.new)
-        self.new.append(f" {word} ".encode())
-        return row
-
-    def totals(self, texts: list[str | None]) -> np.ndarray:
-        """Cost of each text's words under every language; zeros for a text without letters."""
-        if not self.models:
-            return np.empty((len(texts), 0))
-        if len(self.table) > REMEMBERED_WORDS:
-            self.forget()
-        used = [np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-                for words in map(words_of, texts)]
-        self._cost_new_words()
-        return np.array([self.table[rows].sum(axis=0) for rows in used]).reshape(len(texts), -1)
-
-    def _cost_new_words(self) -> None:
-        if not self.new:
-            return
-        words = np.array(self.new, dtype=f"S{max(map(len, self.new))}")
-        lengths = np.array([len(w) for w in self.new])
-        grid = words.view(np.uint8).reshape(len(words), -1)
-        costs = [model.pieces(grid, lengths) * bits for model, bits in self.models]
-        self.table = np.concatenate([self.table, np.stack(costs, axis=1)])
-        self.new = []
-
-
-def words_of(text: str | None) -> list[str]:
-    """Lower-cased words, those longer than ``WORD_CHARS`` cut; none if the text has no letter."""
-    if not text or not LETTER.search(text):
-        return []
-    words = text.lower().split()
-    if max(map(len, words)) <= WORD_CHARS:
-        return words
-    return [w[at:at + WORD_CHARS] for w in words for at in range(0, len(w), WORD_CHARS)]
+
+    def costs(self, texts: list[str | None]) -> np.ndarray:
+        """Bits that each text's pieces take under every language; zeros for a text without letters."""
+        encoded = [f" {found} ".encode() if found else b"" for found in map(plain, texts)]
+        stretches = [-(-len(e) // STRETCH_BYTES) for e in encoded]
+        grid = np.frombuffer(b"".join(e.ljust(n * STRETCH_BYTES, b" ") for e, n in zip(encoded, stretches)), np.uint8)
+        grid = grid.reshape(-1, STRETCH_BYTES)
+        owners = np.repeat(np.arange(len(texts)), stretches)
+        place = np.arange(len(grid)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
+        lengths = np.minimum(np.array([len(e) for e in encoded], dtype=np.int64)[owners] - place * STRETCH_BYTES, STRETCH_BYTES)
+        columns = [np.bincount(owners, model.pieces(grid, lengths) * bits, len(texts)) for model, bits in self.models]
+        return np.stack(columns, axis=1) if columns else np.empty((len(texts), 0))
+
+
+def text_parts(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lists of about ``PART_BYTES`` characters."""
+    part = np.cumsum([len(t or "") for t in texts]) // PART_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(edges[:-1], edges[1:]))
 
 
 def predict_language(docs: DataFrame, samples: dict[str, str], id_col: str, text_col: str,
@@ -179,10 +162,9 @@ def predict_language(docs: DataFrame, samples: dict[str, str], id_col: str, text
     kept = [id_col, *more_cols]
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        costs = WordCosts(shipped.value)
+        models = Languages(shipped.value)
         for batch in batches:
-            totals = [costs.totals(batch["text"].iloc[at:at + 256].tolist())
-                      for at in range(0, len(batch), 256)]
+            totals = [models.costs(part) for part in text_parts(batch["text"].tolist())]
             yield batch[kept].assign(**choice(np.concatenate(totals), languages))
 
     source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text_col}`").alias("text"))

@@ -16,9 +16,6 @@ from admitlens.session import checkpointed, sized_broadcast
 
 SYMBOLS = r"[^#*$%&|<>]+"
 
-# A word's place in its text takes the low bits of a number, a hash of its window the rest.
-PLACE_BITS = 26
-
 # Share of its words that a document must keep without boilerplate.
 LEFT_SHARE = 0.5
 
@@ -26,34 +23,25 @@ LEFT_SHARE = 0.5
 def repeated_window_words(found: Column) -> Column:
     """Words that lie in a 3-word window which the text has twice or more, first ones included.
 
-    Windows are sorted by hash with their place beside it, so equal ones are
-    neighbours; neighbours count if their words are equal too.  Exact for
-    texts of up to 2**26 words.
+    Windows are told apart by a 64-bit hash and sorted by it, so equal ones
+    are neighbours wherever they stand in the text.
     """
-    place = (1 << PLACE_BITS) - 1
-    count = F.size(found)
-
-    def windows(i: Column) -> Column:
-        hashed = F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2))
-        return hashed.bitwiseAND(~place).bitwiseOR(i.cast("long"))
-
-    def same(a: Column, b: Column) -> Column:
-        i, j = (x.bitwiseAND(place).cast("int") for x in (a, b))
-        equal = [F.get(found, i + k) == F.get(found, j + k) for k in range(3)]
-        return (a.bitwiseXOR(b).bitwiseAND(~place) == 0) & equal[0] & equal[1] & equal[2]
+    def window(i: Column) -> Column:
+        return F.struct(F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)).alias("hash"), i.alias("place"))
 
-    def covered(ordered: Column) -> Column:
-        repeated = F.filter(ordered, lambda x, k: F.coalesce(same(x, F.get(ordered, k + 1)), F.lit(False))
-                            | F.coalesce(same(x, F.get(ordered, k - 1)), F.lit(False)))
-        return let(F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(place))), steps)
+    def covered(hashes: Column, places: Column) -> Column:
+        repeated = F.transform(hashes, lambda x, k: F.when(
+            F.coalesce(x == F.get(hashes, k + 1), F.lit(False)) | F.coalesce(x == F.get(hashes, k - 1), F.lit(False)), F.get(places, k)))
+        return let(F.sort_array(F.filter(repeated, lambda place: place.isNotNull())), steps)
 
     def steps(places: Column) -> Column:
         new = F.transform(places, lambda p, k: F.when(k == 0, 3).otherwise(
             F.least(F.lit(3), p - F.get(places, k - 1))).cast("long"))
         return F.aggregate(new, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    return F.when(count < 4, F.lit(0).cast("long")).otherwise(
-        let(F.sort_array(F.transform(F.sequence(F.lit(0), count - 3), windows)), covered))
+    return F.when(F.size(found) < 4, F.lit(0).cast("long")).otherwise(
+        let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(found) - 3), window)),
+            lambda ordered: let(ordered["hash"], lambda hashes: let(ordered["place"], lambda places: covered(hashes, places)))))
 
 
 def repeated_lines(lines: Column) -> Column:

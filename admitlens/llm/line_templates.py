@@ -67,6 +67,16 @@ def line_keys(lines: DataFrame) -> DataFrame:
     return ranked.where(F.size("best") >= F.col("needed")).select(*of_line, F.xxhash64("leaf", template).alias("key"))
 
 
+def lines_between(lines: Column, dropped: Column) -> Column:
+    """``lines`` without those at the ``dropped`` places, which are in order: the stretches between them, joined."""
+    def stretches(ends: Column) -> Column:
+        return F.transform(ends, lambda end, k: F.slice(
+            lines, F.when(k == 0, 1).otherwise(F.get(ends, k - 1) + 2),
+            end - F.when(k == 0, 0).otherwise(F.get(ends, k - 1) + 1)))
+
+    return F.flatten(let(F.array_append(dropped, F.size(lines)), stretches))
+
+
 class LineTemplates:
     """The recurring line templates of a corpus, and the corpus without them.
 
@@ -96,7 +106,8 @@ class LineTemplates:
         """
         whole = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + summand(x["leaf"]))
         return (self.docs.select(F.md5(self.text).alias("text_id"), numbered_lines(self.text).alias("lines")).distinct()
-                .select("text_id", F.size("lines").alias("n_lines"), whole.alias("whole"), F.inline("lines")))
+                .select("text_id", F.size("lines").alias("n_lines"), whole.alias("whole"), "lines")
+                .select("text_id", "n_lines", "whole", F.inline("lines")))
 
     def _with_tokens(self, lines: DataFrame) -> DataFrame:
         """The given lines with their ``tokens``, read again from the texts that have them."""
@@ -115,7 +126,7 @@ class LineTemplates:
         """
         packed = self.docs.select(F.struct("*").alias("row"), F.md5(self.text).alias("text_id"))
         text = F.col("row")[self.text_col]
-        left = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("dropped", i))
+        left = let(F.split(text, "\n"), lambda lines: lines_between(lines, F.col("dropped")))
         joined = packed.join(sized_broadcast(self.dropped), "text_id", "left")
         new = F.when(F.col("dropped").isNull(), text).otherwise(F.array_join(left, "\n"))
         columns = [new.alias(c) if c == self.text_col else F.col("row")[c].alias(c) for c in self.docs.columns]

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from admitlens.llm.text_columns import other_line
 from admitlens.session import checkpointed, sized_broadcast
 
 # A line recurs from this many unlike documents on.
@@ -42,6 +41,8 @@ def recurring_keys(lines: DataFrame) -> DataFrame:
                   F.collect_set(F.struct("key", "least")).alias("keys")))
     own_lines = F.col("n_lines") - F.col("n_shared")
     own = F.when((own_lines > 0) & (own_lines >= OWN_SHARE * F.col("n_lines")), F.col("whole") - F.col("shared"))
-    return enough(texts.select(own.alias("own"), F.col("keys.key").alias("all"), F.inline("keys"))
-                  .select("key", "least", F.coalesce("own", other_line(F.col("all"), F.col("key"))).alias("beside"))
-                  ).select("key")
+    smallest = F.slice(F.sort_array(F.col("keys.key")), 1, 2)
+    other = F.get("smallest", F.when(F.get("smallest", 0) == F.col("key"), 1).otherwise(0))
+    told = texts.select(own.alias("own"), smallest.alias("smallest"), "keys")
+    return enough(told.select("own", "smallest", F.inline("keys"))
+                  .select("key", "least", F.coalesce("own", other).alias("beside"))).select("key")

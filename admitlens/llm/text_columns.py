@@ -28,12 +28,3 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def uniform(*columns: Column) -> Column:
     """A number from 0 up to 1 that depends on the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
-
-
-def other_line(line_hashes: Column, line_hash: Column) -> Column:
-    """Smallest hash among a document's other lines (null if none): what surrounds a line.
-
-    A line that many documents share by being copies of one another has few
-    surroundings; one that unlike documents share has many.
-    """
-    return F.array_min(F.array_remove(line_hashes, line_hash))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from admitlens.llm.line_frequency import judge_documents
-from admitlens.llm.line_templates import LineTemplates
+from admitlens.llm.line_templates import LineTemplates, lines_between
 from admitlens.llm.site_quality import SiteQuality, text_traits
 from admitlens.llm.source_mix import SourceMix
 
@@ -118,6 +119,7 @@ def measures(text):
 def test_word_measures_equal_a_plain_count(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choice("abc") for _ in range(rng.randint(0, 30))) for _ in range(60)]
+    texts += ["a521414 b c u1 u2 a621688 b c u3 u4 a521414 b c u5"]
     texts += ["a b a b a b", "x\n\nx\n x\nx", "é# ü|*\tz\x0bq", " \n", "", None, "a b c " * 4000, "a\n" * 10]
     rows = [(i % 50, t, "en", None) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("row", F.lit("clash"))
@@ -197,3 +199,25 @@ def test_short_lines_recur_from_more_documents_on(spark):
             for i in range(30)]
     got = LineTemplates(spark.createDataFrame(rows, SCHEMA)).cleaned().collect()
     assert all(r["dropped"] == [1] for r in got)
+
+
+def test_texts_of_very_many_recurring_lines(spark):
+    """Each of six texts has 100,000 lines that all of them share, and 12,000 of its own."""
+    def spelled(i):
+        return "".join(chr(97 + i // 26 ** k % 26) for k in range(5))
+
+    shared = [f"{spelled(i)} is a line of the list" for i in range(100_000)]
+    own = [[f"{spelled(i)} stands in this text alone" for i in range(200_000 + 12_000 * k, 212_000 + 12_000 * k)] for k in range(6)]
+    docs = spark.createDataFrame([(k, "\n".join(shared + own[k]), "en", "host") for k in range(6)], SCHEMA).repartition(6)
+    began = time.time()
+    assert {r["words_left"] for r in judge_documents(docs).collect()} == {6 * 12_000}
+    assert {r["doc_id"]: r["text"] for r in LineTemplates(docs).cleaned().collect()} == {k: "\n".join(own[k]) for k in range(6)}
+    assert time.time() - began < 120
+
+
+def test_lines_between_the_dropped_ones(spark):
+    lines = [str(i) for i in range(6)]
+    cases = [[0], [5], [0, 1, 2, 3, 4, 5], [2, 3], [0, 2, 5]]
+    df = spark.createDataFrame([(lines, d) for d in cases], "lines array<string>, dropped array<int>")
+    got = [r[0] for r in df.select(lines_between(F.col("lines"), F.col("dropped"))).collect()]
+    assert got == [[x for i, x in enumerate(lines) if i not in d] for d in cases]

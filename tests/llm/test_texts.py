@@ -35,7 +35,7 @@ def test_language_of_texts_held_out_from_learning(spark, data_root):
     predicted = jobs.languages(spark, f"{data_root}/sf0.01").where("held_out")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
     right = predicted.join(docs, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0]
-    assert right > 0.93
+    assert right >= 0.96
 
 
 def test_language_of_odd_texts(spark):
@@ -43,7 +43,7 @@ def test_language_of_odd_texts(spark):
         [("the cat and the dog", "en"), ("der hund und die katze", "de"), (None, "de"), ("x", None)], "t string, l string")
     samples = language.sample_text(labelled, "t", "l")
     assert set(samples) == {"en", "de"}
-    table = spark.createDataFrame([(1, None), (2, "123 !"), (3, "the dog " * 9), (4, "die katze"), (4, "k" * 5000), (5, "")],
+    table = spark.createDataFrame([(1, None), (2, "12 ½ ²!"), (3, "the dog " * 9), (4, "die katze"), (4, "k" * 5000), (5, "")],
                                   "doc_id long, text string")
     got = [(r["doc_id"], r["lang_pred"], 0 <= r["score"] <= 1)
            for r in language.predict_language(table, samples, "doc_id", "text").collect()]
@@ -53,6 +53,15 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in alone} == {"und"}
 
 
+def test_matches_span_words():
+    models = language.Languages(("one two three four five", "five four three two one"))
+    forward, backward = models.costs(["two three four"])[0]
+    assert forward < backward
+    halves = ("one two " * 400 + "x") * 3
+    assert models.costs([halves, None, "", "12"])[1:].tolist() == [[0, 0]] * 3
+    assert np.array_equal(models.costs([None, halves])[1], models.costs([halves])[0])
+
+
 def test_url_rules_and_aliases(spark):
     pages = spark.createDataFrame([
         (1, "https://www.A.example.NET/de/1?q#f"), (2, "http://example.net/en/x"), (3, "http://example.com/de/1"),
@@ -95,6 +104,13 @@ def test_tokens_of_long_texts_equal_those_of_the_whole(spark):
     assert isinstance(whole, tiktoken.Encoding) and "TOKENIZER_DIR" in os.environ
 
 
+def test_tokens_of_long_white_space(spark):
+    encoding = byte_bpe.encoder(byte_bpe.read_ranks(spark))
+    for text in ("\n" * 2_000_000, " " * 1_000_000 + "word", "a" + "\t" * 20_000 + " b"):
+        assert encoding.decode(byte_bpe.encode(encoding, text)) == text
+    assert byte_bpe.encode(encoding, " " * 12_000 + "word") == encoding.encode_ordinary(" " * 12_000 + "word")
+
+
 def test_estimator_equals_its_sequential_form(spark):
     def sequential(bits):
         counts, total = [0, 0], 0.0
