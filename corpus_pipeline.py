@@ -6,13 +6,14 @@ but the last return the columns of the documents they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from admitlens.llm import byte_bpe
 from admitlens.llm.line_templates import LineTemplates
 from admitlens.llm.ngram_join import NgramJoin
 from admitlens.llm.site_quality import SiteQuality
 from admitlens.llm.source_mix import SourceMix
+from admitlens.llm.text_columns import WORD
 from admitlens.session import checkpointed
 from admitlens.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without recurring lines; one that had nothing else goes."""
     cleaned = LineTemplates(docs).cleaned()
-    return cleaned.where("dropped IS NULL OR trim(text) != ''").drop("dropped")
+    return cleaned.where(F.col("dropped").isNull() | F.col("text").rlike(WORD)).drop("dropped")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
