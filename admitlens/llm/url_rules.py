@@ -45,14 +45,37 @@ def url_address(url: Column) -> Column:
     return F.when(url_host(url) != "", address)
 
 
+def without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` segments carried out; ``..`` never leads above the root."""
+    parts = F.split(path, "/")
+    dots = F.array(F.lit("."), F.lit(".."))
+    folder = F.when(F.array_contains(dots, F.element_at(parts, -1)), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+
+    def follow(kept: Column, part: Column) -> Column:
+        return (F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+                .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+
+    return F.array_join(F.aggregate(F.concat(parts, folder), F.array().cast("array<string>"), follow), "/")
+
+
 def absolute_url(link: Column, page_url: Column) -> Column:
     """``link`` as found on the page at ``page_url``, with what it leaves out filled in."""
     site = F.concat(F.lit("http://"), url_host(page_url))
     folder = F.regexp_extract(url_path(page_url), r"(?s)^(.*/)", 1)
-    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
-            .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-            .when(link.startswith("/"), F.concat(site, link))
-            .when(link != "", F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
+    filled = (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+              .when(link.startswith("//"), F.concat(F.lit("http:"), link))
+              .when(link.startswith("/"), F.concat(site, link))
+              .when(link.startswith("?"), F.concat(site, url_path(page_url), link))
+              .when(link.startswith("#"), page_url)
+              .when(link != "", F.concat(site, F.when(folder == "", "/").otherwise(folder), link)))
+    return F.concat(F.regexp_extract(filled, r"(?s)^(.*?://[^/?#]*)", 1), without_dots(url_path(filled)),
+                    F.regexp_extract(filled, r"(?s)^.*?://[^?#]*(.*)", 1))
+
+
+def decoded(link: Column) -> Column:
+    """``link`` with the HTML entities of slash and ampersand read."""
+    slashes = F.regexp_replace(link, r"(?i)&(?:sol|#0*47|#x0*2f);", "/")
+    return F.regexp_replace(slashes, r"(?i)&(?:amp|#0*38|#x0*26);", "&")
 
 
 def page_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
@@ -60,7 +83,7 @@ def page_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     url, html = F.col(f"`{url_col}`"), F.col(f"`{html_col}`")
     found = F.array(F.regexp_extract(html, CANONICAL_LINK, 1), F.regexp_extract(html, REFRESH_TARGET, 1))
     return (pages.select(url.alias("from_url"), F.explode(found).alias("link")).where("link != ''")
-            .select("from_url", absolute_url(F.col("link"), F.col("from_url")).alias("to_url")))
+            .select("from_url", absolute_url(decoded(F.col("link")), F.col("from_url")).alias("to_url")))
 
 
 def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

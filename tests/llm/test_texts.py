@@ -6,6 +6,7 @@ import math
 import os
 import random
 from collections import Counter
+from urllib.parse import urljoin
 
 import numpy as np
 import tiktoken
@@ -82,10 +83,63 @@ def test_url_rules_and_aliases(spark):
 
 def test_links_found_in_pages(spark):
     html = ['<LINK href="/b" rel="canonical">', "<meta http-equiv=refresh content='0; URL=http://c.info/'>",
-            '<link rel=canonical href=d>', '<link rel="stylesheet" href="/s.css">', None]
+            '<link rel=canonical href=d>', '<link rel="stylesheet" href="/s.css">', None,
+            '<link rel=canonical href="?a=1&amp;b=2">', '<link rel=canonical href="#top">']
     pages = spark.createDataFrame([("http://a.info/x/y", h) for h in html], "url string, html string")
     assert [r["to_url"] for r in url_rules.page_links(pages, "url", "html").collect()] == [
-        "http://a.info/b", "http://c.info/", "http://a.info/x/d"]
+        "http://a.info/b", "http://c.info/", "http://a.info/x/d", "http://a.info/x/y?a=1&b=2", "http://a.info/x/y"]
+
+
+def test_relative_links_are_resolved_like_a_browser_does(spark):
+    base = "http://a.info/b/c/d?q"
+    links = ["../e", "./e", "../../../e", "..", ".", "e/../f?x=../y", "/b/./c/../e", "//h.info/a/b", "https://h.info", "e/"]
+    whole = {"//h.info/a/../b": "http://h.info/b", "https://h.info/x/..?y": "https://h.info/?y"}
+    table = spark.createDataFrame([(link,) for link in [*links, *whole]], "link string")
+    got = [r[0] for r in table.select(url_rules.absolute_url(F.col("link"), F.lit(base))).collect()]
+    assert got == [urljoin(base, link) for link in links] + list(whole.values())
+
+
+def plain_verdicts(urls, rules, links):
+    """Verdict of every URL, its rules tried one by one and its aliases followed link by link."""
+    def parts(url):
+        host, _, path = url.split("://")[1].partition("/")
+        return host, "/" + path
+
+    def ruled(url):
+        host, path = parts(url)
+        fits = [(len(h + p), len(h), v == "allow", v) for h, p, v in rules
+                if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return max(fits)[3] if fits else None
+
+    def verdict(url):
+        if ruled(url):
+            return ruled(url)
+        reached, left = {url}, [url]
+        while left:
+            at = left.pop()
+            near = {b for a, b in links if a == at} | {a for a, b in links if b == at}
+            left += near - reached
+            reached |= near
+        said = {ruled(u) for u in reached} - {None}
+        return "block" if said == {"block"} else "allow"
+
+    return {url: verdict(url) for url in urls}
+
+
+def test_verdicts_equal_those_of_single_urls(spark):
+    rng = random.Random(4)
+    hosts = [f"{a}{b}.{c}" for a in ("", "w.", "v.") for b in "xyz" for c in ("info", "biz")]
+    urls = sorted({f"http://{rng.choice(hosts)}/{rng.choice('ab')}/{rng.randrange(6)}" for _ in range(150)})
+    rules = [("x.info", "/", "block"), ("w.x.info", "/a/", "allow"), ("y.biz", "/b/", "block"), ("z.biz", "/a/1", "allow"),
+             ("v.y.biz", "/", "allow")]
+    links = [tuple(rng.sample(urls, 2)) for _ in range(70)]
+    got = url_rules.judge_urls(
+        spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+        spark.createDataFrame(rules, "host string, path string, verdict string"),
+        spark.createDataFrame(links, "from_url string, to_url string"), "page_id", "url").collect()
+    want = plain_verdicts(urls, rules, links)
+    assert {urls[r["page_id"]]: r["verdict"] for r in got} == want
+    assert len(got) == len(urls) and set(want.values()) == {"allow", "block"}
 
 
 def test_tokens_of_long_texts_equal_those_of_the_whole(spark):
