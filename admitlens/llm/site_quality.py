@@ -1,7 +1,9 @@
 """Quality classification from a document's own text and the record of its site.
 
 A document's evidence is the sum of log likelihood ratios of simple text
-traits, counted over the labelled documents.  Its prior is hierarchical: the
+traits, counted over the labelled documents.  One trait is how far its words
+lean towards those of good documents, learned from other labelled documents
+than those that say how much the lean tells.  Its prior is hierarchical: the
 share of good documents at its site's path, shrunk towards that of the host,
 which is shrunk towards that of all documents.  How far sparse sites are
 shrunk is itself estimated from how much sites differ (empirical Bayes).
@@ -11,9 +13,17 @@ per trait value and per site.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
-from admitlens.llm.text_columns import let, words
+from admitlens.llm.text_columns import let, uniform, words
+from admitlens.llm.word_scan import ScannedWords, batch_parts, scan_words
 from admitlens.session import checkpointed, sized_broadcast
 
 # Added to every count of a trait value, so that unseen values say nothing.
@@ -22,6 +32,12 @@ SMOOTHING = 1.0
 MOST_PRIOR_ROWS = 1e6
 # Distinct words are counted in stretches of this many words, as their share falls with a text's length.
 STRETCH = 64
+# Words share this many places by their hash.
+WORD_PLACES = 1 << 18
+# The lean of a text's words, a mean log likelihood ratio, is told apart in steps of this size.
+LEAN_STEP = 0.1
+MOST_LEAN_STEPS = 40
+LEAN = 6  # its place among the traits
 
 
 def distinct_share(found: Column) -> Column:
@@ -55,7 +71,53 @@ def text_traits(text: Column) -> Column:
     return F.coalesce(let(words(text), measured), F.array(*[F.lit(0)] * 6))
 
 
-def trait_key(trait: Column, value: Column) -> Column:
+def word_places(found: ScannedWords) -> np.ndarray:
+    return (found.hashes % np.uint64(WORD_PLACES)).astype(np.int64)
+
+
+def count_words_by_label(labelled: DataFrame) -> DataFrame:
+    """``place``, ``good``, ``bad``: documents of either label with a word there, from ``text`` and ``good``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, WORD_PLACES), dtype=np.int64)
+        for part in (p for batch in batches for p in batch_parts(batch)):
+            found = scan_words(part.column("text"), lower=True)
+            good = part.column("good").to_numpy()
+            once = np.unique(found.owners * WORD_PLACES + word_places(found))
+            owners, places = np.divmod(once, WORD_PLACES)
+            for label in (0, 1):
+                totals[label] += np.bincount(places[good[owners] == label], minlength=WORD_PLACES)
+        used = np.flatnonzero(totals.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, totals[::-1, used])], ["place", "good", "bad"])
+
+    return (labelled.select("text", "good").mapInArrow(count, "place long, good long, bad long")
+            .groupBy("place").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")))
+
+
+def word_ratios(counts: pa.Table, good: int, bad: int) -> np.ndarray:
+    """Log likelihood ratio of a good document for a word at each place; 0 where none was seen."""
+    ratios = np.zeros(WORD_PLACES)
+    with_good, with_bad = counts["good"].to_numpy(), counts["bad"].to_numpy()
+    ratios[counts["place"].to_numpy()] = (np.log((with_good + SMOOTHING) / (good + 2 * SMOOTHING))
+                                          - np.log((with_bad + SMOOTHING) / (bad + 2 * SMOOTHING)))
+    return ratios
+
+
+def word_lean(text: Column, ratios: Broadcast) -> Column:
+    """Mean ratio of a text's words, in steps from 0 to twice ``MOST_LEAN_STEPS``; the middle without words."""
+    def lean(texts: pa.Array) -> pa.Array:
+        steps = [np.zeros(0, dtype=np.int32)]
+        for part in batch_parts(pa.record_batch([texts], ["text"])):
+            found = scan_words(part.column("text"), lower=True)
+            total = np.bincount(found.owners, weights=ratios.value[word_places(found)], minlength=part.num_rows)
+            rounded = np.rint(total / np.maximum(found.counts, 1) / LEAN_STEP)
+            steps.append(np.clip(rounded, -MOST_LEAN_STEPS, MOST_LEAN_STEPS).astype(np.int32) + MOST_LEAN_STEPS)
+        return pa.array(np.concatenate(steps))
+
+    lean.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(lean, "int")(text)
+
+
+def trait_key(trait: Column | int, value: Column | int) -> Column | int:
     return trait * 1000 + value
 
 
@@ -85,36 +147,53 @@ class SiteQuality:
     ``labels`` holds a 0/1 ``label_col`` per id; null labels are ignored and
     repeated ones averaged.  ``host_col`` names the site, ``path_col`` the part
     of it; a null site is a site of its own.  Without any label every document
-    counts as good.
+    counts as good.  What words say is learned from about ``word_rows``
+    labelled documents, at most half of them; all else from every label.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 host_col: str = "source", path_col: str = "lang", label_col: str = "quality"):
+                 host_col: str = "source", path_col: str = "lang", label_col: str = "quality",
+                 word_rows: int = 50_000):
         self.id, self.text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
         self.site = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0")) for c in (host_col, path_col)]
+        good = checkpointed(
+            labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label"))
+            .groupBy("id").agg(F.avg("label").alias("label")).where("label IS NOT NULL")
+            .select("id", (F.col("label") >= 0.5).cast("int").alias("good")))
+        teaches = uniform(F.col("id")) < min(word_rows / max(good.count(), 1), 0.5)
+        self.word_ratios = self._fit_words(docs, good.where(teaches))
         self.traits = checkpointed(self._described(docs).drop("row"))
-        good = (labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").alias("label"))
-                .groupBy("id").agg(F.avg("label").alias("label")).where("label IS NOT NULL")
-                .withColumn("good", (F.col("label") >= 0.5).cast("int")))
-        self.known = checkpointed(self.traits.join(good.select("id", "good"), "id"))
+        self.known = checkpointed(self.traits.join(good.withColumn("teaches", teaches), "id"))
         total = self.known.agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")).head()
         self.rows, self.good = total["n"], total["good"] or 0
         self.share = (self.good + 1) / (self.rows + 2) if self.rows else 1 - 1e-9
         self.ratios = self._fit_ratios()
         self.hosts, self.paths = self._fit_sites()
 
+    def _fit_words(self, docs: DataFrame, teachers: DataFrame) -> Broadcast:
+        """What a word at each place says for a good document."""
+        labelled = docs.select(self.id.alias("id"), self.text.alias("text")).join(sized_broadcast(teachers), "id")
+        counts = count_words_by_label(labelled).toArrow()
+        total = teachers.agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("bad")).head()
+        return docs.sparkSession.sparkContext.broadcast(word_ratios(counts, total["good"], total["bad"]))
+
     def _described(self, docs: DataFrame) -> DataFrame:
+        traits = F.concat(text_traits(self.text), F.array(word_lean(self.text, self.word_ratios)))
         return docs.select(F.struct("*").alias("row"), self.id.alias("id"), self.site[0].alias("host"),
-                           self.site[1].alias("path"), text_traits(self.text).alias("traits"))
+                           self.site[1].alias("path"), traits.alias("traits"))
 
     def _fit_ratios(self) -> dict[int, float]:
         """What each value of each trait says for a good document, by ``trait_key``."""
-        counts = (self.known.select("good", F.posexplode("traits").alias("trait", "value"))
-                  .groupBy(trait_key(F.col("trait"), F.col("value")).alias("key"))
-                  .agg(F.sum("good").alias("good"), F.count(F.lit(1)).alias("rows")))
-        good = (F.col("good") + SMOOTHING) / (self.good + SMOOTHING)
-        bad = (F.col("rows") - F.col("good") + SMOOTHING) / (self.rows - self.good + SMOOTHING)
-        return {r["key"]: r["ratio"] for r in counts.select("key", F.log(good / bad).alias("ratio")).collect()}
+        rows = self.known.select("good", "teaches", F.posexplode("traits").alias("trait", "value"))
+        counts = (rows.where((F.col("trait") != LEAN) | ~F.col("teaches")).groupBy("trait", "value")
+                  .agg(F.sum("good").alias("good"), F.count_if(F.col("good") == 0).alias("bad")).collect())
+        good, bad = Counter(), Counter()
+        for r in counts:
+            good[r["trait"]] += r["good"]
+            bad[r["trait"]] += r["bad"]
+        return {trait_key(r["trait"], r["value"]): math.log(
+            (r["good"] + SMOOTHING) / (good[r["trait"]] + SMOOTHING) * (bad[r["trait"]] + SMOOTHING) / (r["bad"] + SMOOTHING))
+            for r in counts}
 
     def _fit_sites(self) -> tuple[DataFrame, DataFrame]:
         """Posterior share of good documents per host, and per path within its host."""

@@ -45,6 +45,16 @@ def test_quality_of_documents_without_a_label(spark):
     assert model.kept(docs).count() == sum(kept.values())
 
 
+def test_texts_of_equal_shape_are_told_apart_by_their_words(spark):
+    """Made-up texts of the same word lengths, letters and repeats; only the words differ."""
+    rng = random.Random(8)
+    words = {1: ["river", "stone", "cloud", "field", "grass", "light"], 0: ["prize", "bonus", "click", "cheap", "offer", "deals"]}
+    rows = [(i, " ".join(rng.choice(words[i % 2]) for _ in range(40)), "en", "s") for i in range(400)]
+    model = SiteQuality(spark.createDataFrame(rows, SCHEMA),
+                        spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int"))
+    assert all(r["kept"] == (r["doc_id"] % 2 == 1) for r in model.judged().where("doc_id >= 300").collect())
+
+
 def test_share_of_distinct_words_means_the_same_at_every_length(spark):
     texts = [" ".join(f"w{i % 50}" for i in range(size)) for size in (64, 100, 5000, 50_000)] + ["a a a a", "a b", None]
     table = spark.createDataFrame([(t,) for t in texts], "text string")
