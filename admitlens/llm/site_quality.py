@@ -1,7 +1,8 @@
 """Quality classification from a document's own text and the record of its site.
 
-A document's evidence is the sum of log likelihood ratios of simple text
-traits, counted over the labelled documents.  One trait is how far its words
+A document's evidence is a weighted sum of log likelihood ratios of simple text
+traits, counted over the labelled documents; traits that say the same share
+their weight by a logistic regression.  One trait is how far its words
 lean towards those of good documents, learned from other labelled documents
 than those that say how much the lean tells.  Its prior is hierarchical: the
 share of good documents at its site's path, shrunk towards that of the host,
@@ -20,6 +21,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 
 from admitlens.llm.text_columns import let, uniform, words
@@ -34,9 +37,12 @@ MOST_PRIOR_ROWS = 1e6
 STRETCH = 64
 # Words share this many places by their hash.
 WORD_PLACES = 1 << 18
+WORD_PRIOR = 4.0
 # The lean of a text's words, a mean log likelihood ratio, is told apart in steps of this size.
-LEAN_STEP = 0.1
-MOST_LEAN_STEPS = 40
+LEAN_STEP = 0.25
+MOST_LEAN_STEPS = 8
+# Keeps the traits' weights finite where the labels are told apart without a fault.
+FIT_PENALTY = 1e-4
 LEAN = 6  # its place among the traits
 
 
@@ -94,11 +100,15 @@ def count_words_by_label(labelled: DataFrame) -> DataFrame:
 
 
 def word_ratios(counts: pa.Table, good: int, bad: int) -> np.ndarray:
-    """Log likelihood ratio of a good document for a word at each place; 0 where none was seen."""
+    """Log likelihood ratio of a good document for a word at each place; 0 where none was seen.
+
+    Every place starts with ``WORD_PRIOR`` documents of the overall mix, so that rare words say little.
+    """
     ratios = np.zeros(WORD_PLACES)
-    with_good, with_bad = counts["good"].to_numpy(), counts["bad"].to_numpy()
-    ratios[counts["place"].to_numpy()] = (np.log((with_good + SMOOTHING) / (good + 2 * SMOOTHING))
-                                          - np.log((with_bad + SMOOTHING) / (bad + 2 * SMOOTHING)))
+    if good and bad:
+        prior = WORD_PRIOR / (good + bad)
+        ratios[counts["place"].to_numpy()] = (np.log(counts["good"].to_numpy() / good + prior)
+                                              - np.log(counts["bad"].to_numpy() / bad + prior))
     return ratios
 
 
@@ -168,6 +178,7 @@ class SiteQuality:
         self.rows, self.good = total["n"], total["good"] or 0
         self.share = (self.good + 1) / (self.rows + 2) if self.rows else 1 - 1e-9
         self.ratios = self._fit_ratios()
+        self.weights, self.offset = self._fit_weights()
         self.hosts, self.paths = self._fit_sites()
 
     def _fit_words(self, docs: DataFrame, teachers: DataFrame) -> Broadcast:
@@ -195,6 +206,24 @@ class SiteQuality:
             (r["good"] + SMOOTHING) / (good[r["trait"]] + SMOOTHING) * (bad[r["trait"]] + SMOOTHING) / (r["bad"] + SMOOTHING))
             for r in counts}
 
+    def _said(self) -> Column:
+        """The log likelihood ratio of each of a row's traits; 0 for values without a label."""
+        if not self.ratios:
+            return F.transform("traits", lambda value: F.lit(0.0))
+        ratios = F.create_map(*[F.lit(x) for item in self.ratios.items() for x in item])
+        return F.transform("traits", lambda value, trait: F.coalesce(ratios[trait_key(trait, value)], F.lit(0.0)))
+
+    def _fit_weights(self) -> tuple[list[float], float]:
+        """Weight of each trait's ratio and what is added to their sum; plain sums without labels of both kinds."""
+        rows = checkpointed(self.known.where(~F.col("teaches")).groupBy("traits", "good").agg(F.count(F.lit(1)).alias("rows"))
+                            .select("good", "rows", self._said().alias("ratios")))
+        if rows.select("good").distinct().count() < 2:
+            return [1.0] * (LEAN + 1), 0.0
+        rows = rows.withColumn("said", array_to_vector("ratios"))
+        fitted = LogisticRegression(featuresCol="said", labelCol="good", weightCol="rows", maxIter=30,
+                                    regParam=FIT_PENALTY, standardization=False).fit(rows)
+        return fitted.coefficients.toArray().tolist(), fitted.intercept - math.log(self.share / (1 - self.share))
+
     def _fit_sites(self) -> tuple[DataFrame, DataFrame]:
         """Posterior share of good documents per host, and per path within its host."""
         counts = checkpointed(self.known.groupBy("host", "path")
@@ -212,11 +241,8 @@ class SiteQuality:
 
     def _judged(self, described: DataFrame) -> DataFrame:
         """Add ``evidence``, ``site_share`` and ``quality`` to rows with traits and site."""
-        evidence = F.lit(0.0)
-        if self.ratios:
-            ratios = F.create_map(*[F.lit(x) for item in self.ratios.items() for x in item])
-            said = F.transform("traits", lambda value, trait: F.coalesce(ratios[trait_key(trait, value)], F.lit(0.0)))
-            evidence = F.aggregate(said, F.lit(0.0), lambda total, ratio: total + ratio)
+        weighted = F.zip_with(self._said(), F.array(*map(F.lit, self.weights)), lambda ratio, weight: ratio * weight)
+        evidence = F.aggregate(weighted, F.lit(self.offset), lambda total, ratio: total + ratio)
         share = F.coalesce("path_share", "host_share", F.lit(self.share))
         return (described.join(sized_broadcast(self.hosts), "host", "left")
                 .join(sized_broadcast(self.paths), ["host", "path"], "left")

@@ -55,6 +55,21 @@ def test_texts_of_equal_shape_are_told_apart_by_their_words(spark):
     assert all(r["kept"] == (r["doc_id"] % 2 == 1) for r in model.judged().where("doc_id >= 300").collect())
 
 
+def test_quality_of_labels_held_out_from_fitting(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    judged = SiteQuality(docs, labels.where(~held_out)).judged().select("doc_id", "kept")
+    right = judged.join(labels.where(held_out), "doc_id").agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int")))
+    assert right.head()[0] >= 0.994
+
+
+def test_quality_with_very_few_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", "en", "a"), (2, "other words", None, "b"), (3, None, "en", "a")], SCHEMA)
+    for labels in ([(1, 1)], [(1, 0)], [(1, 1), (2, 0)]):
+        model = SiteQuality(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        assert all(0 <= r["quality"] <= 1 for r in model.judged().collect())
+
+
 def test_share_of_distinct_words_means_the_same_at_every_length(spark):
     texts = [" ".join(f"w{i % 50}" for i in range(size)) for size in (64, 100, 5000, 50_000)] + ["a a a a", "a b", None]
     table = spark.createDataFrame([(t,) for t in texts], "text string")
