@@ -3,7 +3,7 @@
 Plan shape: pick the fetch that counts for each crawl page from page
 metadata alone (one shuffle on (crawl_id, page) that carries no HTML); parse
 each stored good page's first table body in Python where the page lies
-(``mapInPandas``, the only Python step) and keep the parsed rows of the
+(a UDF, the only Python step) and keep the parsed rows of the
 chosen fetches with a semi-join on page_id, so HTML never crosses a shuffle;
 then, natively, number each row's owning primary row with a window per page
 and fold tags and comments into their post with one aggregate that reuses the
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark import cloudpickle
 
 from admitlens.functions import html_rows, text
-from admitlens.functions.html_rows import STRUCTURE_SCHEMA, page_structure
+from admitlens.functions.html_rows import ROWS_SCHEMA, page_rows
 from admitlens.session import checkpointed, sized_broadcast
 
 # Ship the parser to Python workers by value, so executors need no installed package.
@@ -77,12 +77,15 @@ def page_structure_rows(chosen: DataFrame) -> DataFrame:
     """Parse good pages into a 'tbody' marker plus one row per direct ``tr`` of the first tbody.
 
     Only 200 pages whose text mentions a tbody reach Python; the rest are
-    settled by a native filter.
+    settled by a native filter.  A plain UDF is handed a hundred pages at a
+    time, so a worker's memory depends neither on the table nor on its files.
+    It is marked nondeterministic so that no page is parsed twice.
     """
+    parse = F.udf(page_rows, ROWS_SCHEMA, useArrow=False).asNondeterministic()
     candidates = (chosen.where((F.col("status_code") == 200) & F.col("html").isNotNull()
                                & F.col("html").rlike("(?i)<tbody"))
-                  .select("page_id", "crawl_id", "page", "query", "html"))
-    return candidates.mapInPandas(page_structure, STRUCTURE_SCHEMA)
+                  .select("page_id", "crawl_id", "page", "query", parse("html").alias("rows")))
+    return candidates.select("page_id", "crawl_id", "page", "query", F.inline("rows"))
 
 
 def explode_table_rows(structure: DataFrame) -> DataFrame:

@@ -144,3 +144,17 @@ def test_page_stream_corrects_crawls_that_later_fetches_change(spark, tmp_path):
         _pages(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/pages")
         incremental.start_page_stream(spark, f"{tmp_path}/pages", f"{tmp_path}/out", f"{tmp_path}/ckpt").awaitTermination()
         assert {(r.crawl_id, r.program) for r in incremental.stream_posts(spark, f"{tmp_path}/out").collect()} == posts
+
+
+def test_pages_reach_the_parser_a_few_at_a_time(spark, monkeypatch):
+    """60 MB of pages made up for the test; the stand-in parser tells how much memory its process has used."""
+    def memory_used(_):
+        import resource
+        return [{"row_idx": resource.getrusage(resource.RUSAGE_SELF).ru_maxrss}]
+
+    monkeypatch.setattr(extraction, "page_rows", memory_used)
+    pages = spark.range(0, 4000, 1, 1).select(
+        F.col("id").alias("page_id"), F.lit(1).cast("long").alias("crawl_id"), F.lit(1).alias("page"), F.lit("q").alias("query"),
+        F.lit(200).alias("status_code"), F.concat(F.lit("<tbody>"), F.repeat(F.col("id").cast("string"), 4000)).alias("html"))
+    first, last = extraction.page_structure_rows(pages).agg(F.min("row_idx"), F.max("row_idx")).head()
+    assert last - first < 30_000
