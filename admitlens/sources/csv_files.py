@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from admitlens.schemas import CSV_HEADER, POST_FIELDS
-from admitlens.session import checkpointed
+from admitlens.session import checkpointed, even_parts
 
 # Cell texts that the export's readers treat as missing values.
 NA_TOKENS = [
@@ -70,7 +70,7 @@ def write_submissions_csv(posts: DataFrame, root: str, with_record_id: bool = Fa
     header = (["record_id"] if with_record_id else []) + CSV_HEADER
     out = checkpointed(posts.select(*[F.col(n).cast("string").alias(h) for n, h in zip(names, header)],
                                     "source_file"))
-    (out.write.mode("overwrite").partitionBy("source_file").option("partitionOverwriteMode", "dynamic")
+    (even_parts(out, "source_file").write.mode("overwrite").partitionBy("source_file").option("partitionOverwriteMode", "dynamic")
      .options(**_CSV_OPTIONS).option("quoteAll", "false").csv(root))
     return (out.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_written"))
             .orderBy("source_file"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from admitlens import session
 from admitlens.plans import catalog
-from admitlens.schemas import CSV_HEADER, RAW_SUBMISSIONS
+from admitlens.schemas import CSV_HEADER, POST_FIELDS, RAW_SUBMISSIONS
 from admitlens.sources import csv_files, warehouse
 from admitlens.sources.tables import Tables
 from admitlens.streaming import incremental
@@ -197,3 +197,17 @@ def test_merging_batches_leaves_nothing_cached(spark, small_dir):
     for k in range(3):
         warehouse.merge_batch(t.raw_submissions.where(F.col("record_id") % 3 == k), t.school_aliases, t.institutions, table, k)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
+def test_partitioned_writes_sort_small_parts_of_large_searches(spark, tmp_path, monkeypatch):
+    """Posts made up for the test: one search holds nearly all, and they come in a single partition."""
+    monkeypatch.setattr(session, "PART_BYTES", 40_000)
+    posts = spark.range(0, 3000, 1, 1).select(
+        F.when(F.col("id") < 10, "b.csv").otherwise("a.csv").alias("source_file"),
+        *[F.concat(F.lit(f"{c} "), F.col("id").cast("string")).alias(c) for c in POST_FIELDS])
+    written = csv_files.write_submissions_csv(posts, f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in written] == [("a.csv", 2990), ("b.csv", 10)]
+    back = csv_files.read_submissions_csv(spark, f"{tmp_path}/out", with_record_id=False)
+    assert sorted(back.select("source_file", *POST_FIELDS).collect()) == sorted(posts.collect())
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 600
