@@ -1,252 +1,366 @@
 """Score texts by context-tree weighting over bytes, learned from the corpus itself.
 
-A text is a sequence of words, each ended by a blank, and an end of text.  A
-byte is eight binary decisions, and each is predicted from the bytes before it
-in its word: every number of preceding bytes up to ``depth`` is a node of a
-context tree, with a Krichevsky-Trofimov estimate from the counts of the
-training texts, and the estimates of all depths are mixed by the tree's
-weights.  The probabilities of all texts sum to one.
-
-Contexts do not cross a word's start.  In place of what came before, the last
-thing a node may look at is the text's kind (such as its language), which is
-coded ahead of the text.  So a word has one probability per kind: the tree is
-built from the table of distinct words, one grouped sum per depth, and a text's
-score is a sum over its words.  Words that make up a fixed share of all tokens,
-of which there can only be so many, are looked up where the texts lie; the
-others are joined by a shuffle.
+A text is its bytes and an end.  A byte is eight binary decisions, and each is
+predicted from the bytes before it in the running text, across blanks and words:
+every number of preceding bytes up to ``depth`` is a node of a context tree, with
+a Krichevsky-Trofimov estimate from the counts of the training texts, and the
+estimates of all depths are mixed by the tree's weights.  Before its start a text
+has ends.  The last thing a node may look at is the text's kind (such as its
+language), which is coded ahead of the text.  The probabilities of all texts sum
+to one.
+
+A byte with all that its prediction may look at is a window, packed into 64 bits
+with the nearest byte first.  So the tree below two preceding bytes is a range of
+windows: tasks work out such ranges side by side, and only the top of the tree,
+whose size the alphabet bounds, is put together from them.  Windows and words that
+occur most, of which a fixed number is taken, are looked up where the texts lie;
+all others are joined by a shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from admitlens.llm.word_scan import ScannedWords, batch_parts, mixed, scan_words
+from admitlens.llm.word_scan import batch_parts, mixed, scan_words, text_bytes
 from admitlens.session import checkpointed, sized_broadcast
 
-# A word with at least one of this many tokens is frequent; there are no more such words than this.
-FREQUENT_SHARE = 1 << 17
+# Preceding bytes that fit into a window beside the text's kind and the byte itself.
+MAX_DEPTH = 6
 
-END_OF_WORD, END_OF_TEXT = " ", "\t"
-END_HASH = np.uint64(9)
+# At most this many words, and windows, are looked up without a shuffle.
+FREQUENT_WORDS, FREQUENT_WINDOWS = 1 << 20, 1 << 21
 
-# What a word adds to its text: whether training texts have it, and its two log10 probabilities.
-FIGURES = ("known", "base", "score")
+# Distinct windows that a task gathers before it hands them on, and that it builds a part of the tree from.
+GATHERED_WINDOWS, TREE_WINDOWS = 1 << 22, 1 << 17
 
+# No byte of UTF-8 has this value.
+END = 0xFF
+END_OF_TEXT_WORD = np.uint64(9)
 
+# The tree is put together from its parts at this number of preceding bytes.
+TOP = 2
 
-def token_keys(words: ScannedWords, kinds: np.ndarray) -> np.ndarray:
-    """A hash of each word together with its text's kind."""
-    return mixed(words.hashes ^ mixed(kinds[words.owners]))
+SUMMARY, WORD, WINDOW = 0, 1, 2
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Distinct words by kind of text: ``key``, ``kind``, ``word``, ``seen``, ``trained``.
+def text_windows(texts: pa.Array, kinds: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The window of every byte and end of the texts, and which text it is from.
 
-    The end of a text counts as an empty word.
+    From the highest byte down a window has the ``depth`` bytes before, nearest
+    first, and the kind; its lowest byte is the one to predict.
     """
+    data, offsets = text_bytes(texts, lower=True)
+    sizes = np.diff(offsets)
+    owners = np.repeat(np.arange(len(sizes)), sizes + 1)
+    # Texts lie eight ends apart, so that no window reaches into the text before.
+    places = np.arange(len(owners)) + 8 + 7 * owners
+    is_end = np.zeros(len(owners), dtype=bool)
+    is_end[offsets[1:] + np.arange(len(sizes))] = True
+    spaced = np.full(len(data) + 8 * (len(sizes) + 1), END, dtype=np.uint8)
+    spaced[places[~is_end]] = data
+    # Eight bytes read as one little-endian number have the last of them on top.
+    before = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))[places - 8]
+    kind = (kinds & np.uint64(0xFF)) << np.uint64(56 - 8 * depth)
+    kept = np.uint64((1 << 64) - (1 << (64 - 8 * depth)))
+    return (before & kept) | kind[owners] | spaced[places], owners
+
+
+def summed(keys: np.ndarray, *figures: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, with each of the figures summed."""
+    keys, group = np.unique(keys, return_inverse=True)
+    return keys, *(np.bincount(group, f, len(keys)) for f in figures)
+
+
+def gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], room: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Summed counts by key of many parts together, handed on when they would take more than ``room`` keys."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size > room:
+            held = [summed(*map(np.concatenate, zip(*held)))]
+            size = len(held[0][0])
+            if size > room // 2:
+                yield held[0]
+                held, size = [], 0
+    if held:
+        yield summed(*map(np.concatenate, zip(*held)))
+
+
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word and end of the texts, and which text it is from."""
+    words = scan_words(texts, lower=True)
+    return (np.r_[words.hashes, np.full(len(texts), END_OF_TEXT_WORD)],
+            np.r_[words.owners, np.arange(len(texts))])
+
+
+def count_keys(docs: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``key`` and ``trained``: how often texts to learn from have each key; those only in others count 0."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in batch_parts(batch)):
-            words = scan_words(part.column("text"), lower=True)
-            kinds = part.column("kind").to_numpy().view(np.uint64)
-            learn = part.column("learn").to_numpy(zero_copy_only=False)
-            keys, at, group = np.unique(token_keys(words, kinds), return_index=True, return_inverse=True)
-            learned = np.bincount(group, weights=learn[words.owners], minlength=len(keys)).astype(np.int64)
-            data = words.data.tobytes()
-            spelled = [data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-            ends = mixed(END_HASH ^ mixed(kinds))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[keys, ends].view(np.int64)), pa.array(np.r_[kinds[words.owners[at]], kinds].view(np.int64)),
-                 pa.array(spelled + [b""] * len(kinds), pa.binary()).cast(pa.string()),
-                 pa.array(np.r_[np.bincount(group, minlength=len(keys)), np.ones(len(kinds), dtype=np.int64)]),
-                 pa.array(np.r_[learned, learn.astype(np.int64)])], ["key", "kind", "word", "seen", "trained"])
-
-    counted = docs.mapInArrow(count, "key long, kind long, word string, seen long, trained long")
-    return counted.groupBy("key", "kind", "word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+        def parts():
+            for part in (p for batch in batches for p in batch_parts(batch)):
+                keys, owners = keys_of(part)
+                learn = part.column("learn").to_numpy(zero_copy_only=False)[owners]
+                for some, weight in ((keys[learn], 1), (keys[~learn], 0)):
+                    some.sort()
+                    first = np.flatnonzero(np.r_[True, some[1:] != some[:-1]][:len(some)])
+                    yield some[first], weight * np.diff(np.r_[first, len(some)])
+        for keys, counts in gathered(parts(), GATHERED_WINDOWS):
+            for at in range(0, len(keys), 1 << 16):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[at:at + (1 << 16)].view(np.int64)),
+                     pa.array(counts[at:at + (1 << 16)].astype(np.int64))], ["key", "trained"])
+
+    return docs.mapInArrow(count, "key long, trained long").groupBy("key").agg(F.sum("trained").alias("trained"))
+
+
+def log_gamma(x, log=F.log):
+    """Logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 8 on."""
+    shifted = x + 8
+    below = log(x)
+    for k in range(1, 8):
+        below = below + log(x + k)
+    square = shifted * shifted
+    series = (1 / 12 - (1 / 360 - 1 / (1260 * square)) / square) / shifted
+    return (shifted - 0.5) * log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + series - below
 
 
-def sum_words(docs: DataFrame, frequent: pa.Table) -> DataFrame:
-    """Per text a row with the summed figures of its frequent words, and a row per other word.
+def log_kt(zeros, ones, log=F.log):
+    """Log probability that the Krichevsky-Trofimov estimator gives such a sequence of bits.
 
-    The first has ``key`` = ``row``, ``rare`` false and the other columns of
-    ``docs``, which are null, like the figures, in the rest.
+    The counts are columns, or arrays if ``log`` is that of arrays.
     """
-    about = [c for c in docs.columns if c not in ("row", "text")]
-    order = np.argsort(frequent["key"].to_numpy())
-    table = [frequent[c].to_numpy()[order] for c in ("key", *FIGURES)]
-    shipped = docs.sparkSession.sparkContext.broadcast(table)
+    return (log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1.0, log)
+            - math.log(math.pi))
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_keys, *figures = shipped.value
-        for part in (p for batch in batches for p in batch_parts(batch)):
-            words = scan_words(part.column("text"), lower=True)
-            kinds = part.column("kind").to_numpy().view(np.uint64)
-            keys = np.r_[token_keys(words, kinds), mixed(END_HASH ^ mixed(kinds))].view(np.int64)
-            owners = np.r_[words.owners, np.arange(len(kinds))]
-            rows = part.column("row").to_numpy()
-            at = np.minimum(np.searchsorted(known_keys, keys), max(len(known_keys) - 1, 0))
-            found = known_keys[at] == keys if len(known_keys) else np.zeros(len(keys), dtype=bool)
-            sums = [np.bincount(owners[found], weights=f[at[found]], minlength=len(rows)) for f in figures]
-            n = np.bincount(owners[found], minlength=len(rows))
-            rare = np.flatnonzero(~found)
-            columns = [pa.array(s, pa.float64()) for s in sums] + [part.column(c) for c in about]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[rows, rows[owners[rare]]]), pa.array(np.r_[rows, keys[rare]]),
-                 pa.array(np.r_[np.zeros(len(rows), dtype=bool), np.ones(len(rare), dtype=bool)]),
-                 pa.array(np.r_[n, np.ones(len(rare), dtype=np.int64)]),
-                 *[pa.concat_arrays([c, pa.nulls(len(rare), c.type)]) for c in columns]],
-                ["row", "key", "rare", "n", *FIGURES, *about])
 
-    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.select(*about).schema)
-    return docs.mapInArrow(look_up, "row long, key long, rare boolean, n long, "
-                                    f"known double, base double, score double, {kept}")
+@dataclass
+class Level:
+    """Nodes of equally many preceding bytes: their bits, and how far to look back.
 
+    A node's id is a window with the decision (the bits before it, after a 1) as
+    its lowest byte.  ``total`` is the log probability that the node and all below
+    it give its bits together; ``stop`` is the weight of the node's own estimate.
+    """
 
-def log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 8 on."""
-    shifted = x + 8
-    below = F.log(x)
-    for k in range(1, 8):
-        below = below + F.log(x + k)
-    series = 1 / (12 * shifted) - 1 / (360 * F.pow(shifted, 3)) + 1 / (1260 * F.pow(shifted, 5))
-    return (shifted - 0.5) * F.log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + series - below
+    ids: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    total: np.ndarray
+    stop: np.ndarray
 
 
-def log_kt(zeros: Column, ones: Column) -> Column:
-    """Log probability that the Krichevsky-Trofimov estimator gives such a sequence of bits."""
-    return (log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi))
+def node_level(ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None) -> Level:
+    """A level from its counts and the ``total`` of the nodes below; the deepest has none."""
+    own = log_kt(zeros, ones, np.log)
+    if below is None:
+        return Level(ids, zeros, ones, own, np.ones(len(ids)))
+    return Level(ids, zeros, ones, np.logaddexp(own, below) - math.log(2), 1 / (1 + np.exp(np.minimum(below - own, 700))))
 
 
-def word_windows(vocabulary: DataFrame, depth: int) -> DataFrame:
-    """``window`` of each byte of each word: a byte for the text's kind, ``depth`` bytes before it, itself."""
-    ended = F.when(F.col("word") == "", END_OF_TEXT).otherwise(F.concat("word", F.lit(END_OF_WORD)))
-    padded = F.encode(F.concat(F.lit(" " * depth), ended), "UTF-8")
-    kind = F.unhex(F.lpad(F.hex(F.pmod("kind", F.lit(256))), 2, "0"))
-    return (vocabulary.withColumn("bytes", padded).withColumn("kind_byte", kind)
-            .withColumn("at", F.explode(F.sequence(F.lit(1), F.octet_length("bytes") - depth)))
-            .withColumn("window", F.concat("kind_byte", F.substring("bytes", F.col("at"), F.lit(depth + 1))))
-            .drop("bytes", "at", "kind_byte"))
+def above(ids: np.ndarray, at: int) -> np.ndarray:
+    """Ids of the nodes that look back one byte less than those of level ``at``."""
+    return ids & ~np.uint64(0xFF << (64 - 8 * at))
 
 
-def window_byte(depth: int) -> Column:
-    return F.conv(F.hex(F.substring("window", depth + 1, 1)), 16, 10).cast("int")
+def levels_up(level: Level, at: int, top: int) -> list[Level]:
+    """The levels from ``top`` down to ``level``, which is number ``at``."""
+    levels = [level]
+    for k in range(at, top, -1):
+        level = node_level(*summed(above(level.ids, k), level.zeros, level.ones, level.total))
+        levels.append(level)
+    return levels[::-1]
 
 
-def byte_decisions(windows: DataFrame, depth: int) -> DataFrame:
-    """The eight binary decisions of each window's last byte: ``node`` (the bits before) and ``bit``."""
-    steps = F.array(*[F.struct(
-        (F.lit(1 << k) + F.shiftright(F.col("byte"), 8 - k)).alias("node"),
-        F.shiftright(F.col("byte"), 7 - k).bitwiseAND(1).alias("bit")) for k in range(8)])
-    return (windows.withColumn("byte", window_byte(depth)).withColumn("context", F.substring("window", 1, depth))
-            .select("*", F.inline(steps)))
+@dataclass
+class Path:
+    """What is settled on the way down to each node: its estimate, the mixture so far, the weight left."""
 
+    ids: np.ndarray
+    estimate: np.ndarray
+    mixture: np.ndarray
+    left: np.ndarray
 
-def tree_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
-    """Counts, estimate and stopping weight of the tree's nodes, from the root to ``depth``.
 
-    ``below`` is the log probability that the deeper nodes give a node's bits
-    together; weighed against the node's own, it says how far to look back.
+def follow(levels: list[Level], top: int, path: Path | None = None) -> Path:
+    """Mix the estimates of levels ``top`` and on, below ``path``.
+
+    A node that the training texts never reach takes over the estimate above it.
     """
-    ones = F.sum(F.col("n") * F.col("bit"))
-    level = decisions.groupBy("context", "node").agg(
-        (F.sum("n") - ones).alias("zeros"), ones.alias("ones"), F.lit(None).cast("double").alias("below"))
-    levels = []
-    for at in range(depth, -1, -1):
-        own = log_kt(F.col("zeros"), F.col("ones"))
-        deepest = at == depth
-        stop = F.lit(1.0) if deepest else 1 / (1 + F.exp(F.least(F.col("below") - F.col("own"), F.lit(700.0))))
-        both = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("below")))) - math.log(2)
-        level = checkpointed(
-            level.withColumn("own", own).withColumn("stop", stop)
-            .withColumn("total", F.col("own") if deepest else both).drop("own", "below"))
-        levels.append(level)
-        level = (level.withColumn("context", F.expr(f"substring(context, 2, {max(at - 1, 0)})"))
-                 .groupBy("context", "node")
-                 .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("below")))
-    return levels[::-1]
+    for at, level in enumerate(levels, top):
+        count = level.zeros + level.ones
+        estimate = (level.ones + 0.5) / (count + 1)
+        mixture, left = 0.0, 1.0
+        if path is not None:
+            up = np.searchsorted(path.ids, above(level.ids, at))
+            estimate = np.where(count > 0, estimate, path.estimate[up])
+            mixture, left = path.mixture[up], path.left[up]
+        path = Path(level.ids, estimate, mixture + left * level.stop * estimate, left * (1 - level.stop))
+    return path
+
+
+def decisions(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Node ids and bits of the eight binary decisions of each window's last byte, a row per decision."""
+    byte, context = windows & np.uint64(0xFF), windows & ~np.uint64(0xFF)
+    steps = np.arange(8, dtype=np.uint64)[:, None]
+    nodes = (np.uint64(1) << steps) + (byte >> (np.uint64(8) - steps))
+    return context | nodes, ((byte >> (np.uint64(7) - steps)) & np.uint64(1)).astype(bool)
+
+
+def deepest_level(windows: np.ndarray, counts: np.ndarray) -> Level:
+    ids, bits = decisions(windows)
+    return node_level(*summed(ids.ravel(), (counts * ~bits).ravel(), (counts * bits).ravel()))
+
+
+def window_scores(windows: np.ndarray, path: Path) -> np.ndarray:
+    """Log10 probability of each window's last byte after the rest of it."""
+    ids, bits = decisions(windows)
+    one = path.mixture[np.searchsorted(path.ids, ids)]
+    return np.log10(np.where(bits, one, 1 - one)).sum(axis=0)
+
+
+def score_windows(counted: DataFrame, depth: int) -> DataFrame:
+    """``key``, ``trained``, ``score``: log10 probability of each window's last byte by the whole tree."""
+    deepest = depth + 1
+    nearest = F.shiftrightunsigned("key", 64 - 8 * TOP)
+    parts = checkpointed(counted.repartition(-(-counted.count() // TREE_WINDOWS) or 1, nearest)
+                         .select("key", "trained", F.spark_partition_id().alias("part")))
+    by_part = parts.groupBy("part")
+
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["key"].to_numpy().view(np.uint64), table["trained"].to_numpy().astype(np.float64)
+
+    def part_tops(table: pa.Table) -> pa.Table:
+        top = levels_up(deepest_level(*columns(table)), deepest, TOP)[0]
+        return pa.table({"id": top.ids.view(np.int64), "zeros": top.zeros, "ones": top.ones, "total": top.total})
+
+    tops = by_part.applyInArrow(part_tops, "id long, zeros double, ones double, total double").toArrow()
+    ids, *figures = (tops[c].to_numpy() for c in ("id", "zeros", "ones", "total"))
+    upper = levels_up(Level(ids.view(np.uint64), *figures, np.ones(len(ids))), TOP, 0)[:-1]
+    path = counted.sparkSession.sparkContext.broadcast(follow(upper, 0).__dict__)
+
+    def part_scores(table: pa.Table) -> pa.Table:
+        windows, counts = columns(table)
+        levels = levels_up(deepest_level(windows, counts), deepest, TOP)
+        scores = window_scores(windows, follow(levels, TOP, Path(**path.value)))
+        return pa.table({"key": table["key"], "trained": table["trained"], "score": scores})
+
+    return by_part.applyInArrow(part_scores, "key long, trained long, score double")
+
+
+def most_frequent(counted: DataFrame, limit: int) -> Column:
+    """Whether a key is among those trained most, at most ``limit`` of them: all above a certain count."""
+    size = F.floor(4 * F.log2("trained"))
+    room, least = limit, None
+    for step, keys in sorted(counted.where("trained > 0").groupBy(size).count().collect(), reverse=True):
+        room -= keys
+        if room < 0:
+            break
+        least = step
+    return F.coalesce(size >= least, F.lit(False)) if least is not None else F.lit(False)
+
+
+def found_in(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted table has each key, and whether it does."""
+    if not len(table):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    order = np.argsort(keys)
+    at = np.empty(len(keys), dtype=np.int64)
+    at[order] = np.searchsorted(table, keys[order])
+    np.minimum(at, len(table) - 1, out=at)
+    return at, table[at] == keys
+
+
+def sum_texts(docs: DataFrame, words: pa.Table, windows: pa.Table, depth: int) -> DataFrame:
+    """Per text a row with the summed figures of its frequent words and windows, and a row per other one.
+
+    The first has ``what`` = ``SUMMARY``, ``key`` = ``row`` and the other columns
+    of ``docs``, which are null, like the figures, in the rest.
+    """
+    about = [c for c in docs.columns if c not in ("row", "text")]
 
+    def table(rows: pa.Table, figure: str) -> tuple[np.ndarray, np.ndarray]:
+        keys = rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], rows[figure].to_numpy()[order]
 
-def mixed_estimates(levels: list[DataFrame]) -> DataFrame:
-    """``context``, ``node``, ``one``: the probability of a 1 at each deepest node, mixed over its path.
+    shipped = docs.sparkSession.sparkContext.broadcast((table(words, "base"), table(windows, "score")))
 
-    A node that the training texts never reach takes over the estimate above it.
-    """
-    count = F.col("zeros") + F.col("ones")
-    estimate = (F.col("ones") + 0.5) / (count + 1.0)
-    path = levels[0].select("context", "node", estimate.alias("estimate"),
-                            (F.col("stop") * estimate).alias("mixed"), (1 - F.col("stop")).alias("left"))
-    for at, level in enumerate(levels[1:], 1):
-        above = path.select(F.col("context").alias("above"), "node", F.col("estimate").alias("estimate_above"),
-                            F.col("mixed").alias("mixed_above"), F.col("left").alias("left_above"))
-        joined = (level.withColumn("above", F.expr(f"substring(context, 2, {at - 1})"))
-                  .join(sized_broadcast(above), ["above", "node"])
-                  .withColumn("estimate", F.when(count > 0, estimate).otherwise(F.col("estimate_above"))))
-        path = checkpointed(joined.select(
-            "context", "node", "estimate",
-            (F.col("mixed_above") + F.col("left_above") * F.col("stop") * F.col("estimate")).alias("mixed"),
-            (F.col("left_above") * (1 - F.col("stop"))).alias("left")))
-    return path.select("context", "node", F.col("mixed").alias("one"))
-
-
-def word_scores(vocabulary: DataFrame, depth: int) -> DataFrame:
-    """``key``, ``score``: log10 probability of each word; ``trained`` counts it in training texts."""
-    windows = checkpointed(word_windows(vocabulary, depth).groupBy("window").agg(F.sum("trained").alias("n")))
-    decisions = byte_decisions(windows, depth + 1)
-    estimates = (mixed_estimates(tree_levels(decisions, depth + 1)).groupBy("context")
-                 .agg(F.map_from_entries(F.collect_list(F.struct("node", "one"))).alias("ones")))
-    byte = window_byte(depth + 1)
-    chances = [F.col("ones")[F.lit(1 << k) + F.shiftright(byte, 8 - k)] for k in range(8)]
-    bits = [F.shiftright(byte, 7 - k).bitwiseAND(1) for k in range(8)]
-    score = sum((F.log10(F.when(bit == 1, one).otherwise(1 - one)) for bit, one in zip(bits, chances)), F.lit(0.0))
-    byte_scores = (windows.withColumn("context", F.substring("window", 1, depth + 1))
-                   .join(estimates, "context").select("window", score.alias("byte_score")))
-    return (word_windows(vocabulary.select("key", "kind", "word"), depth)
-            .join(sized_broadcast(checkpointed(byte_scores)), "window")
-            .groupBy("key").agg(F.sum("byte_score").alias("score")))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in batch_parts(batch)):
+            rows = part.column("row").to_numpy()
+            sums, rare = [], []
+            texts, kinds = part.column("text"), part.column("kind").to_numpy().view(np.uint64)
+            for (known, figures), (keys, owners) in zip(shipped.value, (word_keys(texts), text_windows(texts, kinds, depth))):
+                at, found = found_in(known, keys)
+                sums.append(np.bincount(owners[found], figures[at[found]], len(rows)))
+                if not rare:
+                    n = np.bincount(owners, minlength=len(rows))
+                    n_known = np.bincount(owners[found], minlength=len(rows))
+                rare.append((rows[owners[~found]], keys[~found].view(np.int64)))
+            others = sum(len(keys) for _, keys in rare)
+            what = np.repeat(np.array([SUMMARY, WORD, WINDOW], dtype=np.int32), [len(rows), *(len(keys) for _, keys in rare)])
+            columns = [pa.array(n), pa.array(n_known), *(pa.array(s, pa.float64()) for s in sums), *map(part.column, about)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([rows, *(r for r, _ in rare)])), pa.array(what),
+                 pa.array(np.concatenate([rows, *(keys for _, keys in rare)])),
+                 *[pa.concat_arrays([c, pa.nulls(others, c.type)]) for c in columns]],
+                ["row", "what", "key", "n", "known", "base", "score", *about])
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.select(*about).schema)
+    return docs.mapInArrow(look_up, f"row long, what int, key long, n long, known long, base double, score double, {kept}")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                kind_col: str | None = None, depth: int = 4) -> DataFrame:
+                kind_col: str | None = None, depth: int = MAX_DEPTH) -> DataFrame:
     """Token counts and two log10 probabilities of every whole text.
 
     Texts where ``held_out`` is not true are learned from.  ``score`` is the
-    context tree's, with the code of the text's ``kind_col`` (null is a kind of
-    its own); ``base_score`` is that of single words by their add-one frequency.
-    A-Z count as a-z.  ``bits_per_byte`` is the code length of the tree.  Null
-    texts are empty; rows with repeated ids are all returned.  Words are told
-    apart by a 64-bit hash.
+    context tree's over ``depth`` (1 to 6) preceding bytes, with the code of the
+    text's ``kind_col`` (null is a kind of its own); ``base_score`` is that of
+    single words by their add-one frequency.  A-Z count as a-z.
+    ``bits_per_byte`` is the code length of the tree.  Null texts are empty; rows
+    with repeated ids are all returned.  Words are told apart by a 64-bit hash.
     """
+    if not 1 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be 1 to {MAX_DEPTH}, not {depth}")
     kind = F.xxhash64(F.col(f"`{kind_col}`").cast("string")) if kind_col else F.lit(0).cast("long")
     given = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         kind.alias("kind"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     about = ["doc_id", "held_out", "kind", "bytes"]
-    vocabulary = checkpointed(count_words(given.select("kind", "text", (~F.col("held_out")).alias("learn"))))
-    words = checkpointed(vocabulary.groupBy("word").agg(F.sum("trained").alias("trained")))
+    learned_from = given.select("kind", "text", (~F.col("held_out")).alias("learn"))
+    words = checkpointed(count_keys(learned_from, lambda part: word_keys(part.column("text"))))
+    windows = checkpointed(score_windows(checkpointed(count_keys(learned_from, lambda part: text_windows(
+        part.column("text"), part.column("kind").to_numpy().view(np.uint64), depth))), depth))
     total = words.agg(F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("v")).head()
     tokens = total["n"] or 0
-    base = F.log10((F.col("trained") + 1) / F.lit(float(tokens + total["v"] + 1)))
-    figures = words.select("word", (F.col("trained") > 0).cast("double").alias("known"), base.alias("base"))
-    scored = checkpointed(vocabulary.select("key", "word", "seen").join(figures, "word")
-                          .join(word_scores(vocabulary, depth), "key").select("key", "seen", *FIGURES))
-    seen = scored.agg(F.sum("seen")).head()[0] or 0
-    frequent = F.col("seen") * FREQUENT_SHARE >= seen
+    words = words.withColumn("base", F.log10((F.col("trained") + 1) / F.lit(float(tokens + total["v"] + 1))))
+    frequent_word, frequent_window = most_frequent(words, FREQUENT_WORDS), most_frequent(windows, FREQUENT_WINDOWS)
     texts = given.select(F.monotonically_increasing_id().alias("row"), "text", "doc_id", "held_out", "kind",
                          F.octet_length("text").cast("long").alias("bytes"))
-    partly = sum_words(texts, scored.where(frequent).select("key", *FIGURES).toArrow())
-    far = scored.where(~frequent).select("key", F.lit(True).alias("rare"), *[F.col(c).alias(f"far_{c}") for c in FIGURES])
-    sums = [F.sum(F.coalesce(c, f"far_{c}")).alias(c) for c in FIGURES]
-    summed = (partly.join(far, ["key", "rare"], "left").groupBy("row")
-              .agg(F.sum("n").alias("n_tokens"), *sums, *[F.max(c).alias(c) for c in about]))
+    partly = sum_texts(texts, words.where(frequent_word).select("key", "base").toArrow(),
+                       windows.where(frequent_window).select("key", "score").toArrow(), depth)
+    no_figure = F.lit(None).cast("double")
+    far = (words.where(~frequent_word).select(F.lit(WORD).alias("what"), "key", (F.col("trained") > 0).cast("long")
+                                              .alias("far_known"), F.col("base").alias("far_base"), no_figure.alias("far_score"))
+           .unionByName(windows.where(~frequent_window).select(
+               F.lit(WINDOW).alias("what"), "key", F.lit(None).cast("long").alias("far_known"),
+               no_figure.alias("far_base"), F.col("score").alias("far_score"))))
+    sums = [F.coalesce(F.sum(F.coalesce(c, f"far_{c}")), F.lit(0)).alias(c) for c in ("known", "base", "score")]
+    summed_texts = (partly.join(far, ["what", "key"], "left").groupBy("row")
+                    .agg(F.sum("n").alias("n_tokens"), *sums, *[F.max(c).alias(c) for c in about]))
     kinds = given.groupBy("kind").agg(F.count_if(~F.col("held_out")).alias("texts"))
     learned = kinds.agg(F.sum("texts").alias("learned"), F.count(F.lit(1)).alias("kinds"))
     coded = kinds.crossJoin(F.broadcast(learned)).select(
         "kind", F.log10((F.col("texts") + 1) / (F.col("learned") + F.col("kinds"))).alias("kind_score"))
     score = F.col("score") + F.col("kind_score")
-    return (summed.join(sized_broadcast(checkpointed(coded)), "kind").select(
-        "doc_id", "held_out", "n_tokens", F.col("known").cast("long").alias("n_known"),
+    return (summed_texts.join(sized_broadcast(checkpointed(coded)), "kind").select(
+        "doc_id", "held_out", "n_tokens", F.col("known").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), score.alias("score"),
         (-score * math.log2(10) / (F.col("bytes") + 1)).alias("bits_per_byte")))

@@ -50,11 +50,7 @@ def scan_words(texts: pa.Array, lower: bool = False) -> ScannedWords:
     ``lower`` takes A-Z as a-z.  A word's hash is a polynomial of its bytes, got
     from running sums over all texts, so no word is handled by itself.
     """
-    offsets = _offsets(texts)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    if lower:
-        data = LOWER_CASE[data]
-    offsets = offsets - offsets[0]
+    data, offsets = text_bytes(texts, lower)
     visible = np.zeros(len(data) + 2, dtype=bool)
     visible[1:-1] = (data != 32) & ((data < 9) | (data > 13))
     edge = np.zeros(len(data) + 1, dtype=bool)
@@ -69,6 +65,13 @@ def scan_words(texts: pa.Array, lower: bool = False) -> ScannedWords:
     return ScannedWords(data, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each text starts and the last one ends."""
+    offsets = _offsets(texts)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return LOWER_CASE[data] if lower else data, offsets - offsets[0]
+
+
 def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
 

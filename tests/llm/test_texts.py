@@ -9,6 +9,7 @@ from collections import Counter
 from urllib.parse import urljoin
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -197,15 +198,96 @@ def test_text_scores(spark):
 def test_probabilities_of_the_next_byte_sum_to_one(spark):
     """All 256 bytes after a known context, scored by a tree of a few words."""
     words = [("cat", 3), ("car", 2), ("dog", 1)]
-    kind = spark.createDataFrame([(w, 0, n) for w, n in words], "word string, kind long, trained long")
-    windows = context_tree.word_windows(kind, 2).groupBy("window").agg(F.sum("trained").alias("n"))
-    every = spark.range(256).select(F.concat(F.unhex(F.lit("006361")), F.unhex(F.lpad(F.hex("id"), 2, "0"))).alias("window"),
-                                    F.lit(0).cast("long").alias("n"))
-    decisions = context_tree.byte_decisions(windows.unionByName(every).groupBy("window").agg(F.sum("n").alias("n")), 3)
-    ones = context_tree.mixed_estimates(context_tree.tree_levels(decisions, 3))
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    bytes_ = (decisions.join(ones, ["context", "node"]).where(F.col("context") == F.unhex(F.lit("006361")))
-              .groupBy("byte").agg(F.exp(F.sum(F.log(chance))).alias("p")).collect())
-    found = {r["byte"]: r["p"] for r in bytes_}
+    texts = pa.array([w for w, n in words for _ in range(n)])
+    windows, counts = np.unique(context_tree.text_windows(texts, np.zeros(len(texts), dtype=np.uint64), 2)[0],
+                                return_counts=True)
+    after_ca = np.uint64(int.from_bytes(b"ac", "big") << 48) | np.arange(256, dtype=np.uint64)
+    table = spark.createDataFrame(
+        [(int(w), int(n)) for w, n in zip(np.r_[windows, after_ca].view(np.int64), np.r_[counts, np.zeros(256)])],
+        "key long, trained long").groupBy("key").agg(F.sum("trained").alias("trained"))
+    scores = {r["key"]: r["score"] for r in context_tree.score_windows(table, 2).collect()}
+    found = {int(w) & 0xFF: 10 ** scores[int(w)] for w in after_ca.view(np.int64)}
     assert len(found) == 256 and abs(sum(found.values()) - 1) < 1e-9
     assert found[ord("t")] > found[ord("r")] > found[ord("z")]
+
+
+def plain_tree_score(texts, learned, depth):
+    """Log10 probability of each text by a context tree walked node by node, for texts of one kind."""
+    def bits(text):
+        data = b"\xff" * depth + text.lower().encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for k in range(8):
+                yield data[i - depth:i][::-1], (k, data[i] >> (8 - k)), data[i] >> (7 - k) & 1
+
+    counts = {}
+    for text in learned:
+        for context, node, bit in bits(text):
+            for d in range(depth + 1):
+                counts.setdefault((context[:d], node), [0, 0])[bit] += 1
+    below = {}
+    for context, node in counts:
+        if context:
+            below.setdefault((context[:-1], node), []).append((context, node))
+
+    def own(key):
+        a, b = counts[key]
+        return math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    def total(key):
+        if len(key[0]) == depth:
+            return own(key)
+        return math.log((math.exp(own(key)) + math.exp(sum(map(total, below[key])))) / 2)
+
+    def one(context, node, d=0, upper=0.5):
+        key = context[:d], node
+        if key not in counts:
+            return upper
+        a, b = counts[key]
+        estimate = (b + .5) / (a + b + 1)
+        if d == depth:
+            return estimate
+        stop = math.exp(own(key) - math.log(2) - total(key))
+        return stop * estimate + (1 - stop) * one(context, node, d + 1, estimate)
+
+    return [sum(math.log10(one(c, n) if bit else 1 - one(c, n)) for c, n, bit in bits(text)) for text in texts]
+
+
+def test_text_scores_equal_a_plain_context_tree(spark):
+    texts = ["the cat sat", "The cat ran", "a dog sat", "", "sat cat the", "the cat sat", "é dog"]
+    held = [False, False, False, False, True, True, True]
+    table = spark.createDataFrame(list(zip(range(7), texts, held)), "doc_id long, text string, held boolean")
+    for depth in (1, 4, 6):
+        got = {r["doc_id"]: r["score"] for r in context_tree.score_texts(table, F.col("held"), depth=depth).collect()}
+        # The kind of a text, one for all, costs log10((4 + 1) / (4 + 1)) = 0.
+        assert np.allclose([got[i] for i in range(7)], plain_tree_score(texts, texts[:4], depth), atol=1e-6)
+
+
+def test_text_scores_depend_on_the_order_of_words(spark):
+    learned = [(i, "one two three four five six", False) for i in range(20)]
+    table = spark.createDataFrame([*learned, (20, "three four five", True), (21, "four three five", True)],
+                                  "doc_id long, text string, held boolean")
+    got = {r["doc_id"]: r for r in context_tree.score_texts(table, F.col("held")).collect()}
+    assert got[20]["base_score"] == got[21]["base_score"] and got[20]["score"] > got[21]["score"] + 1
+
+
+def test_rare_words_and_windows_are_scored_alike(spark, monkeypatch):
+    table = spark.createDataFrame([(i, f"word {i % 7} and word {i % 3}", i % 5 == 0) for i in range(60)],
+                                  "doc_id long, text string, held boolean")
+
+    def scores():
+        rows = context_tree.score_texts(table, F.col("held")).orderBy("doc_id").collect()
+        return [[r[c] for c in ("n_tokens", "n_known", "base_score", "score")] for r in rows]
+
+    near = scores()
+    for limit in ("FREQUENT_WORDS", "FREQUENT_WINDOWS"):
+        monkeypatch.setattr(context_tree, limit, 3)
+    monkeypatch.setattr(context_tree, "TREE_WINDOWS", 10)
+    monkeypatch.setattr(context_tree, "GATHERED_WINDOWS", 20)
+    assert np.allclose(scores(), near)
+
+
+def test_held_out_texts_score_better_than_by_single_words(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    scored = context_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, kind_col="lang")
+    tree, base = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).head()
+    assert tree > base
