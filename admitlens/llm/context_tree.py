@@ -37,7 +37,7 @@ MAX_DEPTH = 6
 FREQUENT_WORDS, FREQUENT_WINDOWS = 1 << 20, 1 << 21
 
 # Distinct windows that a task gathers before it hands them on, and that it builds a part of the tree from.
-GATHERED_WINDOWS, TREE_WINDOWS = 1 << 22, 1 << 17
+GATHERED_WINDOWS, TREE_WINDOWS = 3 << 20, 1 << 17
 
 # No byte of UTF-8 has this value.
 END = 0xFF
@@ -57,24 +57,27 @@ def text_windows(texts: pa.Array, kinds: np.ndarray, depth: int) -> tuple[np.nda
     """
     data, offsets = text_bytes(texts, lower=True)
     sizes = np.diff(offsets)
-    owners = np.repeat(np.arange(len(sizes)), sizes + 1)
     # Texts lie eight ends apart, so that no window reaches into the text before.
-    places = np.arange(len(owners)) + 8 + 7 * owners
-    is_end = np.zeros(len(owners), dtype=bool)
-    is_end[offsets[1:] + np.arange(len(sizes))] = True
-    spaced = np.full(len(data) + 8 * (len(sizes) + 1), END, dtype=np.uint8)
-    spaced[places[~is_end]] = data
+    gap = bytes([END]) * 8
+    data = data.tobytes()
+    spaced = np.frombuffer(gap + b"".join(data[a:b] + gap for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())), np.uint8)
     # Eight bytes read as one little-endian number have the last of them on top.
-    before = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))[places - 8]
-    kind = (kinds & np.uint64(0xFF)) << np.uint64(56 - 8 * depth)
+    before = np.ndarray(len(spaced) - 8, "<u8", spaced, strides=(1,))
     kept = np.uint64((1 << 64) - (1 << (64 - 8 * depth)))
-    return (before & kept) | kind[owners] | spaced[places], owners
+    kind = (kinds & np.uint64(0xFF)) << np.uint64(56 - 8 * depth)
+    windows = (before & kept) | np.repeat(kind, sizes + 8) | spaced[8:]
+    real = np.ones(len(windows), dtype=bool)
+    ends = offsets[1:] + 8 * np.arange(len(sizes))
+    real[(ends[:, None] + np.arange(1, 8)).ravel()] = False
+    return windows[real], np.repeat(np.arange(len(sizes)), sizes + 1)
 
 
 def summed(keys: np.ndarray, *figures: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, with each of the figures summed."""
-    keys, group = np.unique(keys, return_inverse=True)
-    return keys, *(np.bincount(group, f, len(keys)) for f in figures)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first], *(np.add.reduceat(f[order], first) for f in figures)
 
 
 def gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], room: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -266,15 +269,35 @@ def most_frequent(counted: DataFrame, limit: int) -> Column:
     return F.coalesce(size >= least, F.lit(False)) if least is not None else F.lit(False)
 
 
-def found_in(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the sorted table has each key, and whether it does."""
+def slots_of(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The slot where a key belongs; if others have it, the key is in the next free one."""
+    return (mixed(keys) & np.uint64(len(slots) - 1)).astype(np.int64)
+
+
+def key_slots(keys: np.ndarray) -> np.ndarray:
+    """Slots, at least twice as many as keys, with the place of each distinct key, or -1."""
+    slots = np.full(1 << (2 * len(keys)).bit_length(), -1, dtype=np.int32)
+    left, at = np.arange(len(keys), dtype=np.int32), slots_of(keys, slots)
+    while len(left):
+        free = slots[at] < 0
+        slots[at[free]] = left[free]
+        lost = slots[at] != left
+        left, at = left[lost], (at[lost] + 1) & (len(slots) - 1)
+    return slots
+
+
+def places_in(table: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where the table of distinct keys has each of the others, or -1."""
+    at = slots_of(keys, slots)
+    places = slots[at]
     if not len(table):
-        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
-    order = np.argsort(keys)
-    at = np.empty(len(keys), dtype=np.int64)
-    at[order] = np.searchsorted(table, keys[order])
-    np.minimum(at, len(table) - 1, out=at)
-    return at, table[at] == keys
+        return places
+    left = np.flatnonzero((places >= 0) & (table[places] != keys))
+    while len(left):
+        at[left] = (at[left] + 1) & (len(slots) - 1)
+        places[left] = slots[at[left]]
+        left = left[(places[left] >= 0) & (table[places[left]] != keys[left])]
+    return places
 
 
 def sum_texts(docs: DataFrame, words: pa.Table, windows: pa.Table, depth: int) -> DataFrame:
@@ -285,10 +308,9 @@ def sum_texts(docs: DataFrame, words: pa.Table, windows: pa.Table, depth: int) -
     """
     about = [c for c in docs.columns if c not in ("row", "text")]
 
-    def table(rows: pa.Table, figure: str) -> tuple[np.ndarray, np.ndarray]:
+    def table(rows: pa.Table, figure: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys = rows["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], rows[figure].to_numpy()[order]
+        return keys, key_slots(keys), rows[figure].to_numpy()
 
     shipped = docs.sparkSession.sparkContext.broadcast((table(words, "base"), table(windows, "score")))
 
@@ -297,8 +319,10 @@ def sum_texts(docs: DataFrame, words: pa.Table, windows: pa.Table, depth: int) -
             rows = part.column("row").to_numpy()
             sums, rare = [], []
             texts, kinds = part.column("text"), part.column("kind").to_numpy().view(np.uint64)
-            for (known, figures), (keys, owners) in zip(shipped.value, (word_keys(texts), text_windows(texts, kinds, depth))):
-                at, found = found_in(known, keys)
+            looked_up = word_keys(texts), text_windows(texts, kinds, depth)
+            for (table, slots, figures), (keys, owners) in zip(shipped.value, looked_up):
+                at = places_in(table, slots, keys)
+                found = at >= 0
                 sums.append(np.bincount(owners[found], figures[at[found]], len(rows)))
                 if not rare:
                     n = np.bincount(owners, minlength=len(rows))

@@ -287,7 +287,7 @@ def test_rare_words_and_windows_are_scored_alike(spark, monkeypatch):
 
 
 def test_held_out_texts_score_better_than_by_single_words(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    scored = context_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2, kind_col="lang")
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    scored = context_tree.score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
     tree, base = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).head()
     assert tree > base
