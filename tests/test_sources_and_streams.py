@@ -211,3 +211,16 @@ def test_partitioned_writes_sort_small_parts_of_large_searches(spark, tmp_path,
     assert sorted(back.select("source_file", *POST_FIELDS).collect()) == sorted(posts.collect())
     sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) > 10 and max(sizes) < 600
+
+
+def test_merged_versions_are_read_in_small_parts(spark, small_dir, monkeypatch):
+    t = Tables(spark, small_dir)
+    table = f"{session.new_run_dir(spark, 'merge')}/applications"
+    for k in range(2):
+        warehouse.merge_batch(t.raw_submissions, t.school_aliases, t.institutions, table, k)
+    want = sorted(map(tuple, warehouse.merged_applications(spark, table).collect()))
+    monkeypatch.setattr(session, "PART_BYTES", 10_000)
+    merged = warehouse.merged_applications(spark, table)
+    assert sorted(map(tuple, merged.collect())) == want
+    sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 20 and max(sizes) < len(want) / 10
