@@ -224,3 +224,17 @@ def test_merged_versions_are_read_in_small_parts(spark, small_dir, monkeypatch):
     assert sorted(map(tuple, merged.collect())) == want
     sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) > 20 and max(sizes) < len(want) / 10
+
+
+def test_posts_seen_by_the_stream_are_kept_on_disk(spark):
+    """The second half of the posts, made up for the test, repeats one post of the first."""
+    run = session.new_run_dir(spark, "distinct")
+    settings = {k: spark.conf.get(k, None) for k in incremental.STATE_ON_DISK}
+    for posts in (ODD_POSTS[:2], [(4, *ODD_POSTS[1][1:]), ODD_POSTS[2]]):
+        spark.createDataFrame(posts, RAW_SUBMISSIONS).write.mode("append").parquet(f"{run}/source")
+        query = incremental.start_distinct_stream(spark, f"{run}/source", f"{run}/posts", f"{run}/checkpoint", 8)
+        query.awaitTermination()
+        metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+        assert any(name.startswith("rocksdb") for name in metrics)
+    assert sorted(r.record_id for r in spark.read.parquet(f"{run}/posts").collect()) == [1, 2, 3]
+    assert {k: spark.conf.get(k, None) for k in settings} == settings
